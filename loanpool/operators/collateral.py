@@ -48,7 +48,10 @@ def collateral_summary(assets: DataFrame) -> DataFrame:
                                      *[c.alias(k) for k, c in kinds.items()])
     total = F.sum("_v")
     residential = F.sum(F.when(F.col("is_residential"), F.col("_v")).otherwise(F.lit(0)))
-    attrs = [F.max_by(F.col(a), F.when(F.col(a).isNotNull(), F.col("_v"))).alias(a) for a in SUMMARY_ATTRIBUTES]
+    # Among equally valued assets the greatest attribute value wins, so the
+    # result does not depend on row order.
+    attrs = [F.max_by(F.col(a), F.when(F.col(a).isNotNull(), F.struct(F.col("_v"), F.col(a)))).alias(a)
+             for a in SUMMARY_ATTRIBUTES]
     agg = rows.groupBy(*APP_KEY).agg(
         total.cast("decimal(18,2)").alias("total_property_value"),
         residential.cast("decimal(18,2)").alias("residential_property_value"),
@@ -65,6 +68,12 @@ def collateral_summary(assets: DataFrame) -> DataFrame:
                       "commercial_property_cnt", *SUMMARY_ATTRIBUTES)
 
 
+# Last tie-breakers of the top-asset order, so that fully tied rows still
+# resolve the same way on every run.
+TIE_BREAK_COLUMNS = ["property_type", "property_subtype", "property_occupation", "sz_cersai_sec_int_id",
+                     "dt_cersai", "sz_postal_code"]
+
+
 def _value_order(nulls_first: bool = False, date_col: str | None = None) -> Column:
     """Ordering struct for the top asset: value, then valuation date, then lowest serial.
 
@@ -77,6 +86,7 @@ def _value_order(nulls_first: bool = False, date_col: str | None = None) -> Colu
     if date_col:
         parts.append(F.coalesce(F.col(date_col), F.lit("0001-01-01").cast("date")).alias("d"))
     parts.append((-F.coalesce(F.col("i_asset_srno"), F.lit(2**31 - 1))).cast("long").alias("s"))
+    parts += [F.col(c) for c in TIE_BREAK_COLUMNS]
     return F.struct(*parts)
 
 
