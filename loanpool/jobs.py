@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
-from loanpool.operators import collateral, customer, history, membership, parties, quality, universe
+from loanpool.operators import collateral, customer, history, membership, parties, quality, serial, universe
 from loanpool.plans import rule_flags, screening
+from loanpool.session import run_folder
+from loanpool.sources import load
 from loanpool.sources.book import Book
+from loanpool.sources.schemas import HOME_EQUITY_ENTITY
+from loanpool.streaming import features as stream_features
 
 # Run date of the current loan-book extract: its last complete month end is
 # 2026-04-30, which is the cutoff every history window counts back from.
@@ -306,3 +310,45 @@ def sanction_date_check(spark: SparkSession, book_dir: str, as_of: dt.date | Non
 def borrower_profile_distribution(spark: SparkSession, book_dir: str) -> DataFrame:
     b = _book(spark, book_dir)
     return quality.profile_distribution(universe.applicants_by_role(b.applicants))
+
+
+# ---------------------------------------------------------------- loading and numbering
+
+def book_load_report(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Check and copy the extracts (partitioned by entity) to a run folder, and report on the copy."""
+    return load.load_book(spark, book_dir, run_folder(spark, "book_load"))
+
+
+def loan_base(spark: SparkSession, book_dir: str) -> DataFrame:
+    """The base screening row of every home-equity universe loan."""
+    b = _book(spark, book_dir)
+    return screening.loan_base(b, universe.he_universe(b.loans, columns=None))
+
+
+def tape_serial_number(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Home-equity universe loans numbered 1..N in loan-number order."""
+    loans = universe.he_universe(_book(spark, book_dir).loans, columns=None)
+    he = loans.filter(F.col("entity") == HOME_EQUITY_ENTITY).select("sz_loan_account_no")
+    return serial.serial_number(he, "sz_loan_account_no")
+
+
+# ---------------------------------------------------------------- streams
+
+def status_snapshot_upsert(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Stream the status extract into a current-status table and return that table."""
+    path = _book(spark, book_dir).path("status_monthly")
+    return stream_features.status_snapshot_upsert(spark, path, run_folder(spark, "status_snapshot_upsert"))
+
+
+def streaming_dpd_summary(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stream the status extract into per-loan delinquency features at the cutoff."""
+    path = _book(spark, book_dir).path("status_monthly")
+    return stream_features.streaming_dpd_summary(spark, path, run_folder(spark, "streaming_dpd_summary"),
+                                                 _dates(as_of))
+
+
+def streaming_bounce_counts(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Stream the presentation extract into per-loan valid-bounce counts."""
+    path = _book(spark, book_dir).path("presentations")
+    return stream_features.streaming_bounce_counts(spark, path, run_folder(spark, "streaming_bounce_counts"),
+                                                   _dates(as_of))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and shuffle
@@ -29,3 +33,23 @@ def build_session(master: str | None = None, app_name: str = "loanpool",
     for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
+
+    Jobs write their outputs, stream checkpoints and lineage cuts under it. When
+    the setting is absent (a local session), a fresh folder is made and set as
+    the session's checkpoint folder, so later calls agree.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanpool-"))
+        folder = spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A new, run-stamped folder for one run of ``job`` under the shared folder."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{shared_folder(spark)}/{job}/run={stamp}-{uuid.uuid4().hex[:8]}"
