@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
 from loanpool.operators import collateral, customer, history, membership, parties, quality, serial, universe
-from loanpool.plans import rule_flags, screening
+from loanpool.plans import flag_reports, rule_flags, screening
 from loanpool.session import run_folder
 from loanpool.sources import load
 from loanpool.sources.book import Book
@@ -352,3 +352,20 @@ def streaming_bounce_counts(spark: SparkSession, book_dir: str, as_of: dt.date |
     path = _book(spark, book_dir).path("presentations")
     return stream_features.streaming_bounce_counts(spark, path, run_folder(spark, "streaming_bounce_counts"),
                                                    _dates(as_of))
+
+
+# ---------------------------------------------------------------- flag reports
+
+def he_flag_report(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The home-equity buyer's eighteen-flag report at the cutoff."""
+    return flag_reports.he_flag_report(_book(spark, book_dir), _dates(as_of))
+
+
+def primary_rejection_reason(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The first failed reason of each home-equity loan under the flag-report policy."""
+    return flag_reports.primary_rejection_reason(_book(spark, book_dir), _dates(as_of))
+
+
+def msme_flag_report(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The small-business buyer's thirty-three-flag report at the cutoff."""
+    return flag_reports.msme_flag_report(_book(spark, book_dir), _dates(as_of))

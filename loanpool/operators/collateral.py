@@ -120,7 +120,8 @@ def top_asset_with_totals(assets: DataFrame, variant: str = "he", columns: list[
         F.max_by(F.struct(val.alias("top_value"), *[F.col(c) for c in columns]), order).alias("_top"),
         F.sum(val).cast("decimal(18,2)").alias("total_property_value"),
         F.count(F.lit(1)).alias("asset_count"),
-        F.sum(F.when(t.contains("residential"), val)).cast("decimal(18,2)").alias("residential_property_value"),
+        F.sum(F.when(t.contains("residential"), val).otherwise(F.lit(0).cast("decimal(18,2)")))
+        .cast("decimal(18,2)").alias("residential_property_value"),
         F.count_if(t.contains("residential")).alias("residential_property_cnt"),
     ]
     if variant == "he":
@@ -145,7 +146,7 @@ def top_asset_with_totals(assets: DataFrame, variant: str = "he", columns: list[
             "residential_pct",
             F.when(F.col("total_property_value") > 0,
                    F.coalesce(F.col("residential_property_value"), F.lit(0)).cast("double") * 100.0
-                   / F.col("total_property_value").cast("double")))
+                   / F.col("total_property_value").cast("double")).otherwise(F.lit(0.0)))
     return out
 
 

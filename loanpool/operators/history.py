@@ -71,7 +71,8 @@ def dpd_summary_report(status: DataFrame, dates: ReportingDates, variant: str =
         F.max(F.when(on_cutoff, F.col("f_overdue_principal"))).alias("overdue_principal_lm"),
         F.max(F.when(on_cutoff, F.col("f_overdue_interest"))).alias("overdue_interest_lm"),
         F.max(F.when(on_cutoff, F.col("balance_tenure"))).cast("int").alias("balance_tenure_lm"),
-        F.max(F.when(on_cutoff, F.col("total_principal_outstanding"))).alias("pos_lm"),
+        F.max(F.when(on_cutoff, F.col("f_overdue_principal") + F.col("f_future_principal")))
+        .cast("decimal(18,2)").alias("pos_lm"),
         F.max(F.when(_between("dt_businessdate", dates.start(6), dates.cutoff), d)).cast("int").alias("max_dpd_6m"),
         F.max(F.when(_between("dt_businessdate", dates.start(12), dates.cutoff), d)).cast("int").alias("max_dpd_12m"),
         F.max(F.when(_between("dt_businessdate", dates.start(18), dates.cutoff), d)).cast("int").alias("max_dpd_18m"),
