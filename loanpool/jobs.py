@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
 from loanpool.operators import collateral, customer, history, membership, parties, quality, serial, universe
-from loanpool.plans import flag_reports, rule_flags, screening
+from loanpool.plans import flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, tape_quality
 from loanpool.session import run_folder
-from loanpool.sources import load
+from loanpool.sources import load, sinks
 from loanpool.sources.book import Book
 from loanpool.sources.schemas import HOME_EQUITY_ENTITY
 from loanpool.streaming import features as stream_features
@@ -369,3 +369,58 @@ def primary_rejection_reason(spark: SparkSession, book_dir: str, as_of: dt.date
 def msme_flag_report(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The small-business buyer's thirty-three-flag report at the cutoff."""
     return flag_reports.msme_flag_report(_book(spark, book_dir), _dates(as_of))
+
+
+# ---------------------------------------------------------------- tapes
+
+def sanction_tape_bulk(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The 132-column sanction tape over every home-equity universe loan of the home-equity book."""
+    return sanction_tape.sanction_tape_bulk(_book(spark, book_dir), _dates(as_of).as_of)
+
+
+def column_provenance(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per column of the whole-book sanction tape: provenance and fill count."""
+    rows = sanction_tape.sanction_tape_rows(_book(spark, book_dir), None, _dates(as_of).as_of)
+    layout = sanction_tape.tape_layout(bulk=True)
+    return layouts.column_provenance(layouts.render(rows, layout), layout, rows.columns)
+
+
+def applicant_tape(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, mode: str = "675",
+                   institution: str | None = None) -> DataFrame:
+    """The 66-column applicant tape for both pools' loans at the score tier."""
+    return party_tapes.applicant_tape(_book(spark, book_dir), _dates(as_of).as_of, mode, institution)
+
+
+def coapplicant_tape(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, mode: str = "675",
+                     institution: str | None = None) -> DataFrame:
+    """The 13-column co-applicant tape for both pools' loans at the score tier."""
+    return party_tapes.coapplicant_tape(_book(spark, book_dir), _dates(as_of).as_of, mode, institution)
+
+
+def split_by_pool(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, mode: str = "675",
+                  out_dir: str | None = None) -> DataFrame:
+    """Write the applicant tape as one delimited output per pool and read the outputs back."""
+    tape = applicant_tape(spark, book_dir, as_of, mode)
+    folder = out_dir or run_folder(spark, "applicant_tape")
+    sinks.write_split_by_pool(tape, party_tapes.applicant_layout(None), folder, "applicant")
+    return sinks.read_sheet(spark, f"{folder}/applicant").withColumnRenamed("_pool", "pool")
+
+
+def screening_csv_export(spark: SparkSession, book_dir: str, as_of: dt.date | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Write both segments' screening files under run-stamped names and read them back."""
+    folder = out_dir or run_folder(spark, "screening")
+    stamp = sinks.run_stamp()
+    parts = []
+    for segment, job in (("he", screen_he_pool), ("msme", screen_msme_pool)):
+        path = sinks.write_screening_csv(job(spark, book_dir, as_of), folder, segment, stamp)
+        parts.append(sinks.read_sheet(spark, path).withColumn("SEGMENT", F.lit(segment)))
+    return parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+
+def tape_quality_report(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """The quality checks of the whole-book sanction tape, failures first."""
+    run = _dates(as_of).as_of
+    rows = sanction_tape.sanction_tape_rows(_book(spark, book_dir), None, run)
+    layout = sanction_tape.tape_layout(bulk=True)
+    return tape_quality.tape_quality_report(layouts.render(rows, layout), layout, run, rows.columns)

@@ -128,8 +128,10 @@ def applicant_pivot(applicants: DataFrame, slots: int = 9) -> DataFrame:
         fields.customer_type("person_name", "sz_org_name").alias("cust_type"),
         F.col("c_incm_consid").alias("is_financial"),
         fields.customer_subtype("sz_salary_typ").alias("subtype"),
-        F.col("income_program").alias("senp_sep"), F.col("sz_primary_occupation").alias("occupation"),
-        F.col("dt_birth_date").alias("dob"), fields.party_pan().alias("pan"),
+        F.when(F.upper(F.trim(F.col("sz_salary_typ"))).isin("SENP", "SEP"),
+               F.upper(F.trim(F.col("sz_salary_typ")))).alias("senp_sep"),
+        F.col("sz_primary_occupation").alias("occupation"),
+        F.col("dt_birth_date").alias("dob"), F.nullif(F.trim(fields.party_pan()), F.lit("")).alias("pan"),
         F.col("sz_cibil_score").alias("cibil"), F.col("sz_relation_to_main_applicant").alias("relation"))
     rows = ranked.join(values, PARTY_KEY).filter(F.col("seq") <= slots)
     aggs = []

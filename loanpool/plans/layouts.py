@@ -56,11 +56,12 @@ def blank(header: str, name: str, dtype: str = "string") -> Field:
 
 
 def field_available(f: Field, columns: Sequence[str]) -> bool:
+    """Whether the book carries what the field reads (a derived field needs at least one input)."""
     have = set(columns)
     if f.kind == "sourced":
         return f.source in have
     if f.kind == "derived":
-        return all(n in have for n in f.needs)
+        return not f.needs or any(n in have for n in f.needs)
     return True
 
 
@@ -75,8 +76,16 @@ def field_column(f: Field, columns: Sequence[str]) -> Column:
 
 
 def render(df: DataFrame, layout: Sequence[Field]) -> DataFrame:
-    """The layout's columns, in order, under their snake_case names."""
-    return df.select(*[field_column(f, df.columns) for f in layout])
+    """The layout's columns, in order, under their snake_case names.
+
+    A derived field with some of its inputs absent is computed with those
+    inputs as NULL, as the warehouse would give for an empty column.
+    """
+    have = set(df.columns)
+    absent = sorted({n for f in layout if f.kind == "derived" and field_available(f, df.columns)
+                     for n in f.needs if n not in have})
+    padded = df.withColumns({n: F.lit(None) for n in absent}) if absent else df
+    return padded.select(*[field_column(f, df.columns) for f in layout])
 
 
 def with_headers(df: DataFrame, layout: Sequence[Field]) -> DataFrame:
