@@ -38,29 +38,26 @@ PARTY_KEY = ["entity", "sz_application_no", "i_applicant_id"]
 # Pool code of each book on the party tapes.
 POOLS = (("HFLA", HOME_EQUITY_ENTITY), ("MSME", SMALL_BUSINESS_ENTITY))
 
-SCORED_COLUMNS = [
-    "sz_loan_account_no", "sz_application_no", "sz_customer_no", "customer_name", "pan", "c_gender",
-    "phone_number", "email", "pin_code", "city", "state", "loan_status", "emi_amount", "foir", "sz_repayment_mode",
-    "property_type", "sz_cersai_sec_int_id", "sanctioned_amount", "loan_amount_w_insurance", "pos_current",
-    "current_interest_rate", "ltv", "calculated_ltv", "tenure_at_sanction", "current_total_tenure",
-    "balance_tenure", "emis_paid", "cibil_score", "current_dpd", "dpd_last_month", "bounce_count_l6m",
-    "bounce_count_l12m", "max_dpd_ever", "age_current", "age_at_maturity", "bajaj_overall_eligibility_at_700",
-    "bajaj_overall_eligibility_at_675", "dt_birth_date", "first_disb_date", "latest_disb_date", "sanction_date",
-    "final_maturity_date", "cersai_registration_date",
-]
+def pools_universe() -> Column:
+    """Loans of either pool: home-equity universe loans of the home-equity book and
+    small-business universe loans of the small-business book."""
+    return (((F.col("entity") == HOME_EQUITY_ENTITY) & he_universe_filter())
+            | ((F.col("entity") == SMALL_BUSINESS_ENTITY) & msme_universe_filter()))
 
 
-def _pool_universe(pool: str) -> Column:
-    entity = dict(POOLS)[pool]
-    base = he_universe_filter() if pool == "HFLA" else msme_universe_filter()
-    return (F.col("entity") == entity) & base
+def pool_code() -> Column:
+    out = None
+    for pool, entity in POOLS:
+        out = F.when(F.col("entity") == entity, F.lit(pool)) if out is None else out.when(
+            F.col("entity") == entity, F.lit(pool))
+    return out
 
 
-def scored_pool(book: Book, dates: ReportingDates, pool: str) -> DataFrame:
-    """One pool's loans scored with the flag-report features and overall flags."""
-    flagged = he_flagged(book, dates, _pool_universe(pool))
+def scored_pool(book: Book, dates: ReportingDates) -> DataFrame:
+    """Both pools' loans scored in one pass with the flag-report features and overall flags."""
+    flagged = he_flagged(book, dates, pools_universe())
     return flagged.select(
-        F.lit(pool).alias("pool_type"), "entity", "sz_loan_account_no", "sz_application_no", "sz_customer_no",
+        pool_code().alias("pool_type"), "entity", "sz_loan_account_no", "sz_application_no", "sz_customer_no",
         "customer_name", "pan", "c_gender", "phone_number", "email", "pin_code", "city", "state", "loan_status",
         F.col("installment_amount").alias("emi_amount"), "foir", "sz_repayment_mode", "property_type",
         "sz_cersai_sec_int_id", F.col("f_sanctioned_amt").alias("sanctioned_amount"),
@@ -78,9 +75,18 @@ def scored_pool(book: Book, dates: ReportingDates, pool: str) -> DataFrame:
 
 
 def target_loans(book: Book, dates: ReportingDates, mode: str = "675") -> DataFrame:
-    """Both pools' scored loans at the chosen tier ('675', '700' or 'all'), stacked."""
-    parts = [select_pool(scored_pool(book, dates, pool), mode) for pool, _ in POOLS]
-    return parts[0].unionByName(parts[1])
+    """Both pools' scored loans at the chosen tier ('675', '700' or 'all')."""
+    return select_pool(scored_pool(book, dates), mode)
+
+
+def pool_keys(book: Book) -> tuple[DataFrame, DataFrame]:
+    """Loan and application keys of both pools, from the loan table alone.
+
+    Child tables are cut down to these keys before they are summarised; the
+    score tier is applied later, so this never recomputes the scoring.
+    """
+    loans = book.loans.filter(pools_universe())
+    return loans.select(*LOAN_KEY), loans.select(*APP_KEY).distinct()
 
 
 def _contact_frame(book: Book) -> DataFrame:
@@ -205,8 +211,7 @@ def applicant_tape(book: Book, as_of: dt.date, mode: str = "675", institution: s
     """One row per selected loan (and borrower row) of both pools, in the 66-column layout."""
     dates = ReportingDates.for_run(as_of)
     targets = target_loans(book, dates, mode)
-    keys = targets.select(*LOAN_KEY)
-    app_keys = targets.select(*APP_KEY).distinct()
+    keys, app_keys = pool_keys(book)
 
     def by_loan(df: DataFrame) -> DataFrame:
         return df.join(keys, LOAN_KEY, "left_semi")
@@ -273,7 +278,7 @@ def coapplicant_tape(book: Book, as_of: dt.date, mode: str = "675", institution:
     """One row per co-borrower (and contact row) of each selected loan of both pools."""
     dates = ReportingDates.for_run(as_of)
     targets = target_loans(book, dates, mode).select("pool_type", *LOAN_KEY, "sz_application_no")
-    app_keys = targets.select(*APP_KEY).distinct()
+    _, app_keys = pool_keys(book)
     co = applicants_by_role(book.applicants.join(app_keys, APP_KEY, "left_semi"), "COBORROWER").select(
         *PARTY_KEY, F.col("sz_customer_no").alias("co_customer_no"), fields.party_name().alias("co_name"),
         _party_pan().alias("co_pan"), F.col("dt_birth_date").alias("co_dob"), F.col("c_gender").alias("co_gender"))
