@@ -418,9 +418,12 @@ def screening_csv_export(spark: SparkSession, book_dir: str, as_of: dt.date | No
     return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
 
-def tape_quality_report(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The quality checks of the whole-book sanction tape, failures first."""
+def tape_quality_report(spark: SparkSession, book_dir: str, as_of: dt.date | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Write the whole-book sanction tape to a run folder, then run the quality checks on it."""
     run = _dates(as_of).as_of
     rows = sanction_tape.sanction_tape_rows(_book(spark, book_dir), None, run)
     layout = sanction_tape.tape_layout(bulk=True)
-    return tape_quality.tape_quality_report(layouts.render(rows, layout), layout, run, rows.columns)
+    path = f"{out_dir or run_folder(spark, 'sanction_tape')}/tape"
+    layouts.render(rows, layout).write.mode("overwrite").parquet(path)
+    return tape_quality.tape_quality_report(spark.read.parquet(path), layout, run, rows.columns)

@@ -28,6 +28,8 @@ CONSTRUCTION_VALUES = ("Y", "N", "YES", "NO")
 # Six-digit postcode, and B/C bounce codes joined by dashes.
 PINCODE_PATTERN = r"^[0-9]{6}$"
 BOUNCE_STRING_PATTERN = r"^[BC](-[BC])*$"
+# Checks evaluated per aggregation pass over the tape.
+CHECKS_PER_PASS = 8
 
 
 
@@ -38,7 +40,8 @@ class _Binder:
         self.layout = list(layout)
         self.tape = tape
         self.aggs: dict[str, Column] = {}
-        self.rows: list[tuple[int, int, str, str, Column, Column]] = []
+        self.rows: list[tuple[int, int, str, str, Column, Column, list[str]]] = []
+        self._pending: list[str] = []
 
     def find(self, text: str) -> tuple[int, Field] | None:
         text = text.lower()
@@ -49,10 +52,12 @@ class _Binder:
 
     def agg(self, name: str, expr: Column) -> Column:
         self.aggs[name] = expr
+        self._pending.append(name)
         return F.col(name)
 
     def add(self, col_no: int, column: str, check: str, passed: Column, detail: Column) -> None:
-        self.rows.append((len(self.rows) + 1, col_no, column[:50], check, passed, detail))
+        self.rows.append((len(self.rows) + 1, col_no, column[:50], check, passed, detail, self._pending))
+        self._pending = []
 
 
 def _num(f: Field) -> Column:
@@ -212,21 +217,27 @@ def _scalar_checks(b: _Binder, as_of: dt.date) -> None:
 
 
 def _fill_rows(tape: DataFrame, layout: Sequence[Field], input_columns: Sequence[str]) -> DataFrame:
-    """Fill rate per column; a placeholder or an unavailable column passes as not applicable."""
+    """Fill rate per column; a placeholder or an unavailable column passes as not applicable.
+
+    One aggregation counts every column; the counts are unpivoted to one row
+    per column and joined to the layout's small metadata frame.
+    """
     present = [(i, f) for i, f in enumerate(layout, start=1) if f.name in tape.columns]
-    counts = tape.agg(F.count(F.lit(1)).alias("_n"), *[F.count(F.col(f.name)).alias(f"_f{i}") for i, f in present])
-    rows = []
-    for i, f in present:
-        not_applicable = f.kind == "empty" or not field_available(f, input_columns)
-        filled = F.col(f"_f{i}")
-        pct = F.round(F.try_divide(filled * 100.0, F.col("_n")), 1)
-        detail = (_fmt("N/A (no source) - %s/%s filled", filled, F.col("_n")) if not_applicable
-                  else _fmt("%s/%s (%s%%)", filled, F.col("_n"), pct))
-        passed = F.lit(True) if not_applicable else filled > 0
-        rows.append(F.struct(F.lit(0).alias("check_number"), F.lit(i).alias("column_number"),
-                             F.lit(f.header[:50]).alias("column_name"), F.lit("Fill Rate").alias("check_name"),
-                             F.when(passed, "PASS").otherwise("FAIL").alias("status"), detail.alias("detail")))
-    return counts.select(F.inline(F.array(*rows)))
+    counts = tape.agg(F.count(F.lit(1)).alias("_n"),
+                      *[F.count(F.col(f.name)).alias(f"_f{i}") for i, f in present])
+    filled = counts.unpivot("_n", [f"_f{i}" for i, _ in present], "_key", "filled")
+    meta = tape.sparkSession.createDataFrame(
+        [(f"_f{i}", i, f.header[:50], f.kind == "empty" or not field_available(f, input_columns))
+         for i, f in present],
+        "_key string, column_number int, column_name string, not_applicable boolean")
+    rows = meta.join(filled, "_key")
+    pct = F.round(F.try_divide(F.col("filled") * 100.0, F.col("_n")), 1)
+    detail = F.when(F.col("not_applicable"), _fmt("N/A (no source) - %s/%s filled", F.col("filled"), F.col("_n"))) \
+        .otherwise(_fmt("%s/%s (%s%%)", F.col("filled"), F.col("_n"), pct))
+    passed = F.col("not_applicable") | (F.col("filled") > 0)
+    return rows.select(F.lit(0).alias("check_number"), "column_number", "column_name",
+                       F.lit("Fill Rate").alias("check_name"),
+                       F.when(passed, "PASS").otherwise("FAIL").alias("status"), detail.alias("detail"))
 
 
 def _pan_rows(tape: DataFrame, layout: Sequence[Field]) -> list[DataFrame]:
@@ -257,18 +268,26 @@ def tape_quality_report(tape: DataFrame, layout: Sequence[Field], as_of: dt.date
 
     ``tape`` is a rendered tape (snake_case columns) and ``layout`` its layout;
     ``input_columns`` are the joined inputs it was rendered from, used to treat
-    columns the book cannot fill as not applicable in the fill-rate check.
+    columns the book cannot fill as not applicable in the fill-rate check. The
+    checks scan the tape several times, so pass a written tape rather than the
+    plan that builds it.
     """
     b = _Binder(layout, tape)
     _scalar_checks(b, as_of)
-    stats = tape.agg(*[e.alias(n) for n, e in b.aggs.items()])
-    scalar = stats.select(F.inline(F.array(*[
-        F.struct(F.lit(0).alias("check_number"), F.lit(col_no).alias("column_number"),
-                 F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-                 F.when(F.coalesce(passed, F.lit(False)), "PASS").otherwise("FAIL").alias("status"),
-                 detail.alias("detail"))
-        for _, col_no, column, check, passed, detail in b.rows])))
-    parts = [_fill_rows(tape, layout, input_columns or tape.columns), scalar, *_pan_rows(tape, layout)]
+    parts = [_fill_rows(tape, layout, input_columns or tape.columns)]
+    # Checks are aggregated a few at a time: one aggregation holding every check
+    # would generate more code than a single compiled method may hold.
+    for start in range(0, len(b.rows), CHECKS_PER_PASS):
+        group = b.rows[start:start + CHECKS_PER_PASS]
+        names = [n for row in group for n in row[6]]
+        stats = tape.agg(*[b.aggs[n].alias(n) for n in names])
+        parts.append(stats.select(F.inline(F.array(*[
+            F.struct(F.lit(0).alias("check_number"), F.lit(col_no).alias("column_number"),
+                     F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
+                     F.when(F.coalesce(passed, F.lit(False)), "PASS").otherwise("FAIL").alias("status"),
+                     detail.alias("detail"))
+            for _, col_no, column, check, passed, detail, _ in group]))))
+    parts += _pan_rows(tape, layout)
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
