@@ -202,7 +202,12 @@ def legal_constitution(spark: SparkSession, book_dir: str) -> DataFrame:
 
 
 def repayment_account(spark: SparkSession, book_dir: str) -> DataFrame:
-    return parties.repayment_account(_book(spark, book_dir).bank_accounts)
+    """Per applicant: the account flagged for repayment (NULL when the book holds no accounts)."""
+    b = _book(spark, book_dir)
+    parties_ = b.applicants.select("entity", "sz_application_no", "i_applicant_id", "sz_appl_type_code")
+    return parties.bank_lookup(parties_, b.bank_accounts, strip_prefix=True).select(
+        "entity", "sz_application_no", "i_applicant_id", "sz_appl_type_code", "sz_bank_name", "sz_branch_name",
+        "sz_ifsc", "sz_account_no", "c_use_for_repayment_yn", "i_srno")
 
 
 # ---------------------------------------------------------------- rule flags
