@@ -74,17 +74,21 @@ TIE_BREAK_COLUMNS = ["property_type", "property_subtype", "property_occupation",
                      "dt_cersai", "sz_postal_code"]
 
 
-def _value_order(nulls_first: bool = False, date_col: str | None = None) -> Column:
+def _value_order(nulls_first: bool = False, date_col: str | None = None, after_date: Column | None = None
+                 ) -> Column:
     """Ordering struct for the top asset: value, then valuation date, then lowest serial.
 
     ``max_by`` keeps the row with the greatest struct. An unvalued asset ranks
-    below every valued one unless ``nulls_first`` asks for the reverse.
+    below every valued one unless ``nulls_first`` asks for the reverse;
+    ``after_date`` is an extra key (greatest wins) placed before the serial.
     """
     val = F.col("a_i_tot_valuation")
     has_value = val.isNull() if nulls_first else val.isNotNull()
     parts = [has_value.alias("h"), F.coalesce(val, F.lit(0).cast("decimal(18,2)")).alias("v")]
     if date_col:
         parts.append(F.coalesce(F.col(date_col), F.lit("0001-01-01").cast("date")).alias("d"))
+    if after_date is not None:
+        parts.append(after_date.alias("p"))
     parts.append((-F.coalesce(F.col("i_asset_srno"), F.lit(2**31 - 1))).cast("long").alias("s"))
     parts += [F.col(c) for c in TIE_BREAK_COLUMNS]
     return F.struct(*parts)
@@ -112,10 +116,9 @@ def top_asset_with_totals(assets: DataFrame, variant: str = "he", columns: list[
                           "sz_postal_code", "is_under_construction", "is_pni", "sz_address_1"]
     t = lower_text("property_type")
     val = F.col("a_i_tot_valuation")
-    order = _value_order(nulls_first=True, date_col="dt_valdate")
-    if variant == "msme":
-        order = F.struct(order.alias("o"), (-F.coalesce(F.col("is_pni").cast("string").rlike("^1$|^Y$").cast("int"),
-                                                        F.lit(0))).alias("p"))
+    # The small-business form prefers an asset not marked as the primary one (is_pni ascending).
+    not_pni = -F.coalesce(F.col("is_pni").cast("string").rlike("^1$|^Y$").cast("int"), F.lit(0))
+    order = _value_order(nulls_first=True, date_col="dt_valdate", after_date=not_pni if variant == "msme" else None)
     aggs = [
         F.max_by(F.struct(val.alias("top_value"), *[F.col(c) for c in columns]), order).alias("_top"),
         F.sum(val).cast("decimal(18,2)").alias("total_property_value"),
