@@ -19,13 +19,16 @@ SAMPLE_PER_BUCKET = 64
 
 
 def _bucket_expr(key: Column, bounds: list) -> Column:
-    """Index of the bucket holding ``key``: a balanced tree of comparisons."""
+    """Index of the bucket holding ``key``: a balanced tree of comparisons.
+
+    A NULL key sorts first, as in an ascending window, so it goes to bucket 0.
+    """
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi + 1) // 2
         return F.when(key < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-    return build(0, len(bounds))
+    return F.when(key.isNull(), F.lit(0)).otherwise(build(0, len(bounds)))
 
 
 def serial_number(df: DataFrame, order_by: str, out: str = "sl_no", rows_per_bucket: int = 2_000_000) -> DataFrame:
