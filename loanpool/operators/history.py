@@ -293,3 +293,56 @@ def first_tranche(disbursements: DataFrame) -> DataFrame:
     )
     return agg.select(*LOAN_KEY, "_f.constitution", "_f.sz_rm_name",
                       F.col("_f.dt_disb_date").alias("first_disb_date"), "tranche_count")
+
+
+def tape_status_summary(status: DataFrame, as_of: dt.date, n: int = 12) -> DataFrame:
+    """The sanction tape's monthly-status figures per loan, in one pass over the history.
+
+    The latest snapshot's overdue principal (no date bound), the newest ``n``
+    DPD values from ``as_of`` minus 12 months (newest first, zero-padded to
+    three digits) and the all-time monthly peak DPD.
+    """
+    from loanpool.functions.dates import add_months
+    since = lit_date(add_months(as_of, -12))
+    d = F.coalesce(F.col("i_dpd"), F.lit(0))
+    agg = status.groupBy(*LOAN_KEY).agg(
+        F.max_by(F.col("f_overdue_principal"), F.struct("dt_businessdate", "f_overdue_principal", "i_dpd"))
+        .alias("snapshot_overdue_principal"),
+        F.slice(F.sort_array(F.collect_list(F.when(F.col("dt_businessdate") >= since,
+                                                   F.struct("dt_businessdate", d.alias("dpd")))), asc=False), 1, n)
+        .alias("_h"),
+        F.max("i_dpd").alias("max_dpd_monthly"),
+    )
+    strings = F.array_join(F.transform("_h", lambda x: F.lpad(x["dpd"].cast("string"), 3, "0")), "-")
+    return agg.select(*LOAN_KEY, "snapshot_overdue_principal",
+                      F.when(F.size("_h") > 0, strings).alias("dpd_str_12m"), "max_dpd_monthly")
+
+
+def party_tape_status_summary(status: DataFrame, dates: ReportingDates) -> DataFrame:
+    """The applicant tape's monthly-status figures per loan, in one pass over the history.
+
+    The latest snapshot on or before the cutoff (POS as overdue plus future
+    principal, DPD, status, balance tenure, paid instalments), and the last
+    twelve months of DPD oldest first with counts of 30+ snapshots.
+    """
+    cutoff = lit_date(dates.cutoff)
+    upto = status.filter(F.col("dt_businessdate") <= cutoff)
+    in12 = F.col("dt_businessdate") >= lit_date(dates.start(12))
+    d = F.col("i_dpd")
+    latest = F.max_by(
+        F.struct((F.col("f_overdue_principal") + F.col("f_future_principal")).cast("decimal(18,2)").alias("pos_lsm"),
+                 d.alias("dpd_lsm"), F.col("loan_status").alias("loan_status_lsm"),
+                 F.col("balance_tenure").alias("balance_tenure_lsm"),
+                 F.coalesce(F.col("i_no_of_paid_emi"), F.lit(0)).cast("decimal(18,2)").alias("paid_emi_lsm")),
+        F.struct("dt_businessdate", "loan_status", "i_dpd", "balance_tenure", "i_no_of_paid_emi",
+                 "f_overdue_principal", "f_future_principal"))
+    agg = upto.groupBy(*LOAN_KEY).agg(
+        latest.alias("_s"),
+        F.sort_array(F.collect_list(F.when(in12, F.struct("dt_businessdate", F.coalesce(d, F.lit(0)).alias("dpd")))))
+        .alias("_h"),
+        F.count_if(in12 & (d >= 30) & (F.col("dt_businessdate") >= lit_date(dates.start(6)))).alias("times_30_plus_l6m"),
+        F.count_if(in12 & (d >= 30)).alias("times_30_plus_l12m"),
+    )
+    return agg.select(*LOAN_KEY, "_s.*",
+                      F.when(F.size("_h") > 0, F.array_join(F.transform("_h", lambda x: x["dpd"].cast("string")), "-"))
+                      .alias("dpd_string"), "times_30_plus_l6m", "times_30_plus_l12m")

@@ -21,7 +21,7 @@ from loanpool.functions.dates import ReportingDates
 from loanpool.functions.fields import lit_date
 from loanpool.operators.collateral import top_asset
 from loanpool.operators.customer import active_loan_count
-from loanpool.operators.history import bounce_history_strings, dpd_history_string, schedule_summary, status_as_of
+from loanpool.operators.history import bounce_history_strings, party_tape_status_summary, schedule_summary
 from loanpool.operators.parties import bank_lookup, number_coapplicants
 from loanpool.operators.universe import (applicants_by_role, he_universe_filter, msme_universe_filter,
                                          select_pool)
@@ -230,14 +230,7 @@ def applicant_tape(book: Book, as_of: dt.date, mode: str = "675", institution: s
                       ["property_occupation", "i_asset_age"], date_col="dt_valdate").select(
         *APP_KEY, F.col("property_occupation").alias("top_occupation"), "i_asset_age")
     active = active_loan_count(book.loans)
-    status = by_loan(book.status_monthly)
-    snapshot = status_as_of(status, dates, ["f_overdue_principal", "f_future_principal", "i_dpd", "loan_status",
-                                            "balance_tenure", "i_no_of_paid_emi"]).select(
-        *LOAN_KEY, (F.col("f_overdue_principal") + F.col("f_future_principal")).cast("decimal(18,2)").alias("pos_lsm"),
-        F.col("i_dpd").alias("dpd_lsm"), F.col("loan_status").alias("loan_status_lsm"),
-        F.col("balance_tenure").alias("balance_tenure_lsm"),
-        F.coalesce(F.col("i_no_of_paid_emi"), F.lit(0)).cast("decimal(18,2)").alias("paid_emi_lsm"))
-    dpd = dpd_history_string(status, dates)
+    status = party_tape_status_summary(by_loan(book.status_monthly), dates)
     bounce = bounce_history_strings(by_loan(book.presentations), dates).select(*LOAN_KEY, "bounce_string")
     first_due = schedule_summary(by_loan(book.installments), dates).select(*LOAN_KEY, "first_due_date")
     rows = (targets.join(borrowers, APP_KEY, "left")
@@ -247,8 +240,7 @@ def applicant_tape(book: Book, as_of: dt.date, mode: str = "675", institution: s
             .withColumn("_customer", F.coalesce("b_customer_no", "sz_customer_no"))
             .join(active.withColumnRenamed("sz_customer_no", "_customer"), ["entity", "_customer"], "left")
             .join(first_due, LOAN_KEY, "left")
-            .join(snapshot, LOAN_KEY, "left")
-            .join(dpd, LOAN_KEY, "left")
+            .join(status, LOAN_KEY, "left")
             .join(bounce, LOAN_KEY, "left")
             .withColumn("_as_on_date", lit_date(dates.cutoff)))
     return render(rows, applicant_layout(institution))

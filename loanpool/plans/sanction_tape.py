@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from loanpool.functions import fields
 from loanpool.functions.dates import ReportingDates
 from loanpool.operators.collateral import top_asset
-from loanpool.operators.history import (advance_summary, bounce_history_strings, first_tranche, latest_dpd_string,
-                                        next_due_date, peak_dpd_reconciled, status_as_of)
+from loanpool.operators.history import (advance_summary, bounce_history_strings, first_tranche, next_due_date,
+                                        tape_status_summary)
 from loanpool.operators.membership import pdd_status
 from loanpool.operators.parties import applicant_pivot, borrower_address
 from loanpool.operators.serial import serial_number
@@ -229,11 +229,8 @@ def sanction_tape_rows(book: Book, ids: DataFrame | None, as_of: dt.date) -> Dat
                                   "state": "property_state", "sz_postal_code": "property_pincode"})
              .drop("asset_count"))
     asset = asset.withColumns(top_asset_marks(asset))
-    status = by_loan(book.status_monthly)
-    snapshot = status_as_of(status, None, ["f_overdue_principal", "i_dpd"]).select(
-        *LOAN_KEY, F.col("f_overdue_principal").alias("snapshot_overdue_principal"))
-    dpd12 = latest_dpd_string(status, as_of)
-    peak = peak_dpd_reconciled(status, by_loan(book.provisions)).select(*LOAN_KEY, "max_dpd_ever_reconciled")
+    monthly = tape_status_summary(by_loan(book.status_monthly), as_of)
+    daily = by_loan(book.provisions).groupBy(*LOAN_KEY).agg(F.max("i_dpd").alias("max_dpd_daily"))
     disb = by_loan(book.disbursements)
     constitution = first_tranche(disb).select(*LOAN_KEY, "constitution")
     advance = advance_summary(disb)
@@ -247,9 +244,8 @@ def sanction_tape_rows(book: Book, ids: DataFrame | None, as_of: dt.date) -> Dat
     rows = (la.join(pivot, APP_KEY, "left")
             .join(address, LOAN_KEY, "left")
             .join(asset, APP_KEY, "left")
-            .join(snapshot, LOAN_KEY, "left")
-            .join(dpd12, LOAN_KEY, "left")
-            .join(peak, LOAN_KEY, "left")
+            .join(monthly, LOAN_KEY, "left")
+            .join(daily, LOAN_KEY, "left")
             .join(constitution, LOAN_KEY, "left")
             .join(advance, LOAN_KEY, "left")
             .join(due, LOAN_KEY, "left")
@@ -257,7 +253,8 @@ def sanction_tape_rows(book: Book, ids: DataFrame | None, as_of: dt.date) -> Dat
             .join(docs, LOAN_KEY, "left")
             .join(serial, "sz_loan_account_no", "left")
             .withColumn("a1_tape_age", fields.tape_age("a1_dob", as_of))
-            .withColumn("max_dpd_ever_reconciled", F.coalesce(F.col("max_dpd_ever_reconciled"), F.lit(0))))
+            .withColumn("max_dpd_ever_reconciled",
+                        F.greatest(F.coalesce("max_dpd_monthly", F.lit(0)), F.coalesce("max_dpd_daily", F.lit(0)))))
     return rows
 
 
