@@ -407,7 +407,8 @@ def split_by_pool(spark: SparkSession, book_dir: str, as_of: dt.date | None = No
     """Write the applicant tape as one delimited output per pool and read the outputs back."""
     tape = applicant_tape(spark, book_dir, as_of, mode)
     folder = out_dir or run_folder(spark, "applicant_tape")
-    sinks.write_split_by_pool(tape, party_tapes.applicant_layout(None), folder, "applicant")
+    sinks.write_split_by_pool(tape, party_tapes.applicant_layout(None), folder, "applicant",
+                              order=["account_number", "customer_id"])
     return sinks.read_sheet(spark, f"{folder}/applicant").withColumnRenamed("_pool", "pool")
 
 

@@ -47,6 +47,17 @@ def check_fill_rate(df: DataFrame, exempt: Iterable[str] = ()) -> DataFrame:
         ((F.col("non_null_count") > 0) | F.col("_exempt")).alias("passes"))
 
 
+def check_required(df: DataFrame, columns: Sequence[str], blanks: bool = False) -> DataFrame:
+    """Per column: rows where a required value is missing (NULL, and blank text when ``blanks``)."""
+    def missing(c: str) -> Column:
+        v = F.col(f"`{c}`")
+        return (v.isNull() | (F.trim(v.cast("string")) == "")) if blanks else v.isNull()
+    stats = df.agg(*[F.count_if(missing(c)).alias(f"_m{i}") for i, c in enumerate(columns)])
+    rows = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_m{i}").cast("long").alias("missing"))
+                              for i, c in enumerate(columns)]))
+    return stats.select(rows).withColumn("passes", F.col("missing") == 0)
+
+
 def check_unique(df: DataFrame, key: str) -> DataFrame:
     """Rows beyond the first per key value, NULL counted as one value."""
     stats = df.agg(F.count(F.lit(1)).alias("total_rows"),

@@ -128,3 +128,21 @@ def column_provenance(rendered: DataFrame, layout: Sequence[Field], input_column
                     F.col("filled").cast("long"),
                     F.round(F.try_divide(F.col("filled") * 100.0, F.col("rows")), 1).alias("fill_pct"))
             .orderBy("position"))
+
+
+def align_to_template(df: DataFrame, headers: Sequence[str]) -> DataFrame:
+    """Reorder ``df`` to a template's headers in one projection.
+
+    A header matches a column of the same name, else one whose trimmed,
+    lower-cased name is equal; an unmatched header becomes an empty text
+    column and columns the template lacks are dropped.
+    """
+    exact = set(df.columns)
+    folded = {}
+    for c in df.columns:
+        folded.setdefault(c.strip().lower(), c)
+    cols = []
+    for h in headers:
+        source = h if h in exact else folded.get(h.strip().lower())
+        cols.append(F.col(f"`{source}`").alias(h) if source else F.lit(None).cast("string").alias(h))
+    return df.select(*cols)

@@ -28,7 +28,7 @@ def write_upload_bundle(book: Book, raw_list: DataFrame, as_of: dt.date, out_dir
     """Write the eleven sheets and the master list under ``out_dir``; returns the manifest."""
     ids = loan_id_list(raw_list)
     sheets = upload_sheets(book, ids, as_of)
-    ordered = [(title, sheets[key], layout) for title, key, layout in UPLOAD_SHEETS]
+    ordered = [(title, sheets[key], layout, order) for title, key, layout, order in UPLOAD_SHEETS]
     ordered.append((MASTER_SHEET, raw_list, None))
     return write_bundle(ordered, out_dir)
 

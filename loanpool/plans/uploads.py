@@ -442,19 +442,20 @@ def upload_installment(book: Book, ids: DataFrame) -> DataFrame:
     return render(listed(book.installments, ids), INSTALLMENT_LAYOUT)
 
 
-# Sheets of the upload bundle, in template order, with the key each audit counts.
+# Sheets of the upload bundle, in template order, with the columns each is sorted by.
 UPLOAD_SHEETS = [
-    ("Deal and Loan data", "deal", DEAL_LAYOUT),
-    ("Customer Data", "customer", CUSTOMER_LAYOUT),
-    ("Address Details", "address", ADDRESS_LAYOUT),
-    ("Reference Details", "reference", REFERENCE_LAYOUT),
-    ("Bank Details", "bank", BANK_LAYOUT),
-    ("Management Details", "management", MANAGEMENT_LAYOUT),
-    ("AssetCollateralDetails", "asset", ASSET_LAYOUT),
-    ("UploadChargeDetails", "charge", CHARGE_LAYOUT),
-    ("Upload Disbursal Data", "disbursal", DISBURSAL_LAYOUT),
-    ("Upload Disbursal Schedule", "disbursal_schedule", DISBURSAL_SCHEDULE_LAYOUT),
-    ("Upload Installment Plan", "installment", INSTALLMENT_LAYOUT),
+    ("Deal and Loan data", "deal", DEAL_LAYOUT, ["application_form_no"]),
+    ("Customer Data", "customer", CUSTOMER_LAYOUT, ["application_form_no", "customer_id"]),
+    ("Address Details", "address", ADDRESS_LAYOUT, ["application_form_no", "customer_id"]),
+    ("Reference Details", "reference", REFERENCE_LAYOUT, ["application_form_no"]),
+    ("Bank Details", "bank", BANK_LAYOUT, ["application_form_no"]),
+    ("Management Details", "management", MANAGEMENT_LAYOUT, ["application_form_no"]),
+    ("AssetCollateralDetails", "asset", ASSET_LAYOUT, ["application_form_no"]),
+    ("UploadChargeDetails", "charge", CHARGE_LAYOUT, []),
+    ("Upload Disbursal Data", "disbursal", DISBURSAL_LAYOUT, ["application_form_no", "disbursal_date"]),
+    ("Upload Disbursal Schedule", "disbursal_schedule", DISBURSAL_SCHEDULE_LAYOUT,
+     ["application_form_no", "i_tranch_srno"]),
+    ("Upload Installment Plan", "installment", INSTALLMENT_LAYOUT, ["application_form_no", "installment_no"]),
 ]
 
 

@@ -102,3 +102,14 @@ class Book:
 
 def open_book(spark: SparkSession, root: str, validate: bool = False) -> Book:
     return Book(spark, root, validate=validate)
+
+
+def normalize_columns(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
+    """Trim and lower-case column names, then rename the ones ``aliases`` lists.
+
+    Warehouse query results name some columns with blanks ("first disbursement
+    date"); an alias maps such a name to the extract's column name.
+    """
+    aliases = {k.strip().lower(): v for k, v in (aliases or {}).items()}
+    names = [c.strip().lower() for c in df.columns]
+    return df.toDF(*[aliases.get(n, n) for n in names])

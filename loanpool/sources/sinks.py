@@ -42,32 +42,41 @@ def write_screening_csv(screened: DataFrame, out_dir: str, segment: str, run_id:
 
 
 def write_split_by_pool(tape: DataFrame, layout: Sequence[Field], out_dir: str, name: str,
-                        pool_col: str = "pool_type") -> dict[str, str]:
+                        pool_col: str = "pool_type", order: Sequence[str] = ()) -> dict[str, str]:
     """Write one delimited output per pool (``he``, ``msme``) with display headers.
 
     The pool is a partition column of a single write, so every pool's rows are
     written by the tasks that hold them and no pool is gathered in one place.
-    Returns the folder of each pool's output.
+    Rows are range-sorted by pool and then ``order`` first. Returns the folder
+    of each pool's output.
     """
     label = F.coalesce(F.create_map(*[x for k, v in POOL_LABELS.items() for x in (F.lit(k), F.lit(v))])
                        [F.col(pool_col)], F.lower(F.col(pool_col)))
-    headed = with_headers(tape, layout).withColumn("_pool", label)
+    ordered = tape.orderBy(pool_col, *order)
+    headed = with_headers(ordered, layout).withColumn("_pool", label)
     path = f"{out_dir.rstrip('/')}/{name}"
     (headed.write.mode("overwrite").partitionBy("_pool").option("header", True)
      .option("nullValue", "").option("emptyValue", "").csv(path))
     return {pool: f"{path}/_pool={pool}" for pool in POOL_LABELS.values()}
 
 
-def write_bundle(sheets: Sequence[tuple[str, DataFrame, Sequence[Field] | None]], out_dir: str) -> DataFrame:
+def write_bundle(sheets: Sequence[tuple], out_dir: str) -> DataFrame:
     """Write an ordered set of named sheets, one delimited dataset each, and return a manifest.
 
-    A sheet with no rows still gets its header. A sheet passed without a
-    layout (the copied master list) is written with its own column names.
+    Each sheet is ``(name, frame, layout)`` or ``(name, frame, layout, order)``,
+    where ``order`` lists the columns the rows are sorted by (loan number, then
+    the child sequence); the sort is a distributed range sort, so the files of a
+    sheet read back in order. A sheet with no rows still gets its header. A
+    sheet passed without a layout (the copied master list) keeps its own names.
     The manifest lists position, sheet name and path, in template order.
     """
     spark: SparkSession = sheets[0][1].sparkSession
     rows = []
-    for i, (name, df, layout) in enumerate(sheets, start=1):
+    for i, sheet in enumerate(sheets, start=1):
+        name, df, layout = sheet[:3]
+        order = sheet[3] if len(sheet) > 3 else ()
+        if order:
+            df = df.orderBy(*order)
         path = f"{out_dir.rstrip('/')}/{i:02d}_{name.replace(' ', '_').replace('/', '_')}"
         _csv(with_headers(df, layout) if layout is not None else df, path)
         rows.append((i, name, path))
