@@ -145,28 +145,33 @@ CASES = {
 }
 
 
-@pytest.fixture(scope="module")
-def case_book(spark):
+def build_case_book(spark, cases: dict, clean, prefix: str = "HL") -> str:
     rows = {name: [] for name in ("loans", "applications", "applicants", "contacts", "assets", "status_monthly",
                                   "presentations")}
     rows["serviceable_pins"] = [{"pincode": "560001"}]
-    for i, (name, (changes, _, _, _)) in enumerate(CASES.items()):
-        case = copy.deepcopy(clean_case())
+    for i, (name, (changes, _, _, _)) in enumerate(cases.items()):
+        case = copy.deepcopy(clean())
         for change in changes:
             change(case)
-        loan, app = f"HL{i:06d}", f"AP{i:06d}"
+        loan, app = f"{prefix}{i:06d}", f"AP{i:06d}"
+        entity = case["loan"]["entity"]
         rows["loans"].append({**case["loan"], "sz_loan_account_no": loan, "sz_application_no": app,
                               "sz_customer_no": f"CU{i:06d}"})
-        rows["applications"].append({**case["app"], "sz_application_no": app})
-        party = {"sz_application_no": app, "i_applicant_id": f"{i}01"}
+        rows["applications"].append({**case["app"], "entity": entity, "sz_application_no": app})
+        party = {"entity": entity, "sz_application_no": app, "i_applicant_id": f"{i}01"}
         rows["applicants"].append({**case["borrower"], **party, "sz_loan_account_no": loan})
         rows["contacts"].append({**case["contact"], **party})
-        rows["assets"] += [{**a, "sz_application_no": app} for a in case["assets"]]
-        rows["status_monthly"] += [{**s, "sz_loan_account_no": loan} for s in case["status"]]
-        rows["presentations"] += [{**p, "sz_loan_account_no": loan} for p in case["presentations"]]
+        rows["assets"] += [{**a, "entity": entity, "sz_application_no": app} for a in case["assets"]]
+        rows["status_monthly"] += [{**s, "entity": entity, "sz_loan_account_no": loan} for s in case["status"]]
+        rows["presentations"] += [{**p, "entity": entity, "sz_loan_account_no": loan} for p in case["presentations"]]
     return write_book(spark, tempfile.mkdtemp(prefix="cases-"), rows)
 
 
+@pytest.fixture(scope="module")
+def case_book(spark):
+    return build_case_book(spark, CASES, clean_case)
+
+
 def _by_case(rows):
     by_loan = {r.sz_loan_account_no: r for r in rows}
     return {name: by_loan[f"HL{i:06d}"] for i, name in enumerate(CASES)}
@@ -217,3 +222,34 @@ def test_flag_report_score_tiers(flagged):
     assert (flagged["score_699"].overall_eligibility_at_700, flagged["score_699"].overall_eligibility_at_675) == (0, 1)
     assert flagged["score_674"].rejection_reason == "CIBIL < 675"
     assert flagged["score_unusable_2"].cibil_score == -1
+
+
+def clean_msme_case() -> dict:
+    case = clean_case()
+    case["loan"].update(entity="CGCL", sz_product_desc="MSME Secured Business Loan", sz_portfolio_desc="MSME")
+    return case
+
+
+MSME_LTV = "LTV origination breach (res>70/comm>60)"
+MSME_CASES = {
+    "clean": ([], [], [], {}),
+    "under_construction": ([_asset(property_subtype="Under Construction")], [B7], [L9], {}),
+    "nhb_no": ([_set("loan", nhb="NO")], [], [], {}),
+    "commercial_ltv_65": ([_second_asset(500000), _set("app", ltv_wo_insurance=65.0)], [], [MSME_LTV], {}),
+    "residential_ltv_65": ([_set("app", ltv_wo_insurance=65.0)], [], [], {}),
+}
+
+
+@pytest.fixture(scope="module")
+def msme_screened(spark):
+    book = build_case_book(spark, MSME_CASES, clean_msme_case, prefix="ML")
+    by_loan = {r.sz_loan_account_no: r for r in jobs.screen_msme_pool(spark, book, AS_OF).collect()}
+    return {name: by_loan[f"ML{i:06d}"] for i, name in enumerate(MSME_CASES)}
+
+
+@pytest.mark.parametrize("name", list(MSME_CASES))
+def test_msme_case(msme_screened, name):
+    _, bajaj, abfl, _ = MSME_CASES[name]
+    row = msme_screened[name]
+    assert _reasons(row.bajaj_rejection_reason) == bajaj, row.bajaj_rejection_reason
+    assert _reasons(row.abfl_rejection_reason) == abfl, row.abfl_rejection_reason
