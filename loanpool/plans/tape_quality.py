@@ -28,8 +28,9 @@ CONSTRUCTION_VALUES = ("Y", "N", "YES", "NO")
 # Six-digit postcode, and B/C bounce codes joined by dashes.
 PINCODE_PATTERN = r"^[0-9]{6}$"
 BOUNCE_STRING_PATTERN = r"^[BC](-[BC])*$"
-# Checks evaluated per aggregation pass over the tape.
+# Checks evaluated per aggregation pass over the tape, and enum values shown in a detail.
 CHECKS_PER_PASS = 8
+ENUM_VALUES_SHOWN = 20
 
 
 
@@ -41,6 +42,7 @@ class _Binder:
         self.tape = tape
         self.aggs: dict[str, Column] = {}
         self.rows: list[tuple[int, int, str, str, Column, Column, list[str]]] = []
+        self.enums: list[tuple[int, str, Field, bool]] = []
         self._pending: list[str] = []
 
     def find(self, text: str) -> tuple[int, Field] | None:
@@ -113,8 +115,26 @@ def _enum_check(b: _Binder, text: str, col_no: int, check: str, allowed: Sequenc
     v = F.upper(_text(f)) if upper else _text(f)
     key = f"e{len(b.rows)}"
     n_bad = b.agg(f"{key}_bad", F.count_if(v.isNotNull() & ~v.isin(*allowed)))
-    values = b.agg(f"{key}_values", F.array_join(F.array_sort(F.collect_set(v)), ", "))
-    b.add(col_no, f.header, check, n_bad == 0, _fmt("bad=%s, values: %s", n_bad, values))
+    b.add(col_no, f.header, check, n_bad == 0, _fmt("bad=%s", n_bad))
+    b.enums.append((col_no, check, f, upper))
+
+
+def _enum_value_rows(tape: DataFrame, enums: list) -> list[DataFrame]:
+    """Per enum check, its most frequent values with counts (at most ``ENUM_VALUES_SHOWN``).
+
+    Values are counted with a grouped aggregation and only the top few are
+    kept, so a column full of stray values never builds a large list.
+    """
+    parts = []
+    for col_no, check, f, upper in enums:
+        v = F.upper(_text(f)) if upper else _text(f)
+        counts = (tape.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").count()
+                  .orderBy(F.desc("count"), "v").limit(ENUM_VALUES_SHOWN))
+        parts.append(counts.agg(
+            F.lit(col_no).alias("column_number"), F.lit(check).alias("check_name"),
+            F.array_join(F.collect_list(F.concat(F.col("v"), F.lit("="), F.col("count").cast("string"))), ", ")
+            .alias("_values")))
+    return parts
 
 
 def _pattern_check(b: _Binder, text: str, col_no: int, check: str, pattern: str) -> None:
@@ -291,6 +311,15 @@ def tape_quality_report(tape: DataFrame, layout: Sequence[Field], as_of: dt.date
     report = parts[0]
     for p in parts[1:]:
         report = report.unionByName(p)
+    values = _enum_value_rows(tape, b.enums)
+    if values:
+        listed = values[0]
+        for p in values[1:]:
+            listed = listed.unionByName(p)
+        report = (report.join(listed, ["column_number", "check_name"], "left")
+                  .withColumn("detail", F.when(F.col("_values").isNull(), F.col("detail"))
+                              .otherwise(F.concat(F.col("detail"), F.lit(", values: "), F.col("_values"))))
+                  .drop("_values"))
     order = F.struct(F.when(F.col("status") == "FAIL", 0).otherwise(1), "column_number", "check_name", "detail")
     numbered = report.withColumn("_order", order)
     # The report holds one row per check (a few hundred at most), so one ordered window is cheap.
