@@ -135,3 +135,24 @@ def test_screen_every_universe_loan(spark, book_dir):
     assert screened.select("entity", "sz_loan_account_no").distinct().count() == universe.count()
     bad = screened.filter((F.col("bajaj_hard_filter_pass") == "Eligible") != (F.col("bajaj_rejection_reason") == "NA"))
     assert bad.count() == 0
+
+
+def test_load_rejects_a_missing_or_retyped_column(spark):
+    from loanpool.sources.book import SchemaMismatch
+    from loanpool.sources.load import load_book
+    from tests.book_builder import write_book
+    folder = write_book(spark, tempfile.mkdtemp(prefix="book-"), {})
+    good = load_book(spark, folder, tempfile.mkdtemp(prefix="copy-"))
+    assert sorted(r.table_name for r in good.collect())[:2] == ["applicants", "applications"]
+    broken = tempfile.mkdtemp(prefix="book-")
+    write_book(spark, broken, {})
+    loans = spark.read.parquet(f"{folder}/loans.parquet")
+    loans.drop("i_tenor").write.mode("overwrite").parquet(f"{broken}/loans.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column i_tenor"):
+        load_book(spark, broken, tempfile.mkdtemp(prefix="copy-"))
+    retyped = tempfile.mkdtemp(prefix="book-")
+    write_book(spark, retyped, {})
+    loans.withColumn("i_tenor", F.col("i_tenor").cast("string")).write.mode("overwrite") \
+        .parquet(f"{retyped}/loans.parquet")
+    with pytest.raises(SchemaMismatch, match="i_tenor is string"):
+        load_book(spark, retyped, tempfile.mkdtemp(prefix="copy-"))
