@@ -81,11 +81,12 @@ def render(df: DataFrame, layout: Sequence[Field]) -> DataFrame:
     A derived field with some of its inputs absent is computed with those
     inputs as NULL, as the warehouse would give for an empty column.
     """
-    have = set(df.columns)
-    absent = sorted({n for f in layout if f.kind == "derived" and field_available(f, df.columns)
+    columns = df.columns
+    have = set(columns)
+    absent = sorted({n for f in layout if f.kind == "derived" and field_available(f, columns)
                      for n in f.needs if n not in have})
     padded = df.withColumns({n: F.lit(None) for n in absent}) if absent else df
-    return padded.select(*[field_column(f, df.columns) for f in layout])
+    return padded.select(*[field_column(f, columns) for f in layout])
 
 
 def with_headers(df: DataFrame, layout: Sequence[Field]) -> DataFrame:

@@ -40,6 +40,7 @@ class _Binder:
     def __init__(self, layout: Sequence[Field], tape: DataFrame):
         self.layout = list(layout)
         self.tape = tape
+        self.columns = set(tape.columns)
         self.aggs: dict[str, Column] = {}
         self.rows: list[tuple[int, int, str, str, Column, Column, list[str]]] = []
         self.enums: list[tuple[int, str, Field, bool]] = []
@@ -48,7 +49,7 @@ class _Binder:
     def find(self, text: str) -> tuple[int, Field] | None:
         text = text.lower()
         for i, f in enumerate(self.layout, start=1):
-            if text in f.header.lower() and f.name in self.tape.columns:
+            if text in f.header.lower() and f.name in self.columns:
                 return i, f
         return None
 
@@ -242,7 +243,8 @@ def _fill_rows(tape: DataFrame, layout: Sequence[Field], input_columns: Sequence
     One aggregation counts every column; the counts are unpivoted to one row
     per column and joined to the layout's small metadata frame.
     """
-    present = [(i, f) for i, f in enumerate(layout, start=1) if f.name in tape.columns]
+    columns = set(tape.columns)
+    present = [(i, f) for i, f in enumerate(layout, start=1) if f.name in columns]
     counts = tape.agg(F.count(F.lit(1)).alias("_n"),
                       *[F.count(F.col(f.name)).alias(f"_f{i}") for i, f in present])
     filled = counts.unpivot("_n", [f"_f{i}" for i, _ in present], "_key", "filled")
@@ -262,9 +264,10 @@ def _fill_rows(tape: DataFrame, layout: Sequence[Field], input_columns: Sequence
 
 def _pan_rows(tape: DataFrame, layout: Sequence[Field]) -> list[DataFrame]:
     parts = []
+    columns = set(tape.columns)
     for i, f in enumerate(layout, start=1):
         h = f.header.lower()
-        if "pan" not in h or "number" not in h or f.name not in tape.columns:
+        if "pan" not in h or "number" not in h or f.name not in columns:
             continue
         v = strip_ws(F.col(f.name).cast("string"))
         values = tape.select(v.alias("v")).filter(F.col("v").isNotNull())
