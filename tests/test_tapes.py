@@ -85,3 +85,24 @@ def test_listed_tape_keeps_only_listed_home_equity_loans(spark, book_dir):
     out = sanction_tape.sanction_tape_listed(Book(spark, book_dir), ids, dt.date(2026, 5, 6)).toPandas()
     assert set(out.sz_loan_account_no) <= {r[0] for r in picked.collect()}
     assert sorted(out.sl_no) == list(range(1, len(out) + 1))
+
+
+TAPE_COLUMNS = ["sz_loan_account_no", "a1_name", "a1_pan", "a2_name", "a2_relation", "customer_address",
+                "current_city", "current_sz_postal_code", "asset_id", "collateral_value", "property_type",
+                "open_plot_flag", "under_construction_flag", "current_ltv_asset", "pdd_complete", "pdd_pending_docs",
+                "advance_amt", "advance_installments", "emi_due_date", "constitution", "sanctioned_amount", "foir",
+                "annual_income", "financial_applicant_age", "overdue_principal_amt"]
+
+
+@pytest.mark.parametrize("book", ["sf0.01", "odd"])
+def test_tape_columns_match_statement(spark, book):
+    import os
+    from loanpool.statements import statement
+    from tests.compare import assert_same, duckdb_book, rows_of_spark, rows_of_sql
+    from tests.conftest import data_dir
+    path = os.path.join(data_dir(), book)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {book} book")
+    got = jobs.sanction_tape_bulk(spark, path).select(*TAPE_COLUMNS)
+    sql = statement("sanction_tape_columns", jobs.DEFAULT_AS_OF)
+    assert_same(rows_of_spark(got), rows_of_sql(duckdb_book(path), sql), "sanction_tape_bulk")
