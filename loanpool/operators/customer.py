@@ -5,7 +5,8 @@ tenth of the history rows), and NULL customer numbers form one group. These
 measures are therefore never computed with a window partitioned by customer,
 which would send the whole group to one task. Each one is a grouped
 aggregation, which combines map-side before the shuffle, joined back to the
-rows on the NULL-safe key; adaptive execution splits the skewed join partition.
+rows on the NULL-safe key, with the few hot keys split off and joined by
+broadcast so no task receives a hot key's rows all together.
 """
 
 from __future__ import annotations
@@ -19,12 +20,53 @@ from loanpool.operators.history import customer_npa_loans
 from loanpool.operators.universe import applicants_by_role
 
 
-def join_back(rows: DataFrame, measures: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join per-key measures to rows, treating NULL keys as equal."""
+# A key holding more than this share of the rows is treated as hot when measures are joined back.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> list[tuple]:
+    """Key values holding more than ``share`` of the rows (at most ``1 / share`` of them).
+
+    The counts are a grouped aggregation; only the hot values come back to the
+    driver, and there can be no more than ``1 / share`` of them.
+    """
+    total = rows.count()
+    if total == 0:
+        return []
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    found = counts.filter(F.col("_rows") > total * share).limit(int(1 / share)).collect()
+    return [tuple(r[k] for k in keys) for r in found]
+
+
+def _matches(cols: list, values: list[tuple]):
+    """True where the (NULL-safe) key equals one of ``values``."""
+    cond = F.lit(False)
+    for value in values:
+        one = reduce(lambda a, b: a & b, [c.eqNullSafe(F.lit(v)) for c, v in zip(cols, value)])
+        cond = cond | one
+    return cond
+
+
+def join_back(rows: DataFrame, measures: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Left join per-key measures to rows, treating NULL keys as equal.
+
+    Rows of hot keys (more than ``share`` of all rows, such as a group
+    customer or the NULL customer) are split off and joined to their few
+    measure rows by broadcast, which is bounded by the number of hot keys; the
+    rest is a shuffle join in which no key is large.
+    """
     renamed = measures.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                               *[c for c in measures.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
-    return rows.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+    drop = [f"_k_{k}" for k in keys]
+    hot = hot_keys(rows, keys, share)
+    if not hot:
+        return rows.join(renamed, cond, "left").drop(*drop)
+    in_rows = _matches([rows[k] for k in keys], hot)
+    in_measures = _matches([renamed[f"_k_{k}"] for k in keys], hot)
+    hot_part = rows.filter(in_rows).join(F.broadcast(renamed.filter(in_measures)), cond, "left")
+    cold_part = rows.filter(~in_rows).join(renamed.filter(~in_measures), cond, "left")
+    return hot_part.unionByName(cold_part).drop(*drop)
 
 
 def active_loan_count(loans: DataFrame) -> DataFrame:

@@ -67,3 +67,18 @@ def test_kyc_ids_join_with_a_spaced_bar(spark):
     cols = [F.col(c) for c in ("pan", "a", "v", "d")]
     got = [tuple(r) for r in df.select(fields.kyc_id_type(*cols), F.trim(fields.kyc_id_list(*cols))).collect()]
     assert got == [("PAN", "ABCDE1234F | 1111 | DL9"), ("AADHAAR", "| 2222 | V1"), (None, "")]
+
+
+def test_join_back_splits_hot_keys_and_keeps_every_row(spark):
+    from loanpool.operators.customer import join_back
+    # Made-up rows: customer C0 holds half the rows and the NULL customer a fifth.
+    rows = [("E", f"L{i}", "C0" if i % 2 == 0 else (None if i % 5 == 1 else f"C{i % 7 + 1}")) for i in range(400)]
+    df = spark.createDataFrame(rows, "entity string, loan string, customer string")
+    measures = df.groupBy("entity", "customer").agg(F.count(F.lit(1)).alias("n"))
+    split = join_back(df, measures, ["entity", "customer"], share=0.05)
+    plain = join_back(df, measures, ["entity", "customer"], share=1.0)
+    got = sorted(tuple(r) for r in split.collect())
+    assert got == sorted(tuple(r) for r in plain.collect())
+    assert len(got) == 400
+    counts = {r.customer: r.n for r in split.select("customer", "n").distinct().collect()}
+    assert counts["C0"] == 200 and counts[None] == sum(1 for r in rows if r[2] is None)
