@@ -253,3 +253,26 @@ def test_msme_case(msme_screened, name):
     row = msme_screened[name]
     assert _reasons(row.bajaj_rejection_reason) == bajaj, row.bajaj_rejection_reason
     assert _reasons(row.abfl_rejection_reason) == abfl, row.abfl_rejection_reason
+
+
+def test_two_borrowers_judged_per_row_or_per_loan(spark):
+    from loanpool.plans.screening import screen_he
+    from loanpool.sources.book import Book
+    case = clean_case()
+    rows = {"serviceable_pins": [{"pincode": "560001"}],
+            "loans": [{**case["loan"], "sz_loan_account_no": "HL900000", "sz_application_no": "AP900000"}],
+            "applications": [{**case["app"], "sz_application_no": "AP900000"}],
+            "applicants": [{**case["borrower"], "sz_application_no": "AP900000", "i_applicant_id": "1"},
+                           {**case["borrower"], "sz_application_no": "AP900000", "i_applicant_id": "2",
+                            "sz_primary_occupation": "Broker"}],
+            "contacts": [{**case["contact"], "sz_application_no": "AP900000", "i_applicant_id": i} for i in "12"],
+            "assets": [{**a, "sz_application_no": "AP900000"} for a in case["assets"]]}
+    book = Book(spark, build_rows_book(spark, rows))
+    per_row = sorted(r.bajaj_rejection_reason for r in screen_he(book, AS_OF).collect())
+    assert per_row == [B8, "NA"]
+    per_loan = {r.bajaj_rejection_reason for r in screen_he(book, AS_OF, by_key=True).collect()}
+    assert per_loan == {"NA"}
+
+
+def build_rows_book(spark, rows: dict) -> str:
+    return write_book(spark, tempfile.mkdtemp(prefix="cases-"), rows)
