@@ -54,24 +54,35 @@ def pool_code() -> Column:
 
 
 def scored_pool(book: Book, dates: ReportingDates) -> DataFrame:
-    """Both pools' loans scored in one pass with the flag-report features and overall flags."""
+    """Both pools' loans scored in one pass with the flag-report features and overall flags.
+
+    The pool is keyed by loan: a loan whose application has several borrower
+    or contact rows is represented by the row of its lowest borrower id (then
+    contact), so the tapes join each selected loan to its parties once.
+    """
     flagged = he_flagged(book, dates, pools_universe())
-    return flagged.select(
-        pool_code().alias("pool_type"), "entity", "sz_loan_account_no", "sz_application_no", "sz_customer_no",
-        "customer_name", "pan", "c_gender", "phone_number", "email", "pin_code", "city", "state", "loan_status",
-        F.col("installment_amount").alias("emi_amount"), "foir", "sz_repayment_mode", "property_type",
-        "sz_cersai_sec_int_id", F.col("f_sanctioned_amt").alias("sanctioned_amount"),
+    row = F.struct(
+        F.col("sz_application_no"), F.col("sz_customer_no"), F.col("customer_name"), F.col("pan"),
+        F.col("c_gender"), F.col("phone_number"), F.col("email"), F.col("pin_code"), F.col("city"), F.col("state"),
+        F.col("loan_status"), F.col("installment_amount").alias("emi_amount"), F.col("foir"),
+        F.col("sz_repayment_mode"), F.col("property_type"), F.col("sz_cersai_sec_int_id"),
+        F.col("f_sanctioned_amt").alias("sanctioned_amount"),
         F.col("loan_amount_with_insurance").alias("loan_amount_w_insurance"),
         F.col("principal_outstanding").alias("pos_current"),
-        F.col("f_curr_interestrate").alias("current_interest_rate"), "ltv", "calculated_ltv",
-        F.col("i_tenor").alias("tenure_at_sanction"), "current_total_tenure", "balance_tenure", "emis_paid",
-        "cibil_score", F.col("i_cur_dpd").alias("current_dpd"), "dpd_last_month", "bounce_count_l6m",
-        "bounce_count_l12m", "max_dpd_ever", "age_current", "age_at_maturity",
+        F.col("f_curr_interestrate").alias("current_interest_rate"), F.col("ltv"), F.col("calculated_ltv"),
+        F.col("i_tenor").alias("tenure_at_sanction"), F.col("current_total_tenure"), F.col("balance_tenure"),
+        F.col("emis_paid"), F.col("cibil_score"), F.col("i_cur_dpd").alias("current_dpd"), F.col("dpd_last_month"),
+        F.col("bounce_count_l6m"), F.col("bounce_count_l12m"), F.col("max_dpd_ever"), F.col("age_current"),
+        F.col("age_at_maturity"),
         F.col("overall_eligibility_at_700").alias("bajaj_overall_eligibility_at_700"),
-        F.col("overall_eligibility_at_675").alias("bajaj_overall_eligibility_at_675"), "dt_birth_date",
+        F.col("overall_eligibility_at_675").alias("bajaj_overall_eligibility_at_675"), F.col("dt_birth_date"),
         F.col("first_disbursement_date").alias("first_disb_date"),
-        F.col("latest_disbursement_date").alias("latest_disb_date"), "sanction_date", "final_maturity_date",
-        F.col("dt_cersai").alias("cersai_registration_date"))
+        F.col("latest_disbursement_date").alias("latest_disb_date"), F.col("sanction_date"),
+        F.col("final_maturity_date"), F.col("dt_cersai").alias("cersai_registration_date"))
+    first = F.struct(F.col("i_applicant_id").isNull(), F.col("i_applicant_id"), F.col("phone_number"),
+                     F.col("email"), F.col("pin_code"), F.col("city"), F.col("state"))
+    per_loan = flagged.groupBy("entity", "sz_loan_account_no").agg(F.min_by(row, first).alias("_r"))
+    return per_loan.select(pool_code().alias("pool_type"), "entity", "sz_loan_account_no", "_r.*")
 
 
 def target_loans(book: Book, dates: ReportingDates, mode: str = "675") -> DataFrame:
