@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="folder to write the result to")
     run.add_argument("--as-of", help="run date (YYYY-MM-DD) for jobs that measure history")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    run.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists",
+                     help="what to do when --out already exists (default: stop)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = dt.date.fromisoformat(args.as_of)
     result = fn(spark, args.book, **kwargs)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode(args.mode)
     if args.format == "csv":
         writer.option("header", True).csv(args.out)
     else:

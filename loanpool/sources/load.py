@@ -27,9 +27,12 @@ def read_checked(book: Book, name: str) -> DataFrame:
     return book.spark.read.format(book.fmt).schema(BOOK_SCHEMAS[name]).load(path)
 
 
-def write_partitioned(book: Book, out_dir: str, mode: str = "overwrite") -> Book:
+def write_partitioned(book: Book, out_dir: str, mode: str = "errorifexists") -> Book:
     """Copy every extract to ``out_dir`` as Parquet, partitioned by entity where present.
 
+    An existing output stops the copy unless ``mode`` says otherwise; nothing
+    already there is removed by default.
+
     Returns a :class:`Book` over the copy.
     """
     for name in BOOK_SCHEMAS:

@@ -4,7 +4,8 @@ Every writer takes the output folder as an argument, writes with Spark (one
 file set per output, each executor writing its own partitions), and returns
 what it wrote so a caller can read it back. Delimited outputs carry the
 template's display headers; NULL is written as empty text, as the buyers'
-templates expect.
+templates expect. A writer never replaces an existing output: the target
+must not exist yet.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ POOL_LABELS = {"HFLA": "he", "MSME": "msme"}
 
 
 def _csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    (df.write.mode("overwrite").option("header", True).option("sep", sep)
+    (df.write.mode("errorifexists").option("header", True).option("sep", sep)
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
 
@@ -55,7 +56,7 @@ def write_split_by_pool(tape: DataFrame, layout: Sequence[Field], out_dir: str,
     ordered = tape.orderBy(pool_col, *order)
     headed = with_headers(ordered, layout).withColumn("_pool", label)
     path = f"{out_dir.rstrip('/')}/{name}"
-    (headed.write.mode("overwrite").partitionBy("_pool").option("header", True)
+    (headed.write.mode("errorifexists").partitionBy("_pool").option("header", True)
      .option("nullValue", "").option("emptyValue", "").csv(path))
     return {pool: f"{path}/_pool={pool}" for pool in POOL_LABELS.values()}
 
