@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--book", required=True, help="folder holding the extracts")
     run.add_argument("--out", required=True, help="folder to write the result to")
     run.add_argument("--as-of", help="run date (YYYY-MM-DD) for jobs that measure history")
+    run.add_argument("--list", help="supplied sale list (CSV with a header, or Parquet) for the *_for_list jobs")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists",
                      help="what to do when --out already exists (default: stop)")
@@ -46,8 +47,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(app_name=f"loanpool-{args.job}")
     fn = getattr(jobs, args.job)
     kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
+    params = inspect.signature(fn).parameters
+    if args.as_of and "as_of" in params:
         kwargs["as_of"] = dt.date.fromisoformat(args.as_of)
+    if "list_path" in params:
+        if not args.list:
+            parser.error(f"{args.job} needs --list")
+        kwargs["list_path"] = args.list
     result = fn(spark, args.book, **kwargs)
     writer = result.write.mode(args.mode)
     if args.format == "csv":

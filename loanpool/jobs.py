@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
 from loanpool.operators import collateral, customer, history, membership, parties, quality, serial, universe
-from loanpool.plans import flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, tape_quality
+from loanpool.plans import (flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, tape_quality,
+                            upload_bundle)
 from loanpool.session import run_folder
-from loanpool.sources import load, sinks
+from loanpool.sources import load, sale_list, sinks
 from loanpool.sources.book import Book
 from loanpool.sources.schemas import HOME_EQUITY_ENTITY
 from loanpool.streaming import features as stream_features
@@ -433,3 +434,28 @@ def tape_quality_report(spark: SparkSession, book_dir: str, as_of: dt.date | Non
     path = f"{out_dir or run_folder(spark, 'sanction_tape')}/tape"
     layouts.render(rows, layout).write.parquet(path)
     return tape_quality.tape_quality_report(spark.read.parquet(path), layout, run, rows.columns)
+
+
+# ---------------------------------------------------------------- jobs for a supplied sale list
+
+def _listed(spark: SparkSession, list_path: str) -> DataFrame:
+    return sale_list.loan_id_list(sale_list.read_sale_list(spark, list_path))
+
+
+def sanction_tape_for_list(spark: SparkSession, book_dir: str, list_path: str,
+                           as_of: dt.date | None = None) -> DataFrame:
+    """The 132-column sanction tape for the loans of a supplied sale list."""
+    return sanction_tape.sanction_tape_listed(_book(spark, book_dir), _listed(spark, list_path), _dates(as_of).as_of)
+
+
+def coapplicant_kyc_tape_for_list(spark: SparkSession, book_dir: str, list_path: str) -> DataFrame:
+    """The co-applicant KYC tape for the loans of a supplied sale list."""
+    return party_tapes.coapplicant_kyc_tape(_book(spark, book_dir), _listed(spark, list_path))
+
+
+def upload_bundle_for_list(spark: SparkSession, book_dir: str, list_path: str, as_of: dt.date | None = None,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the eleven upload sheets and the master list for a supplied sale list; returns the audited manifest."""
+    raw = sale_list.read_sale_list(spark, list_path)
+    folder = out_dir or run_folder(spark, "upload_bundle")
+    return upload_bundle.run_upload_bundle(_book(spark, book_dir), raw, _dates(as_of).as_of, folder)

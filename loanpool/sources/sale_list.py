@@ -10,7 +10,7 @@ takes that frame and applies it as a semi join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Header words that mark the loan-number column of a supplied list.
@@ -39,3 +39,13 @@ def loan_id_list(df: DataFrame, min_length: int = 6, digits_only: bool = False)
     if digits_only:
         keep = keep & value.rlike(r"^[0-9]+$")
     return df.select(value.alias("sz_loan_account_no")).filter(keep).distinct()
+
+
+def read_sale_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a supplied sale list: delimited text with a header row (``.csv``/``.txt``), else Parquet.
+
+    Every column is read as text, so loan numbers keep their leading zeros.
+    """
+    if path.rstrip("/").lower().endswith((".csv", ".txt")):
+        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.parquet(path)

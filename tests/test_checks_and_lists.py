@@ -156,3 +156,18 @@ def test_load_rejects_a_missing_or_retyped_column(spark):
         .parquet(f"{retyped}/loans.parquet")
     with pytest.raises(SchemaMismatch, match="i_tenor is string"):
         load_book(spark, retyped, tempfile.mkdtemp(prefix="copy-"))
+
+
+def test_sale_list_jobs_read_a_supplied_file(spark, small_book_dir):
+    folder = tempfile.mkdtemp(prefix="list-")
+    loans = Book(spark, small_book_dir).loans.filter(F.col("entity") == "CGHFL")
+    # A made-up sale list file with a leading name column and padded numbers.
+    listed = loans.select(F.lit("Name").alias("Customer Name"),
+                          F.concat(F.lit(" "), F.col("sz_loan_account_no")).alias("Application Form No."))
+    listed.coalesce(1).write.option("header", True).csv(f"{folder}/sale_list.csv")
+    tape = jobs.sanction_tape_for_list(spark, small_book_dir, f"{folder}/sale_list.csv", AS_OF)
+    assert tape.count() == loans.join(Book(spark, small_book_dir).applications,
+                                      ["entity", "sz_application_no"]).count()
+    manifest = jobs.upload_bundle_for_list(spark, small_book_dir, f"{folder}/sale_list.csv", AS_OF,
+                                           out_dir=f"{folder}/bundle")
+    assert [r.sheet_position for r in manifest.collect()] == list(range(1, 13))
