@@ -74,12 +74,18 @@ def check_pattern(df: DataFrame, columns: Sequence[str], pattern: str, samples:
     for c in columns:
         v = strip_ws(F.col(c))
         values = df.select(v.alias("v")).filter(F.col("v").isNotNull())
-        stats = values.agg(F.count(F.lit(1)).alias("checked_count"),
-                           F.count_if(~F.col("v").rlike(pattern)).alias("invalid_count"))
+        name = F.lit(name_prefix + c).alias("column_name")
+        stats = values.agg(name, F.count(F.lit(1)).alias("checked_count"),
+                           F.count_if(~F.col("v").rlike(pattern)).alias("invalid_count"),
+                           F.lit(None).cast("array<string>").alias("samples"))
         sample = (values.filter(~F.col("v").rlike(pattern)).orderBy("v").limit(samples)
-                  .agg(F.collect_list("v").alias("samples")))
-        parts.append(stats.select(F.lit(name_prefix + c).alias("column_name"), "*")
-                     .join(sample.select(F.lit(name_prefix + c).alias("column_name"), "samples"), "column_name"))
+                  .agg(name, F.lit(None).cast("long").alias("checked_count"),
+                       F.lit(None).cast("long").alias("invalid_count"), F.collect_list("v").alias("samples")))
+        # The counts and the samples are one row each; stacking them and taking each
+        # column's value keeps the report free of joins.
+        parts.append(stats.unionByName(sample).groupBy("column_name").agg(
+            F.max("checked_count").alias("checked_count"), F.max("invalid_count").alias("invalid_count"),
+            F.first("samples", ignorenulls=True).alias("samples")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -271,13 +271,17 @@ def _pan_rows(tape: DataFrame, layout: Sequence[Field]) -> list[DataFrame]:
             continue
         v = strip_ws(F.col(f.name).cast("string"))
         values = tape.select(v.alias("v")).filter(F.col("v").isNotNull())
-        stats = values.agg(F.lit(1).alias("_k"), F.count(F.lit(1)).alias("_n"),
-                           F.count_if(~F.col("v").rlike(PAN_PATTERN)).alias("_bad"))
+        stats = values.agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("v").rlike(PAN_PATTERN)).alias("_bad"),
+                           F.lit(None).cast("string").alias("_samples"))
         sample = (values.filter(~F.col("v").rlike(PAN_PATTERN)).orderBy("v").limit(3)
-                  .agg(F.lit(1).alias("_k"), F.array_join(F.collect_list("v"), ", ").alias("_samples")))
+                  .agg(F.lit(None).cast("long").alias("_n"), F.lit(None).cast("long").alias("_bad"),
+                       F.array_join(F.collect_list("v"), ", ").alias("_samples")))
+        # Counts and samples are one row each; stacking them and taking each value avoids a join.
+        both = stats.unionByName(sample).agg(F.max("_n").alias("_n"), F.max("_bad").alias("_bad"),
+                                             F.first("_samples", ignorenulls=True).alias("_samples"))
         detail = F.concat(F.col("_bad").cast("string"), F.lit(" invalid PANs"),
                           F.when(F.col("_bad") > 0, F.concat(F.lit(": "), F.col("_samples"))).otherwise(F.lit("")))
-        part = stats.join(sample, "_k", "left").filter(F.col("_n") > 0).select(
+        part = both.filter(F.col("_n") > 0).select(
             F.lit(0).alias("check_number"), F.lit(i).alias("column_number"),
             F.lit(f.header[:50]).alias("column_name"), F.lit("PAN Format (XXXXX9999X)").alias("check_name"),
             F.when(F.col("_bad") == 0, "PASS").otherwise("FAIL").alias("status"), detail.alias("detail"))
