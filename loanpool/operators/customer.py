@@ -47,19 +47,22 @@ def _matches(cols: list, values: list[tuple]):
     return cond
 
 
-def join_back(rows: DataFrame, measures: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> DataFrame:
+def join_back(rows: DataFrame, measures: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE,
+              hot: list[tuple] | None = None) -> DataFrame:
     """Left join per-key measures to rows, treating NULL keys as equal.
 
     Rows of hot keys (more than ``share`` of all rows, such as a group
     customer or the NULL customer) are split off and joined to their few
     measure rows by broadcast, which is bounded by the number of hot keys; the
-    rest is a shuffle join in which no key is large.
+    rest is a shuffle join in which no key is large. ``hot`` gives the hot key
+    values when the caller has already found them on the same rows.
     """
     renamed = measures.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
                               *[c for c in measures.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
     drop = [f"_k_{k}" for k in keys]
-    hot = hot_keys(rows, keys, share)
+    if hot is None:
+        hot = hot_keys(rows, keys, share)
     if not hot:
         return rows.join(renamed, cond, "left").drop(*drop)
     in_rows = _matches([rows[k] for k in keys], hot)
@@ -94,10 +97,11 @@ def customer_exposure(loans: DataFrame, applicants: DataFrame) -> DataFrame:
     by_cust = rows.groupBy("entity", "app_customer_no").agg(F.count(F.lit(1)).alias("cust_no_lanscount"))
     by_pan = rows.groupBy("entity", "pan_key").agg(F.count(F.lit(1)).alias("pan_lanscount"))
     by_ucic = rows.groupBy("entity", "sz_ucic").agg(F.count(F.lit(1)).alias("ucic_lanscount"))
-    out = join_back(rows, pos, ["entity", "loan_customer_no"])
-    out = join_back(out, by_cust, ["entity", "app_customer_no"])
-    out = join_back(out, by_pan, ["entity", "pan_key"])
-    out = join_back(out, by_ucic, ["entity", "sz_ucic"])
+    # Hot keys are found on the loan-borrower rows themselves, which every join below keeps one for one.
+    out = rows
+    for measures, keys in ((pos, ["entity", "loan_customer_no"]), (by_cust, ["entity", "app_customer_no"]),
+                           (by_pan, ["entity", "pan_key"]), (by_ucic, ["entity", "sz_ucic"])):
+        out = join_back(out, measures, keys, hot=hot_keys(rows, keys))
     return out.select("entity", "sz_loan_account_no", "i_applicant_id", "customer_level_pos",
                       "cust_no_lanscount", "pan_lanscount", "ucic_lanscount")
 
