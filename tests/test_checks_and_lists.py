@@ -171,3 +171,14 @@ def test_sale_list_jobs_read_a_supplied_file(spark, small_book_dir):
     manifest = jobs.upload_bundle_for_list(spark, small_book_dir, f"{folder}/sale_list.csv", AS_OF,
                                            out_dir=f"{folder}/bundle")
     assert [r.sheet_position for r in manifest.collect()] == list(range(1, 13))
+
+
+def test_jobs_read_the_partitioned_copy_the_same_way(spark, small_book_dir):
+    from loanpool.sources.load import load_book
+    from tests.compare import assert_same, rows_of_spark
+    copy = tempfile.mkdtemp(prefix="copy-") + "/book"
+    report = {r.table_name: r.rows_read for r in load_book(spark, small_book_dir, copy).collect()}
+    original = Book(spark, small_book_dir)
+    assert report["status_monthly"] == original.status_monthly.count()
+    for job in (jobs.screen_he_pool, jobs.dpd_summary, jobs.collateral_summary):
+        assert_same(rows_of_spark(job(spark, copy)), rows_of_spark(job(spark, small_book_dir)), job.__name__)
