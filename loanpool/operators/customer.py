@@ -20,21 +20,26 @@ from loanpool.operators.history import customer_npa_loans
 from loanpool.operators.universe import applicants_by_role
 
 
-# A key holding more than this share of the rows is treated as hot when measures are joined back.
+# A key holding more than this share of the rows, and more rows than one task joins comfortably, is
+# treated as hot when measures are joined back.
 HOT_KEY_SHARE = 0.01
+HOT_KEY_MIN_ROWS = 1_000_000
 
 
-def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE) -> list[tuple]:
-    """Key values holding more than ``share`` of the rows (at most ``1 / share`` of them).
+def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS,
+             total: int | None = None) -> list[tuple]:
+    """Key values holding more than ``share`` of the rows and more than ``min_rows`` rows.
 
-    The counts are a grouped aggregation; only the hot values come back to the
-    driver, and there can be no more than ``1 / share`` of them.
+    There can be no more than ``1 / share`` of them. When the whole input is
+    below ``min_rows`` nothing is counted per key; otherwise the counts are a
+    grouped aggregation and only the hot values come back to the driver.
     """
-    total = rows.count()
-    if total == 0:
+    total = rows.count() if total is None else total
+    if total <= min_rows:
         return []
+    threshold = max(total * share, min_rows)
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    found = counts.filter(F.col("_rows") > total * share).limit(int(1 / share)).collect()
+    found = counts.filter(F.col("_rows") > threshold).limit(int(1 / share)).collect()
     return [tuple(r[k] for k in keys) for r in found]
 
 
@@ -48,7 +53,7 @@ def _matches(cols: list, values: list[tuple]):
 
 
 def join_back(rows: DataFrame, measures: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE,
-              hot: list[tuple] | None = None) -> DataFrame:
+              hot: list[tuple] | None = None, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
     """Left join per-key measures to rows, treating NULL keys as equal.
 
     Rows of hot keys (more than ``share`` of all rows, such as a group
@@ -62,7 +67,7 @@ def join_back(rows: DataFrame, measures: DataFrame, keys: list[str], share: floa
     cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
     drop = [f"_k_{k}" for k in keys]
     if hot is None:
-        hot = hot_keys(rows, keys, share)
+        hot = hot_keys(rows, keys, share, min_rows)
     if not hot:
         return rows.join(renamed, cond, "left").drop(*drop)
     in_rows = _matches([rows[k] for k in keys], hot)
@@ -99,9 +104,10 @@ def customer_exposure(loans: DataFrame, applicants: DataFrame) -> DataFrame:
     by_ucic = rows.groupBy("entity", "sz_ucic").agg(F.count(F.lit(1)).alias("ucic_lanscount"))
     # Hot keys are found on the loan-borrower rows themselves, which every join below keeps one for one.
     out = rows
+    total = rows.count()
     for measures, keys in ((pos, ["entity", "loan_customer_no"]), (by_cust, ["entity", "app_customer_no"]),
                            (by_pan, ["entity", "pan_key"]), (by_ucic, ["entity", "sz_ucic"])):
-        out = join_back(out, measures, keys, hot=hot_keys(rows, keys))
+        out = join_back(out, measures, keys, hot=hot_keys(rows, keys, total=total))
     return out.select("entity", "sz_loan_account_no", "i_applicant_id", "customer_level_pos",
                       "cust_no_lanscount", "pan_lanscount", "ucic_lanscount")
 
