@@ -182,3 +182,18 @@ def test_jobs_read_the_partitioned_copy_the_same_way(spark, small_book_dir):
     assert report["status_monthly"] == original.status_monthly.count()
     for job in (jobs.screen_he_pool, jobs.dpd_summary, jobs.collateral_summary):
         assert_same(rows_of_spark(job(spark, copy)), rows_of_spark(job(spark, small_book_dir)), job.__name__)
+
+
+def test_screening_file_and_pool_split_round_trip(spark, small_book_dir):
+    folder = tempfile.mkdtemp(prefix="export-")
+    back = jobs.screening_csv_export(spark, small_book_dir, AS_OF, out_dir=f"{folder}/screening")
+    for segment, job in (("he", jobs.screen_he_pool), ("msme", jobs.screen_msme_pool)):
+        written = back.filter(F.col("SEGMENT") == segment)
+        screened = job(spark, small_book_dir, AS_OF)
+        assert written.count() == screened.count()
+        assert sorted(r[0] for r in written.select("SZ_LOAN_ACCOUNT_NO").collect()) == \
+            sorted(r[0] for r in screened.select("sz_loan_account_no").collect())
+    pools = jobs.split_by_pool(spark, small_book_dir, AS_OF, mode="all", out_dir=f"{folder}/pools")
+    tape = jobs.applicant_tape(spark, small_book_dir, AS_OF, mode="all")
+    assert pools.count() == tape.count()
+    assert {r.pool for r in pools.select("pool").distinct().collect()} <= {"he", "msme"}
