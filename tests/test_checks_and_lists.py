@@ -197,3 +197,12 @@ def test_screening_file_and_pool_split_round_trip(spark, small_book_dir):
     tape = jobs.applicant_tape(spark, small_book_dir, AS_OF, mode="all")
     assert pools.count() == tape.count()
     assert {r.pool for r in pools.select("pool").distinct().collect()} <= {"he", "msme"}
+
+
+def test_command_line_runs_a_job_and_refuses_to_replace_output(spark, small_book_dir):
+    from loanpool.__main__ import main
+    out = tempfile.mkdtemp(prefix="cli-") + "/dpd"
+    assert main(["run", "dpd_summary", "--book", small_book_dir, "--out", out, "--as-of", "2026-05-06"]) == 0
+    assert spark.read.parquet(out).count() == jobs.dpd_summary(spark, small_book_dir).count()
+    with pytest.raises(Exception, match="already exists"):
+        main(["run", "dpd_summary", "--book", small_book_dir, "--out", out])
