@@ -16,8 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Documents on which costs and rejection rates are estimated.
-SAMPLE_ROWS = 2_000
+# Documents on which costs and rejection rates are estimated, and the longest text among them.
+SAMPLE_ROWS = 1_000
+SAMPLE_CHARS = 50_000
 
 WHITE_SPACE = " \t\n\u000b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -104,8 +105,12 @@ def cascade(rules: Sequence[Rule], values: Measures) -> Column:
 
 
 def by_rejections_per_cost(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by documents rejected per second, as measured on ``sample_rows`` documents."""
-    sample = docs.select("text").limit(sample_rows).withColumn("words", words_of(F.col("text"))).persist()
+    """``rules`` by documents rejected per second, as measured on the first ``sample_rows`` documents that Spark reads.
+
+    Only as many partitions are read as it takes to find them.
+    """
+    rows = docs.select("text").where(F.length("text") <= SAMPLE_CHARS).take(sample_rows)
+    sample = docs.sparkSession.createDataFrame(rows, "text string").withColumn("words", words_of(F.col("text"))).persist()
     sample.count()
     values = measures(F.col("text"), F.col("words"))
     yields = {}
