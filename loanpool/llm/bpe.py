@@ -67,6 +67,7 @@ class BytePairEncoder:
         self.id_of = {as_bytes(token): i for token, i in spec["model"]["vocab"].items()}
         self.bytes_of = {i: token for token, i in self.id_of.items()}
         self.ranks = {tuple(map(as_bytes, pair)): rank for rank, pair in enumerate(spec["model"]["merges"])}
+        self.byte_ranks = [self.ranks.get((bytes([a]), bytes([b])), NO_MERGE) for a in range(256) for b in range(256)]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
         self.special_pattern = regex.compile(
@@ -102,15 +103,18 @@ class BytePairEncoder:
 
     def _merge(self, word: bytes) -> list[int]:
         """Boundaries of the final parts of a short word."""
+        rank, of_bytes = self.ranks.get, self.byte_ranks
         bounds = list(range(len(word) + 1))
-        ranks = [self._rank(word, i, i + 1, i + 2) for i in range(len(word) - 1)]  # ranks[i]: removing bounds[i + 1]
+        ranks = [of_bytes[a << 8 | b] for a, b in zip(word, word[1:])]  # ranks[i]: removing bounds[i + 1]
         while ranks and (best := min(ranks)) < NO_MERGE:
             i = ranks.index(best)
             del bounds[i + 1], ranks[i]
+            start, end = bounds[i], bounds[i + 1]
+            merged = word[start:end]
             if i > 0:
-                ranks[i - 1] = self._rank(word, *bounds[i - 1:i + 2])
+                ranks[i - 1] = rank((word[bounds[i - 1]:start], merged), NO_MERGE)
             if i < len(ranks):
-                ranks[i] = self._rank(word, *bounds[i:i + 3])
+                ranks[i] = rank((merged, word[end:bounds[i + 2]]), NO_MERGE)
         return bounds
 
     def _merge_long(self, word: bytes) -> list[int]:
