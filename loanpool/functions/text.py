@@ -60,3 +60,13 @@ def nullif_blank(c: str | Column) -> Column:
     """NULL for NULL or text that is empty after trimming blanks."""
     c = col(c)
     return F.when(F.trim(c) != "", c)
+
+
+def spread_missing(key: str | Column, by: str | Column) -> Column:
+    """A join key in which each missing or blank value is replaced by one of its own that matches nothing.
+
+    Missing keys are often most of a column; left as they are, a join would send
+    all their rows to one task. ``by`` tells the rows apart.
+    """
+    key, by = (F.col(c) if isinstance(c, str) else c for c in (key, by))
+    return F.when(F.trim(key) != "", key).otherwise(F.concat(F.lit("\0"), F.coalesce(by.cast("string"), F.lit(""))))

@@ -263,16 +263,31 @@ def msme_product_flag(spark: SparkSession, book_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- screening
 
-def screen_he_pool(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return screening.screen_he(_book(spark, book_dir), _dates(as_of).as_of)
+def _screened_and_written(screened: DataFrame, segment: str, out_dir: str | None) -> DataFrame:
+    """Write the run's rows once, export the delimited screening file from them, and return them."""
+    folder = out_dir or run_folder(screened.sparkSession, f"{segment}_screening")
+    screened.write.parquet(f"{folder}/{segment}_rows")
+    rows = screened.sparkSession.read.parquet(f"{folder}/{segment}_rows")
+    sinks.write_screening_csv(rows, folder, segment)
+    return rows
 
 
-def screen_msme_pool(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return screening.screen_msme(_book(spark, book_dir), _dates(as_of).as_of)
+def screen_he_pool(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """Screen the home-equity pool, write the run's screening file and return its rows."""
+    return _screened_and_written(screening.screen_he(_book(spark, book_dir), _dates(as_of).as_of), "he", out_dir)
+
+
+def screen_msme_pool(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, out_dir: str | None = None) -> DataFrame:
+    """Screen the small-business pool, write the run's screening file and return its rows."""
+    return _screened_and_written(screening.screen_msme(_book(spark, book_dir), _dates(as_of).as_of), "msme", out_dir)
 
 
 def pool_summary(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    return screening.pool_summary(screen_he_pool(spark, book_dir, as_of))
+    return screening.pool_summary(screening.screen_he(_book(spark, book_dir), _dates(as_of).as_of))
+
+
+def msme_pool_summary(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return screening.msme_pool_summary(screening.screen_msme(_book(spark, book_dir), _dates(as_of).as_of))
 
 
 def legacy_buyer_tiers(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -340,23 +355,28 @@ def tape_serial_number(spark: SparkSession, book_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
-def status_snapshot_upsert(spark: SparkSession, book_dir: str) -> DataFrame:
-    """Stream the status extract into a current-status table and return that table."""
+def status_snapshot_upsert(spark: SparkSession, book_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the status extract into a current-status table and return that table.
+
+    A run with the ``out_dir`` of an earlier one goes on where that one stopped.
+    """
     path = _book(spark, book_dir).path("status_monthly")
-    return stream_features.status_snapshot_upsert(spark, path, run_folder(spark, "status_snapshot_upsert"))
+    return stream_features.status_snapshot_upsert(spark, path, out_dir or run_folder(spark, "status_snapshot_upsert"))
 
 
-def streaming_dpd_summary(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def streaming_dpd_summary(spark: SparkSession, book_dir: str, as_of: dt.date | None = None,
+                          out_dir: str | None = None) -> DataFrame:
     """Stream the status extract into per-loan delinquency features at the cutoff."""
     path = _book(spark, book_dir).path("status_monthly")
-    return stream_features.streaming_dpd_summary(spark, path, run_folder(spark, "streaming_dpd_summary"),
+    return stream_features.streaming_dpd_summary(spark, path, out_dir or run_folder(spark, "streaming_dpd_summary"),
                                                  _dates(as_of))
 
 
-def streaming_bounce_counts(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def streaming_bounce_counts(spark: SparkSession, book_dir: str, as_of: dt.date | None = None,
+                            out_dir: str | None = None) -> DataFrame:
     """Stream the presentation extract into per-loan valid-bounce counts."""
     path = _book(spark, book_dir).path("presentations")
-    return stream_features.streaming_bounce_counts(spark, path, run_folder(spark, "streaming_bounce_counts"),
+    return stream_features.streaming_bounce_counts(spark, path, out_dir or run_folder(spark, "streaming_bounce_counts"),
                                                    _dates(as_of))
 
 
@@ -419,8 +439,8 @@ def screening_csv_export(spark: SparkSession, book_dir: str, as_of: dt.date | No
     folder = out_dir or run_folder(spark, "screening")
     stamp = sinks.run_stamp()
     parts = []
-    for segment, job in (("he", screen_he_pool), ("msme", screen_msme_pool)):
-        path = sinks.write_screening_csv(job(spark, book_dir, as_of), folder, segment, stamp)
+    for segment, screen in (("he", screening.screen_he), ("msme", screening.screen_msme)):
+        path = sinks.write_screening_csv(screen(_book(spark, book_dir), _dates(as_of).as_of), folder, segment, stamp)
         parts.append(sinks.read_sheet(spark, path).withColumn("SEGMENT", F.lit(segment)))
     return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
@@ -436,6 +456,17 @@ def tape_quality_report(spark: SparkSession, book_dir: str, as_of: dt.date | Non
     return tape_quality.tape_quality_report(spark.read.parquet(path), layout, run, rows.columns)
 
 
+def bulk_tape_checks(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Whether the whole-book sanction tape can be released: required values, repeats and plausible figures."""
+    return tape_quality.bulk_tape_checks(sanction_tape_bulk(spark, book_dir, as_of))
+
+
+def party_tape_checks(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Per pool, the rows, loans, repeats and blank required values of both party tapes."""
+    return tape_quality.party_tape_checks({"applicant": applicant_tape(spark, book_dir, as_of),
+                                           "coapplicant": coapplicant_tape(spark, book_dir, as_of)})
+
+
 # ---------------------------------------------------------------- jobs for a supplied sale list
 
 def _listed(spark: SparkSession, list_path: str) -> DataFrame:

@@ -1,17 +1,18 @@
-"""SQL statements of the sale-list queries, with the list made from the loan table.
+"""SQL statements of the sale-list jobs, over the extracts and the supplied list under their own names."""
 
-The made list holds every home-equity loan number (some padded with blanks)
-and odd rows that clean away or match no loan, so in SQL the list is simply
-the home-equity loans.
+LOAN_ID_LIST = r"""
+SELECT DISTINCT regexp_replace(trim(application_form_no), '^([0-9]+)\.0*$', '\1') AS sz_loan_account_no
+FROM sale_list
+WHERE length(regexp_replace(trim(application_form_no), '^([0-9]+)\.0*$', '\1')) >= 6
 """
 
-LOAN_ID_LIST = """
-SELECT DISTINCT sz_loan_account_no FROM loans WHERE entity = 'CGHFL'
-UNION
-SELECT '98765432101'
-"""
+# In the statements below ``loans`` means the listed ones.
+LISTED_LOANS = f"""
+WITH loans AS (
+  SELECT * FROM main.loans WHERE sz_loan_account_no IN ({LOAN_ID_LIST})
+)"""
 
-UPLOAD_REFERENCE = """
+UPLOAD_REFERENCE = LISTED_LOANS + """
 SELECT l.sz_loan_account_no AS application_form_no, a.sz_customer_no AS customer_id,
        CAST(NULL AS VARCHAR) AS first_name, CAST(NULL AS VARCHAR) AS middle_name, CAST(NULL AS VARCHAR) AS last_name,
        CAST(NULL AS VARCHAR) AS relationship, CAST(NULL AS VARCHAR) AS mobile_no, CAST(NULL AS VARCHAR) AS landline_no,
@@ -21,7 +22,7 @@ FROM loans l JOIN applicants a
 WHERE l.entity = 'CGHFL'
 """
 
-UPLOAD_MANAGEMENT = """
+UPLOAD_MANAGEMENT = LISTED_LOANS + """
 SELECT l.sz_loan_account_no AS application_form_no, a.sz_customer_no AS customer_id,
        CAST(NULL AS VARCHAR) AS salutation, CAST(NULL AS VARCHAR) AS stakeholder_name,
        CAST(NULL AS VARCHAR) AS management_type, CAST(NULL AS VARCHAR) AS date_of_birth,
@@ -31,7 +32,7 @@ FROM loans l JOIN applicants a
 WHERE l.entity = 'CGHFL'
 """
 
-UPLOAD_DISBURSAL_SCHEDULE = """
+UPLOAD_DISBURSAL_SCHEDULE = LISTED_LOANS + """
 SELECT d.sz_loan_account_no AS application_form_no, d.i_tranch_srno,
        count(*) OVER (PARTITION BY d.sz_loan_account_no) AS no_of_disbursal,
        d.dt_disb_date AS date_of_disbursal, d.loan_purpose AS description, d.f_tranche_amt AS amount
@@ -39,7 +40,7 @@ FROM disbursements d
 WHERE d.entity = 'CGHFL' AND d.sz_loan_account_no IN (SELECT sz_loan_account_no FROM loans WHERE entity = 'CGHFL')
 """
 
-UPLOAD_INSTALLMENT = """
+UPLOAD_INSTALLMENT = LISTED_LOANS + """
 SELECT i.sz_loan_account_no AS application_form_no, i.i_installment_no AS installment_no,
        i.dt_installmentdue AS installment_date, i.principal_amt + i.interest_amt AS installment_amount,
        i.principal_amt AS principal_amount, i.interest_amt AS interest_amount, i.f_closing_bal AS closing_pos
@@ -47,8 +48,7 @@ FROM installments i
 WHERE i.entity = 'CGHFL' AND i.sz_loan_account_no IN (SELECT sz_loan_account_no FROM loans WHERE entity = 'CGHFL')
 """
 
-UPLOAD_DEAL = """
-WITH he_loans AS (SELECT * FROM loans WHERE entity = 'CGHFL'),
+UPLOAD_DEAL = LISTED_LOANS + """, he_loans AS (SELECT * FROM loans WHERE entity = 'CGHFL'),
 occupation AS (
   SELECT entity, sz_application_no, sz_primary_occupation FROM applicants WHERE sz_appl_type_code = 'BORROWER'
 ),
@@ -95,7 +95,7 @@ LEFT JOIN due d ON d.entity = l.entity AND d.sz_loan_account_no = l.sz_loan_acco
 LEFT JOIN top_asset ta ON ta.entity = l.entity AND ta.sz_application_no = l.sz_application_no
 """
 
-UPLOAD_ADDRESS = """
+UPLOAD_ADDRESS = LISTED_LOANS + """
 SELECT l.sz_loan_account_no AS application_form_no, a.sz_customer_no AS customer_id, 'CURRENT' AS address_type,
   c.current_sz_address_1 AS address_line1, c.current_sz_address_2 AS address_line2,
   c.current_sz_address_3 AS address_line3, 'INDIA' AS country, CAST(NULL AS VARCHAR) AS state_id,
@@ -111,8 +111,7 @@ JOIN contacts c ON c.entity = a.entity AND c.sz_application_no = a.sz_applicatio
 WHERE l.entity = 'CGHFL'
 """
 
-UPLOAD_CUSTOMER = """
-WITH top_asset AS (
+UPLOAD_CUSTOMER = LISTED_LOANS + """, top_asset AS (
   SELECT * FROM (
     SELECT entity, sz_application_no, sz_cersai_sec_int_id,
       row_number() OVER (PARTITION BY entity, sz_application_no
@@ -157,7 +156,7 @@ LEFT JOIN top_asset t ON t.entity = l.entity AND t.sz_application_no = l.sz_appl
 WHERE l.entity = 'CGHFL'
 """
 
-UPLOAD_ASSET = """
+UPLOAD_ASSET = LISTED_LOANS + """
 SELECT l.sz_loan_account_no AS application_form_no,
   CAST(NULL AS VARCHAR) AS product_type,
   1 AS quantity,
@@ -222,8 +221,7 @@ JOIN assets s ON s.entity = l.entity AND s.sz_application_no = l.sz_application_
 WHERE l.entity = 'CGHFL'
 """
 
-COAPPLICANT_KYC_TAPE = """
-WITH co AS (
+COAPPLICANT_KYC_TAPE = LISTED_LOANS + """, co AS (
   SELECT l.entity, l.sz_loan_account_no, a.sz_application_no, a.i_applicant_id, a.sz_customer_no, a.person_name,
     a.dt_birth_date, a.c_gender, a.sz_appl_category_code, a.sz_org_constitution, a.udyam_aadhar_number,
     coalesce(a.sz_id2, a.sz_panno) AS pan, a.sz_uid_no AS aadhaar, a.sz_voter_id AS voter,

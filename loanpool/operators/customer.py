@@ -1,80 +1,49 @@
 """Customer-level measures over the whole book.
 
 A customer can hold a large share of the book (one group customer holds about a
-tenth of the history rows), and NULL customer numbers form one group. These
-measures are therefore never computed with a window partitioned by customer,
-which would send the whole group to one task. Each one is a grouped
-aggregation, which combines map-side before the shuffle, joined back to the
-rows on the NULL-safe key, with the few hot keys split off and joined by
-broadcast so no task receives a hot key's rows all together.
+tenth of the history rows), and NULL customer numbers form one group. No step
+therefore brings all rows of a customer together: a customer's rows are spread
+over a fixed number of shares by their loan, each share is aggregated on its own,
+the shares' results are totalled, and the totals go back to the rows share by
+share. The plan is the same for every book.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanpool.functions.text import spread_missing
 from loanpool.operators.history import customer_npa_loans
 from loanpool.operators.universe import applicants_by_role
 
+# Shares that the rows of one key are spread over.
+KEY_SHARES = 64
 
-# A key holding more than this share of the rows, and more rows than one task joins comfortably, is
-# treated as hot when measures are joined back.
-HOT_KEY_SHARE = 0.01
-HOT_KEY_MIN_ROWS = 1_000_000
 
+def share_of(*by: str) -> Column:
+    """Which share of its key a row belongs to."""
+    return F.pmod(F.xxhash64(*by), F.lit(KEY_SHARES)).cast("int")
 
-def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE, min_rows: int = HOT_KEY_MIN_ROWS,
-             total: int | None = None) -> list[tuple]:
-    """Key values holding more than ``share`` of the rows and more than ``min_rows`` rows.
 
-    There can be no more than ``1 / share`` of them. When the whole input is
-    below ``min_rows`` nothing is counted per key; otherwise the counts are a
-    grouped aggregation and only the hot values come back to the driver.
-    """
-    total = rows.count() if total is None else total
-    if total <= min_rows:
-        return []
-    threshold = max(total * share, min_rows)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    found = counts.filter(F.col("_rows") > threshold).limit(int(1 / share)).collect()
-    return [tuple(r[k] for k in keys) for r in found]
-
-
-def _matches(cols: list, values: list[tuple]):
-    """True where the (NULL-safe) key equals one of ``values``."""
-    cond = F.lit(False)
-    for value in values:
-        one = reduce(lambda a, b: a & b, [c.eqNullSafe(F.lit(v)) for c, v in zip(cols, value)])
-        cond = cond | one
-    return cond
-
-
-def join_back(rows: DataFrame, measures: DataFrame, keys: list[str], share: float = HOT_KEY_SHARE,
-              hot: list[tuple] | None = None, min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
-    """Left join per-key measures to rows, treating NULL keys as equal.
-
-    Rows of hot keys (more than ``share`` of all rows, such as a group
-    customer or the NULL customer) are split off and joined to their few
-    measure rows by broadcast, which is bounded by the number of hot keys; the
-    rest is a shuffle join in which no key is large. ``hot`` gives the hot key
-    values when the caller has already found them on the same rows.
+def join_totals(rows: DataFrame, source: DataFrame, keys: Sequence[str], per_share: Sequence[Column],
+                totals: Sequence[Column]) -> DataFrame:
+    """``rows`` with totals over all rows of ``source`` that have the same ``keys``, NULL being a value like any other.
+
+    Both frames carry ``_share``, and ``source`` holds the keys and shares of all
+    ``rows``. ``per_share`` aggregates a share of a key, ``totals`` adds the shares up.
     """
-    renamed = measures.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                              *[c for c in measures.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys])
-    drop = [f"_k_{k}" for k in keys]
-    if hot is None:
-        hot = hot_keys(rows, keys, share, min_rows)
-    if not hot:
-        return rows.join(renamed, cond, "left").drop(*drop)
-    in_rows = _matches([rows[k] for k in keys], hot)
-    in_measures = _matches([renamed[f"_k_{k}"] for k in keys], hot)
-    hot_part = rows.filter(in_rows).join(F.broadcast(renamed.filter(in_measures)), cond, "left")
-    cold_part = rows.filter(~in_rows).join(renamed.filter(~in_measures), cond, "left")
-    return hot_part.unionByName(cold_part).drop(*drop)
+    shares = source.groupBy(*keys, "_share").agg(*per_share)
+    total = shares.groupBy(*keys).agg(*totals)
+    named = shares.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_share").alias("_s_share"))
+    same = lambda left, right: reduce(lambda a, b: a & b, [F.col(left + k).eqNullSafe(F.col(right + k)) for k in keys])
+    total = total.select(*[F.col(k).alias(f"_t_{k}") for k in keys], *[c for c in total.columns if c not in keys])
+    spread = named.join(total, same("_s_", "_t_")).drop(*[f"_t_{k}" for k in keys])
+    on_share = same("", "_s_") & (F.col("_share") == F.col("_s_share"))
+    return rows.join(spread, on_share, "left").drop("_s_share", *[f"_s_{k}" for k in keys])
 
 
 def active_loan_count(loans: DataFrame) -> DataFrame:
@@ -97,17 +66,11 @@ def customer_exposure(loans: DataFrame, applicants: DataFrame) -> DataFrame:
     rows = loans.select("entity", "sz_loan_account_no", "sz_application_no",
                         F.col("sz_customer_no").alias("loan_customer_no"), "principal_outstanding").join(
         borrowers, ["entity", "sz_application_no"])
-    pos = rows.groupBy("entity", "loan_customer_no").agg(
-        F.sum("principal_outstanding").cast("decimal(18,2)").alias("customer_level_pos"))
-    by_cust = rows.groupBy("entity", "app_customer_no").agg(F.count(F.lit(1)).alias("cust_no_lanscount"))
-    by_pan = rows.groupBy("entity", "pan_key").agg(F.count(F.lit(1)).alias("pan_lanscount"))
-    by_ucic = rows.groupBy("entity", "sz_ucic").agg(F.count(F.lit(1)).alias("ucic_lanscount"))
-    # Hot keys are found on the loan-borrower rows themselves, which every join below keeps one for one.
-    out = rows
-    total = rows.count()
-    for measures, keys in ((pos, ["entity", "loan_customer_no"]), (by_cust, ["entity", "app_customer_no"]),
-                           (by_pan, ["entity", "pan_key"]), (by_ucic, ["entity", "sz_ucic"])):
-        out = join_back(out, measures, keys, hot=hot_keys(rows, keys, total=total))
+    rows = rows.withColumn("_share", share_of("sz_loan_account_no", "i_applicant_id"))
+    out = join_totals(rows, rows, ["entity", "loan_customer_no"], [F.sum("principal_outstanding").alias("_pos")],
+                      [F.sum("_pos").cast("decimal(18,2)").alias("customer_level_pos")])
+    for key, name in (("app_customer_no", "cust_no_lanscount"), ("pan_key", "pan_lanscount"), ("sz_ucic", "ucic_lanscount")):
+        out = join_totals(out, rows, ["entity", key], [F.count(F.lit(1)).alias("_rows")], [F.sum("_rows").alias(name)])
     return out.select("entity", "sz_loan_account_no", "i_applicant_id", "customer_level_pos",
                       "cust_no_lanscount", "pan_lanscount", "ucic_lanscount")
 
@@ -117,11 +80,10 @@ def customer_npa_count(status: DataFrame) -> DataFrame:
 
     NULL when none of the customer's rows is flagged exactly 'Y' or 'N'.
     """
-    loans = customer_npa_loans(status)
-    per_customer = loans.groupBy("entity", "sz_customer_no").agg(
-        F.count_if(F.col("_npa")).alias("_count"), F.max("_yn").alias("_any"))
-    out = join_back(loans.select("entity", "sz_loan_account_no", "sz_customer_no"), per_customer,
-                    ["entity", "sz_customer_no"])
+    loans = customer_npa_loans(status).withColumn("_share", share_of("sz_loan_account_no"))
+    out = join_totals(loans, loans, ["entity", "sz_customer_no"],
+                      [F.count_if("_npa").alias("_count"), F.max("_yn").alias("_any")],
+                      [F.sum("_count").alias("_count"), F.max("_any").alias("_any")])
     return out.select("entity", "sz_loan_account_no", "sz_customer_no",
                       F.when(F.col("_any"), F.col("_count")).cast("long").alias("cust_npa_count"))
 
@@ -134,6 +96,6 @@ def parent_loan(applicants: DataFrame, loans: DataFrame) -> DataFrame:
                            F.col("sz_loan_account_no").alias("parent_loan_account_no"),
                            F.col("sz_product_code").alias("parent_product_code"))
     joined = borrowers.join(parents, (borrowers["entity"] == parents["entity"])
-                            & (borrowers["sz_exist_apln_no"] == parents["_parent_app"]), "left")
+                            & (spread_missing("sz_exist_apln_no", "sz_application_no") == parents["_parent_app"]), "left")
     return joined.select(borrowers["entity"], "sz_application_no", "i_applicant_id", "sz_exist_apln_no",
                          "parent_loan_account_no", "parent_product_code")

@@ -119,6 +119,11 @@ def status_as_of(status: DataFrame, dates: ReportingDates | None, columns: list[
     return latest.select(*LOAN_KEY, "_s.snapshot_date", *[F.col(f"_s.{c}").alias(c) for c in columns])
 
 
+def _three_digits(dpd: Column) -> Column:
+    """At least three digits; longer numbers stay whole."""
+    return F.lpad(dpd.cast("string"), F.greatest(F.lit(3), F.length(dpd.cast("string"))), F.lit("0"))
+
+
 def dpd_history_string(status: DataFrame, dates: ReportingDates) -> DataFrame:
     """Last twelve months of DPD, oldest first, dash-joined, plus 30+ counts."""
     rows = status.filter(_between("dt_businessdate", dates.start(12), dates.cutoff))
@@ -142,7 +147,7 @@ def latest_dpd_string(status: DataFrame, as_of: dt.date, n: int = 12) -> DataFra
         F.slice(F.sort_array(F.collect_list(F.struct("dt_businessdate", F.coalesce(F.col("i_dpd"), F.lit(0)).alias("dpd"))),
                              asc=False), 1, n).alias("_h"))
     return agg.select(*LOAN_KEY, F.array_join(
-        F.transform("_h", lambda x: F.lpad(x["dpd"].cast("string"), 3, "0")), "-").alias("dpd_str_12m"))
+        F.transform("_h", lambda x: _three_digits(x["dpd"])), "-").alias("dpd_str_12m"))
 
 
 def times_30_plus(status: DataFrame, dates: ReportingDates) -> DataFrame:
@@ -313,7 +318,7 @@ def tape_status_summary(status: DataFrame, as_of: dt.date, n: int = 12) -> DataF
         .alias("_h"),
         F.max("i_dpd").alias("max_dpd_monthly"),
     )
-    strings = F.array_join(F.transform("_h", lambda x: F.lpad(x["dpd"].cast("string"), 3, "0")), "-")
+    strings = F.array_join(F.transform("_h", lambda x: _three_digits(x["dpd"])), "-")
     return agg.select(*LOAN_KEY, "snapshot_overdue_principal",
                       F.when(F.size("_h") > 0, strings).alias("dpd_str_12m"), "max_dpd_monthly")
 

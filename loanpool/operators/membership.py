@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanpool.functions.text import spread_missing
 from loanpool.operators.universe import applicants_by_role
 
 
@@ -111,9 +112,9 @@ def udyam_lookup(applicants: DataFrame, udyam: DataFrame) -> DataFrame:
     key = F.trim(F.regexp_replace(F.upper(F.col("udyam_aadhar_number")), "UDYAM-", ""))
     borrowers = applicants_by_role(applicants).select(
         "entity", "sz_application_no", "i_applicant_id", "udyam_aadhar_number", key.alias("udyam_key"))
-    registry = (udyam.groupBy(F.trim(F.upper(F.col("udyamregistrationno"))).alias("udyam_key"))
-                .agg(F.max("enterprisetype_1").alias("udyam_enterprise_type")))
-    return borrowers.join(registry, "udyam_key", "left").select(
+    registry = (udyam.groupBy(F.trim(F.upper(F.col("udyamregistrationno"))).alias("_registered"))
+                .agg(F.max("enterprisetype_1").alias("udyam_enterprise_type")).where("_registered <> ''"))
+    return borrowers.join(registry, spread_missing("udyam_key", "sz_application_no") == F.col("_registered"), "left").select(
         "entity", "sz_application_no", "i_applicant_id", "udyam_aadhar_number", "udyam_key",
         "udyam_enterprise_type")
 

@@ -61,7 +61,7 @@ def check_required(df: DataFrame, columns: Sequence[str], blanks: bool = False)
 def check_unique(df: DataFrame, key: str) -> DataFrame:
     """Rows beyond the first per key value, NULL counted as one value."""
     stats = df.agg(F.count(F.lit(1)).alias("total_rows"),
-                   (F.countDistinct(key) + F.max(F.col(key).isNull()).cast("long")).alias("distinct_loans"))
+                   (F.countDistinct(key) + F.coalesce(F.max(F.col(key).isNull()).cast("long"), F.lit(0))).alias("distinct_loans"))
     dup = F.col("total_rows") - F.col("distinct_loans")
     return stats.select(F.col("total_rows").cast("long"), F.col("distinct_loans").cast("long"),
                         dup.cast("long").alias("duplicate_rows"), (dup == 0).alias("passes"))

@@ -10,11 +10,13 @@ counts.
 
 from __future__ import annotations
 
-import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The same for every number of rows, so neither the plan nor what reaches the driver grows.
+BUCKETS = 64
 SAMPLE_PER_BUCKET = 64
 
 
@@ -31,23 +33,14 @@ def _bucket_expr(key: Column, bounds: list) -> Column:
     return F.when(key.isNull(), F.lit(0)).otherwise(build(0, len(bounds)))
 
 
-def serial_number(df: DataFrame, order_by: str, out: str = "sl_no", rows_per_bucket: int = 2_000_000) -> DataFrame:
+def serial_number(df: DataFrame, order_by: str, out: str = "sl_no", buckets: int = BUCKETS) -> DataFrame:
     """Number ``df`` 1..N by ``order_by`` (ascending, unique keys) across many tasks."""
-    total = df.count()
-    buckets = max(1, math.ceil(total / rows_per_bucket))
-    bounds: list = []
-    if buckets > 1:
-        fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / total)
-        sample = sorted(r[0] for r in df.select(order_by).sample(False, fraction, seed=17)
-                        .filter(F.col(order_by).isNotNull()).collect())
-        step = len(sample) / buckets
-        bounds = sorted({sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)})
+    keys = df.select(order_by).where(F.col(order_by).isNotNull())
+    sample = sorted(r[0] for r in keys.orderBy(F.xxhash64(order_by), order_by).limit(buckets * SAMPLE_PER_BUCKET).collect())
+    bounds = sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
     keyed = df.withColumn("_bucket", _bucket_expr(F.col(order_by), bounds))
     counts = dict(keyed.groupBy("_bucket").count().collect())
-    offsets, running = [], 0
-    for b in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
+    offsets = [0, *accumulate(counts.get(b, 0) for b in range(len(bounds)))]
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
     w = Window.partitionBy("_bucket").orderBy(order_by)
     return keyed.withColumn(out, (F.row_number().over(w) + offset).cast("long")).drop("_bucket")

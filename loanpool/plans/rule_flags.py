@@ -20,7 +20,8 @@ from loanpool.operators.collateral import collateral_summary
 from loanpool.operators.history import bounce_counts, dpd_summary
 from loanpool.operators.membership import restructured_loans
 from loanpool.operators.parties import loan_borrowers
-from loanpool.operators.rules import BLACKLISTED_OCCUPATIONS
+from loanpool.operators.rules import (BLACKLISTED_OCCUPATIONS, OLDEST_AT_MATURITY, bounces_within_norms, longest_tenure,
+                                      ltv_cap)
 
 LOAN_KEY = ["entity", "sz_loan_account_no"]
 
@@ -57,7 +58,7 @@ def loan_term_rule_flags(loans: DataFrame) -> DataFrame:
         _flag((upper_text("loan_status") == "APPROVED") & (upper_text("c_final_disb_yn") == "Y")
               & (_n("principal_outstanding") > 0), "live"),
         _flag(amount >= 300_000, "min_amount"),
-        _flag(F.when(amount <= 3_000_000, tenor <= 180).otherwise(tenor <= 240), "bajaj_tenure"),
+        _flag(tenor <= longest_tenure(amount), "bajaj_tenure"),
         _flag((sanction >= 300_000) & (sanction <= 20_000_000), "sanction_range"),
         _flag(_n("balance_tenure", 9999) <= 174, "balance_tenure_ok"),
         _flag(tenor <= 180, "original_tenure_ok"),
@@ -148,7 +149,8 @@ def age_rule_flags(loans: DataFrame, applicants: DataFrame, as_of: dt.date) -> D
     age = fields.age_current("dt_birth_date", as_of)
     mat = fields.age_at_maturity("dt_birth_date", "maturity_date")
     profile = F.when(F.col("i_applicant_id").isNull(), F.lit("OTHER")).otherwise(fields.profile_type("income_program"))
-    abfl = (age >= 18) & (((profile == "SALARIED") & (mat <= 60)) | ((profile == "SENP") & (mat <= 70)))
+    oldest = F.coalesce(*[F.when(profile == name, most) for name, most in OLDEST_AT_MATURITY.items()])
+    abfl = (age >= 18) & (mat <= oldest)
     return rows.select(*LOAN_KEY, "i_applicant_id", _flag((age >= 21) & (mat <= 75), "bajaj_age_ok"),
                        _flag(abfl, "abfl_age_ok"))
 
@@ -160,9 +162,7 @@ def bajaj_ltv_rule(loans: DataFrame, applicants: DataFrame, assets: DataFrame) -
     ltv = F.coalesce(fields.current_ltv(F.coalesce(F.col("principal_outstanding"), F.lit(0)),
                                         "total_property_value"), F.lit(999.0))
     score = F.when(F.col("i_applicant_id").isNull(), F.lit(-10)).otherwise(fields.clean_score("sz_cibil_score"))
-    occ = upper_text("property_occupation")
-    ok = (ltv < 70) | ((ltv < 75) & ((score > 750) | occ.contains("SELF")))
-    return rows.select(*LOAN_KEY, "i_applicant_id", _flag(ok, "ltv_ok"))
+    return rows.select(*LOAN_KEY, "i_applicant_id", _flag(ltv < ltv_cap(score, F.col("property_occupation")), "ltv_ok"))
 
 
 def msme_product_flag(loans: DataFrame, applications: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def tape_layout(bulk: bool = False) -> list:
         take("Advance Installments (if any)", "advance_installments", "no_advance_installments", "bigint"),
         const("EMI Frequency", "emi_frequency", "Monthly"),
         take("EMI due date", "emi_due_date", "next_due_date", "date"),
-        derive("Current EMI ", "current_emi", lambda: F.col("installment_amount").try_cast("decimal(18,2)"),
+        derive("Current EMI ", "current_emi", lambda: fields.money_from_text("installment_amount"),
                ["installment_amount"], "decimal(18,2)"),
         take("asset id/ Property ID", "asset_id", "i_asset_srno", "int"),
         derive("Current LTV at asset level", "current_ltv_asset", _asset_ltv,

@@ -28,9 +28,8 @@ CONSTRUCTION_VALUES = ("Y", "N", "YES", "NO")
 # Six-digit postcode, and B/C bounce codes joined by dashes.
 PINCODE_PATTERN = r"^[0-9]{6}$"
 BOUNCE_STRING_PATTERN = r"^[BC](-[BC])*$"
-# Checks evaluated per aggregation pass over the tape, and enum values shown in a detail.
+# Checks evaluated per aggregation pass over the tape.
 CHECKS_PER_PASS = 8
-ENUM_VALUES_SHOWN = 20
 
 
 
@@ -59,7 +58,7 @@ class _Binder:
         return F.col(name)
 
     def add(self, col_no: int, column: str, check: str, passed: Column, detail: Column) -> None:
-        self.rows.append((len(self.rows) + 1, col_no, column[:50], check, passed, detail, self._pending))
+        self.rows.append((len(self.rows) + 1, col_no, column, check, passed, detail, self._pending))
         self._pending = []
 
 
@@ -121,19 +120,17 @@ def _enum_check(b: _Binder, text: str, col_no: int, check: str, allowed: Sequenc
 
 
 def _enum_value_rows(tape: DataFrame, enums: list) -> list[DataFrame]:
-    """Per enum check, its most frequent values with counts (at most ``ENUM_VALUES_SHOWN``).
-
-    Values are counted with a grouped aggregation and only the top few are
-    kept, so a column full of stray values never builds a large list.
+    """Per enum check, all its values with counts, most frequent first.
     """
     parts = []
     for col_no, check, f, upper in enums:
         v = F.upper(_text(f)) if upper else _text(f)
         counts = (tape.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").count()
-                  .orderBy(F.desc("count"), "v").limit(ENUM_VALUES_SHOWN))
+                  .withColumn("order", F.struct(-F.col("count"), "v")))
         parts.append(counts.agg(
             F.lit(col_no).alias("column_number"), F.lit(check).alias("check_name"),
-            F.array_join(F.collect_list(F.concat(F.col("v"), F.lit("="), F.col("count").cast("string"))), ", ")
+            F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("order", F.concat(F.col("v"), F.lit("="), F.col("count").cast("string")).alias("text")))),
+                                     lambda x: x["text"]), ", ")
             .alias("_values")))
     return parts
 
@@ -166,7 +163,7 @@ def _scalar_checks(b: _Binder, as_of: dt.date) -> None:
     if loan:
         _, f = loan
         rows = b.agg("dup_rows", F.count(F.lit(1)))
-        distinct = b.agg("dup_distinct", F.countDistinct(F.col(f.name)) + F.max(F.col(f.name).isNull()).cast("long"))
+        distinct = b.agg("dup_distinct", F.countDistinct(F.col(f.name)) + F.coalesce(F.max(F.col(f.name).isNull()).cast("long"), F.lit(0)))
         b.add(2, "Loan No.", "No Duplicates", rows - distinct == 0, _fmt("%s duplicates", rows - distinct))
     for text, col_no in (("originated cibil", 106), ("current cibil", 107)):
         found = b.find(text)
@@ -249,7 +246,7 @@ def _fill_rows(tape: DataFrame, layout: Sequence[Field], input_columns: Sequence
                       *[F.count(F.col(f.name)).alias(f"_f{i}") for i, f in present])
     filled = counts.unpivot("_n", [f"_f{i}" for i, _ in present], "_key", "filled")
     meta = tape.sparkSession.createDataFrame(
-        [(f"_f{i}", i, f.header[:50], f.kind == "empty" or not field_available(f, input_columns))
+        [(f"_f{i}", i, f.header, f.kind == "empty" or not field_available(f, input_columns))
          for i, f in present],
         "_key string, column_number int, column_name string, not_applicable boolean")
     rows = meta.join(filled, "_key")
@@ -283,7 +280,7 @@ def _pan_rows(tape: DataFrame, layout: Sequence[Field]) -> list[DataFrame]:
                           F.when(F.col("_bad") > 0, F.concat(F.lit(": "), F.col("_samples"))).otherwise(F.lit("")))
         part = both.filter(F.col("_n") > 0).select(
             F.lit(0).alias("check_number"), F.lit(i).alias("column_number"),
-            F.lit(f.header[:50]).alias("column_name"), F.lit("PAN Format (XXXXX9999X)").alias("check_name"),
+            F.lit(f.header).alias("column_name"), F.lit("PAN Format (XXXXX9999X)").alias("check_name"),
             F.when(F.col("_bad") == 0, "PASS").otherwise("FAIL").alias("status"), detail.alias("detail"))
         parts.append(part)
     return parts
@@ -333,3 +330,45 @@ def tape_quality_report(tape: DataFrame, layout: Sequence[Field], as_of: dt.date
     return numbered.select(
         F.row_number().over(Window.orderBy("_order")).cast("int").alias("check_number"),
         "column_number", "column_name", "check_name", "status", "detail").orderBy("check_number")
+
+
+def bulk_tape_checks(tape: DataFrame) -> DataFrame:
+    """Eight release checks of the whole-book tape, each with the number of rows that fail it."""
+    loan, principal, rate, foir = (F.col(c) for c in ("sz_loan_account_no", "principal_outstanding", "current_roi", "foir"))
+    distinct = F.countDistinct(loan) + F.coalesce(F.max(loan.isNull()).cast("long"), F.lit(0))
+    failing = {
+        "loan_no_missing": F.count_if(loan.isNull()),
+        "name_missing": F.count_if(F.col("a1_name").isNull()),
+        "principal_missing": F.count_if(principal.isNull()),
+        "rate_missing": F.count_if(rate.isNull()),
+        "loan_no_repeated": F.count(F.lit(1)) - distinct,
+        "principal_negative": F.count_if(principal < 0),
+        "rate_out_of_range": F.count_if(~rate.between(1, 40)),
+        "foir_out_of_range": F.count_if(~foir.between(0, 1)),
+    }
+    counts = tape.agg(*[count.cast("long").alias(name) for name, count in failing.items()])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failing_rows"), (F.col(name) == 0).alias("passes"))
+        for name in failing])))
+
+
+# Columns a party tape must fill, and the names their counts of blanks have.
+PARTY_REQUIRED = {"account_number": "blank_account_number", "customer_id": "blank_customer_id",
+                  "name_of_customer": "blank_name", "pan": "blank_pan", "mobile_number": "blank_mobile"}
+
+
+def party_tape_checks(tapes: dict[str, DataFrame]) -> DataFrame:
+    """Per pool and tape, rows, distinct loans, repeats and blanks; a pool without rows has a row of zeros."""
+    spark = next(iter(tapes.values())).sparkSession
+    rows = None
+    for name, tape in tapes.items():
+        part = tape.select("pool_type", F.lit(name).alias("tape"), *[F.col(c).cast("string") for c in PARTY_REQUIRED])
+        rows = part if rows is None else rows.unionByName(part)
+    counts = rows.groupBy("pool_type", "tape").agg(
+        F.count(F.lit(1)).alias("row_count"), F.countDistinct("account_number").alias("distinct_loans"),
+        *[F.count_if(F.coalesce(strip_ws(c), F.lit("")) == "").alias(blank) for c, blank in PARTY_REQUIRED.items()])
+    every = spark.createDataFrame([(pool, tape) for pool in ("HFLA", "MSME") for tape in tapes], "pool_type string, tape string")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    return every.join(counts, ["pool_type", "tape"], "left").select(
+        "pool_type", "tape", count("row_count").alias("row_count"), count("distinct_loans").alias("distinct_loans"),
+        (count("row_count") - count("distinct_loans")).alias("repeated_rows"), *[count(b).alias(b) for b in PARTY_REQUIRED.values()])

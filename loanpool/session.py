@@ -39,11 +39,13 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
 
     Jobs write their outputs, stream checkpoints and lineage cuts under it. When
-    the setting is absent (a local session), a fresh folder is made and set as
-    the session's checkpoint folder, so later calls agree.
+    the setting is absent, a local session gets a fresh folder, which later calls
+    share; on a cluster that folder would be on one machine, so this is an error.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="loanpool-"))
         folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")

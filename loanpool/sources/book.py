@@ -8,8 +8,6 @@ scan of three columns, with its filters pushed into the Parquet reader.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -20,11 +18,20 @@ class SchemaMismatch(ValueError):
     """An extract is missing a declared column or stores it with another type."""
 
 
-def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _file_system(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds ``path``; a path without a scheme is looked up on the default file system, as in a read."""
+    system, found = _file_system(spark, path)
+    return bool(system.exists(found))
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    system, found = _file_system(spark, path)
+    return bool(system.exists(found) and system.getFileStatus(found).isFile())
 
 
 def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None:
@@ -55,18 +62,10 @@ class Book:
 
     def path(self, name: str) -> str | None:
         for candidate in (f"{self.root}/{name}.{self.fmt}", f"{self.root}/{name}"):
-            if self._exists(candidate):
+            if path_exists(self.spark, candidate):
                 return candidate
         return None
 
-    def _exists(self, path: str) -> bool:
-        if "://" not in path:
-            return os.path.exists(path)
-        try:
-            return _hadoop_path_exists(self.spark, path)
-        except Exception:  # a path the Hadoop client cannot parse does not exist
-            return False
-
     def schema(self, name: str) -> T.StructType:
         if name in BOOK_SCHEMAS:
             return BOOK_SCHEMAS[name]
@@ -100,10 +99,6 @@ class Book:
         raise AttributeError(name)
 
 
-def open_book(spark: SparkSession, root: str, validate: bool = False) -> Book:
-    return Book(spark, root, validate=validate)
-
-
 def normalize_columns(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Trim and lower-case column names, then rename the ones ``aliases`` lists.
 

@@ -236,8 +236,9 @@ BOOK_SCHEMAS: dict[str, T.StructType] = {
 OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
     "bank_accounts": _schema(
         ("entity", S),
+        ("sz_application_no", S),
         ("i_applicant_id", S),
-        ("i_srno", S),
+        ("i_srno", I),
         ("sz_bank_name", S),
         ("sz_branch_name", S),
         ("sz_ifsc", S),

@@ -86,4 +86,4 @@ def write_bundle(sheets: Sequence[tuple], out_dir: str) -> DataFrame:
 
 def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a written sheet back as text columns under its display headers."""
-    return spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    return spark.read.option("header", True).option("enforceSchema", False).option("multiLine", True).csv(path)

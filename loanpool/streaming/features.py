@@ -11,14 +11,13 @@ result, and the checkpoint makes a restart resume without double counting.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
 from loanpool.functions.fields import lit_date
 from loanpool.operators.history import LOAN_KEY, STRESS_FLAGS, valid_bounce
+from loanpool.sources.book import is_single_file
 from loanpool.sources.schemas import BOOK_SCHEMAS
 from loanpool.streaming.upsert import VersionedTable, upsert_batches
 
@@ -36,18 +35,12 @@ def read_extract_stream(spark: SparkSession, path: str, table: str, max_files_pe
     reader = spark.readStream.schema(BOOK_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_single_file(path):
+    if is_single_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_single_file(path: str) -> bool:
-    if "://" not in path:
-        return os.path.isfile(path)
-    return path.rstrip("/").endswith(".parquet")
-
-
 def _between(c: str, start, end) -> Column:
     return (F.col(c) >= lit_date(start)) & (F.col(c) <= lit_date(end))
 

@@ -69,24 +69,18 @@ def test_kyc_ids_join_with_a_spaced_bar(spark):
     assert got == [("PAN", "ABCDE1234F | 1111 | DL9"), ("AADHAAR", "| 2222 | V1"), (None, "")]
 
 
-def test_join_back_splits_hot_keys_and_keeps_every_row(spark):
-    from loanpool.operators.customer import join_back
+def test_totals_of_a_large_customer_reach_every_row(spark):
+    from loanpool.operators.customer import join_totals, share_of
     # Made-up rows: customer C0 holds half the rows and the NULL customer a fifth.
     rows = [("E", f"L{i}", "C0" if i % 2 == 0 else (None if i % 5 == 1 else f"C{i % 7 + 1}")) for i in range(400)]
-    df = spark.createDataFrame(rows, "entity string, loan string, customer string")
-    measures = df.groupBy("entity", "customer").agg(F.count(F.lit(1)).alias("n"))
-    split = join_back(df, measures, ["entity", "customer"], share=0.05, min_rows=0)
-    plain = join_back(df, measures, ["entity", "customer"], share=1.0, min_rows=0)
-    got = sorted(tuple(r) for r in split.collect())
-    assert got == sorted(tuple(r) for r in plain.collect())
-    assert len(got) == 400
-    counts = {r.customer: r.n for r in split.select("customer", "n").distinct().collect()}
-    assert counts["C0"] == 200 and counts[None] == sum(1 for r in rows if r[2] is None)
-
-
-def test_hot_keys_need_both_a_share_and_a_size(spark):
-    from loanpool.operators.customer import hot_keys
-    # Made-up rows: one key holds 90 of 100 rows.
-    df = spark.createDataFrame([("K" if i < 90 else f"k{i}",) for i in range(100)], "key string")
-    assert hot_keys(df, ["key"], share=0.5, min_rows=0) == [("K",)]
-    assert hot_keys(df, ["key"], share=0.5, min_rows=95) == []
+    df = spark.createDataFrame(rows, "entity string, loan string, customer string").withColumn("_share", share_of("loan"))
+    out = join_totals(df, df, ["entity", "customer"], [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("n")]).collect()
+    assert sorted(r.loan for r in out) == sorted(r[1] for r in rows)
+    assert all(r.n == sum(1 for x in rows if x[2] == r.customer) for r in out)
+
+
+def test_missing_keys_are_spread_and_match_nothing(spark):
+    from loanpool.functions.text import spread_missing
+    df = spark.createDataFrame([("A", "1"), (None, "2"), (" ", "3"), (None, "4")], "k string, by string")
+    keys = [r[0] for r in df.select(spread_missing("k", "by")).collect()]
+    assert keys[0] == "A" and len(set(keys)) == 4

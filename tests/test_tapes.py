@@ -48,6 +48,7 @@ def test_history_strings_match_direct_computation(spark, book_dir, tape):
     since = add_months(as_of, -12)
     status = Book(spark, book_dir).status_monthly.filter(F.col("entity") == "CGHFL").toPandas()
     pres = Book(spark, book_dir).presentations.filter(F.col("entity") == "CGHFL").toPandas()
+    daily = Book(spark, book_dir).provisions.toPandas()
     for _, row in tape.sample(n=min(60, len(tape)), random_state=3).iterrows():
         loan = row.sz_loan_account_no
         s = status[(status.sz_loan_account_no == loan) & (status.dt_businessdate >= since)]
@@ -61,7 +62,7 @@ def test_history_strings_match_direct_computation(spark, book_dir, tape):
         recent = codes[codes.dt_installmentdue >= since].head(12)
         recent_codes = ["B" if str(v).upper() == "BOUNCE" else "C" for v in recent.bounce_status_3_day]
         assert row.bounce_str_12m == ("-".join(recent_codes) or None), loan
-        peak = status[status.sz_loan_account_no == loan].i_dpd.fillna(0)
+        peak = pd.concat([t[t.sz_loan_account_no == loan].i_dpd for t in (status, daily)]).fillna(0)
         assert row.max_ever_dpd == (int(peak.max()) if len(peak) else 0), loan
 
 
@@ -69,7 +70,7 @@ def test_serial_numbers_across_many_buckets(spark):
     # Made-up keys, with gaps and a NULL, so the key range splits into many buckets.
     keys = [f"K{i * 7 % 1000:04d}" for i in range(1000)] + [None]
     df = spark.createDataFrame([(k,) for k in keys], "k string")
-    out = serial_number(df, "k", rows_per_bucket=37).toPandas()
+    out = serial_number(df, "k", buckets=27).toPandas()
     assert sorted(out.sl_no) == list(range(1, len(keys) + 1))
     ranked = out.dropna().sort_values("k")
     assert list(ranked.sl_no) == sorted(ranked.sl_no)
