@@ -1,10 +1,11 @@
 """Compress token ids with an adaptive range coder that mixes predictions of three orders.
 
-An id is coded as four groups of four bits. For each group, three tables predict
-the sixteen values: from the id's earlier groups alone, with the previous id, and
-with the previous two. The predictions are mixed by how well each did lately, and
-the mix drives an arithmetic coder. Ids are cut into blocks that start from empty
-tables and carry a checksum, so each block can be read, and checked, on its own.
+Two tables guess the next id: the one that last followed the previous two ids, and
+the one that last followed the previous id. Their guesses are weighed by how often
+they were right before; an id that neither guessed is coded by how frequent ids of
+its size have been. The resulting chances drive an arithmetic coder. Ids are cut
+into blocks that start from empty tables and carry a checksum, so each block can be
+read, and checked, on its own.
 
 All blocks of a call are coded side by side, one position of every block at a time,
 in whole numbers only, so any machine reads what another wrote.
@@ -18,71 +19,154 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 4_096
-GROUPS = 4  # ids below 65,536
-TOTAL = 1 << 15
-TABLE_ROWS = 4_096
-# A table row follows what it sees by 1/2 at first and by 1/32 in the end.
-PACE = np.array([1, 2, 2, 3, 3, 3, 4, 4, 4, 4, 4, 4, 5, 5, 5, 5], dtype=np.int16)
+MAX_IDS = 1 << 16
 HEADER = struct.Struct("<III")  # ids, 16-bit words and checksum of a block
+GUESSES = 1 << 12  # per block and table
 
-# A group's value v moves the limits above v up and the others down.
-TARGETS = np.where(np.arange(16)[None, :] > np.arange(16)[:, None], TOTAL - 16, 0).astype(np.int16)
+# Chances are shares of TOTAL. A row of a table holds the lower limits of sixteen values.
+TOTAL_BITS = 15
+TOTAL = 1 << TOTAL_BITS
 SPREAD = np.arange(17, dtype=np.int32)  # every value keeps a share of at least 1
+PACE = 4  # a row moves by 1/16 towards what it sees: limits above the value up, the others down
+TARGETS = np.where(np.arange(16)[None, :] > np.arange(16)[:, None], TOTAL - 16, 0).astype(np.int16)
+
+# An id plus 16 is told by its size (the position of its first bit), its next four bits and the rest.
+SIZES = np.array([(i + 16).bit_length() - 5 for i in range(MAX_IDS)], dtype=np.int64)
 
 
 class CorruptBlock(ValueError):
     """A block's ids do not match its checksum."""
 
 
-class _Model:
-    """Tables of lower limits of the sixteen values, by order, block and context.
-
-    The lowest limit is always 0; its place counts how often the row was used. How
-    far an order is trusted is learned apart for each such count.
-    """
-
-    def __init__(self, blocks: int):
-        even = ((TOTAL - 16) * np.arange(16) // 16).astype(np.int16)  # and never used: 0
-        self.tables = [np.tile(even, (blocks * TABLE_ROWS, 1)) for _ in range(3)]
-        self.offset = np.arange(blocks) * TABLE_ROWS
-        self.lanes, self.blocks = np.arange(blocks) * 16, np.arange(blocks)
-        self.before = np.zeros(blocks, dtype=np.int64)
-        self.before_that = np.zeros(blocks, dtype=np.int64)
-        self.trust = [np.full(blocks * 16, 1 << 8, dtype=np.int64) for _ in range(3)]
-
-    def limits(self, node: np.ndarray) -> np.ndarray:
-        """Mixed lower limits for the next group, 17 per block; ``node`` tells the id's earlier groups."""
-        last = node * 40_503 + self.before * 2_654_435_761
-        contexts = (node, last + 1, last + self.before_that * 2_246_822_519 + 2)
-        self.rows = [self.offset + ((c ^ (c >> 13)) & (TABLE_ROWS - 1)) for c in contexts]
-        self.seen = [table.take(row, axis=0) for table, row in zip(self.tables, self.rows)]
-        self.used = [seen[:, 0].astype(np.int64) for seen in self.seen]
-        trust = [t.take(self.lanes + used) for t, used in zip(self.trust, self.used)]
-        total = trust[0] + trust[1] + trust[2]
-        out = np.empty((len(node), 17), dtype=np.int32)
-        mixed = out[:, :16]
-        np.multiply(self.seen[0], ((trust[0] << 12) // total).astype(np.int32)[:, None], out=mixed)
-        for seen, t in zip(self.seen[1:], trust[1:]):
-            mixed += seen * ((t << 12) // total).astype(np.int32)[:, None]
-        mixed >>= 12
-        out[:, 0], out[:, 16] = 0, TOTAL - 16
-        out += SPREAD
-        return out
-
-    def learn(self, value: np.ndarray) -> None:
-        target, inner = TARGETS.take(value, axis=0), np.minimum(value + 1, 15)
-        for table, row, seen, used, trust in zip(self.tables, self.rows, self.seen, self.used, self.trust):
-            share = (np.where(value < 15, seen[self.blocks, inner], TOTAL - 16).astype(np.int64)
-                     - np.where(value > 0, seen[self.blocks, value], 0))
-            at = self.lanes + used
-            old = trust.take(at)
-            trust[at] = old + ((share * share >> 16) + 1 - old >> 4) + 1
-            seen += (target - seen) >> PACE.take(used)[:, None]
-            seen[:, 0] = np.minimum(used + 1, 15)
-            table[row] = seen
-
-    def next_id(self, ids: np.ndarray) -> None:
-        self.before_that, self.before = self.before, ids
+class _Writer:
+    """Narrows an interval per block; its leading 16 bits are written out as they settle."""
+
+    def __init__(self, blocks: int, length: int):
+        self.low, self.width = np.zeros(blocks, dtype=np.int64), np.full(blocks, (1 << 47) - 1, dtype=np.int64)
+        self.words, self.count = np.zeros((blocks, 4 * length + 4), dtype=np.int32), np.zeros(blocks, dtype=np.int64)
+
+    def narrow(self, at: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
+        unit = self.width[at] >> TOTAL_BITS
+        self.low[at] += unit * start
+        self.width[at] = width = unit * share
+        self._shift(at[width < 1 << 31])
+
+    def _shift(self, at: np.ndarray) -> None:
+        low = self.low[at]
+        self.words[at, self.count[at]] = low >> 32  # may exceed 16 bits: a carry, settled at the end
+        self.count[at] += 1
+        self.low[at] = (low & 0xFFFFFFFF) << 16
+        self.width[at] <<= 16
+
+    def pick(self, at: np.ndarray, limits: np.ndarray, value: np.ndarray) -> np.ndarray:
+        rows = np.arange(len(at))
+        start = limits[rows, value]
+        self.narrow(at, start, limits[rows, value + 1] - start)
+        return value
+
+    def bits(self, at: np.ndarray, n: np.ndarray, value: np.ndarray) -> np.ndarray:
+        self.narrow(at, value << TOTAL_BITS - n, 1 << TOTAL_BITS - n)
+        return value
+
+    def finish(self) -> list[bytes]:
+        for _ in range(3):
+            self._shift(np.arange(len(self.low)))
+        for k in range(self.words.shape[1] - 1, 0, -1):
+            self.words[:, k - 1] += self.words[:, k] >> 16
+        return [(row[:n] & 0xFFFF).astype("<u2").tobytes() for row, n in zip(self.words, self.count)]
+
+
+class _Reader:
+    """Finds the values whose shares hold what was written; the values asked with are ignored."""
+
+    def __init__(self, coded: list[np.ndarray]):
+        self.words = np.zeros((len(coded), max(map(len, coded)) + 4), dtype=np.int64)
+        for row, own in zip(self.words, coded):
+            row[:len(own)] = own
+        self.ahead = self.words[:, 0] << 32 | self.words[:, 1] << 16 | self.words[:, 2]
+        self.width, self.count = np.full(len(coded), (1 << 47) - 1, dtype=np.int64), np.full(len(coded), 3, dtype=np.int64)
+
+    def _target(self, at: np.ndarray) -> np.ndarray:
+        return np.clip(self.ahead[at] // np.maximum(self.width[at] >> TOTAL_BITS, 1), 0, TOTAL - 1)
+
+    def _narrow(self, at: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
+        unit = self.width[at] >> TOTAL_BITS
+        self.ahead[at] -= unit * start
+        self.width[at] = width = unit * share
+        at = at[width < 1 << 31]
+        self.ahead[at] = self.ahead[at] << 16 | self.words[at, np.minimum(self.count[at], self.words.shape[1] - 1)]
+        self.count[at] += 1
+        self.width[at] <<= 16
+
+    def pick(self, at: np.ndarray, limits: np.ndarray, value: np.ndarray) -> np.ndarray:
+        value, rows = (limits[:, 1:16] <= self._target(at)[:, None]).sum(axis=1), np.arange(len(at))
+        start = limits[rows, value]
+        self._narrow(at, start, limits[rows, value + 1] - start)
+        return value
+
+    def bits(self, at: np.ndarray, n: np.ndarray, value: np.ndarray) -> np.ndarray:
+        value = self._target(at) >> TOTAL_BITS - n
+        self._narrow(at, value << TOTAL_BITS - n, 1 << TOTAL_BITS - n)
+        return value
+
+
+class _Chances:
+    """Adaptive shares of up to sixteen values, by block and row."""
+
+    def __init__(self, blocks: int, rows: int, values: int = 16):
+        even = np.minimum((TOTAL - 16) * np.arange(16) // values, TOTAL - 16).astype(np.int16)
+        self.limits, self.rows = np.tile(even, (blocks * rows, 1)), rows
+
+
+def _mixed_pick(coder, at: np.ndarray, value: np.ndarray, *tables: tuple[_Chances, np.ndarray]) -> np.ndarray:
+    """A value coded by the mean of two tables' chances, from which both then learn."""
+    places = [at * table.rows + row for table, row in tables]
+    seen = [table.limits.take(place, axis=0) for (table, _), place in zip(tables, places)]
+    limits = np.full((len(at), 17), TOTAL - 16, dtype=np.int32)
+    np.add(*seen, out=limits[:, :16], dtype=np.int32)
+    limits[:, :16] >>= 1
+    limits += SPREAD
+    value = coder.pick(at, limits, value)
+    target = TARGETS.take(value, axis=0)
+    for (table, _), place, old in zip(tables, places, seen):
+        table.limits[place] = old + ((target - old) >> PACE)
+    return value
+
+
+def _code(coder, ids: np.ndarray) -> np.ndarray:
+    """Code ``ids`` (blocks x positions) in place: written as they are, or filled in as they are read."""
+    blocks, length = ids.shape
+    lane = np.arange(blocks)
+    guesses = [np.zeros(blocks * GUESSES, dtype=np.int32) for _ in range(2)]
+    right = [np.zeros(blocks * GUESSES, dtype=np.int8) for _ in range(2)]  # times in a row, up to 7
+    hits = [_Chances(blocks, 16, values=3) for _ in range(2)]
+    size_chances, next_chances = [_Chances(blocks, 1), _Chances(blocks, 16)], [_Chances(blocks, 16), _Chances(blocks, 256)]
+    before, before_that, size_before = (np.zeros(blocks, dtype=np.int64) for _ in range(3))
+    for t in range(length):
+        keys = before * 40_503, before * 2_654_435_761 + before_that * 2_246_822_519
+        slots = [lane * GUESSES + ((k ^ k >> 12) & GUESSES - 1) for k in keys]
+        one, two = (g.take(s).astype(np.int64) for g, s in zip(guesses, slots))
+        sure = [r.take(s) for r, s in zip(right, slots)]
+        agree = one == two
+        now = ids[:, t]
+        hit = _mixed_pick(coder, lane, np.where(now == two, 0, np.where(now == one, 1, 2)),
+                          *[(h, 2 * s + agree) for h, s in zip(hits, sure)])
+        new = np.where(hit == 0, two, one)
+        missed = np.flatnonzero(hit == 2)
+        if len(missed):
+            value = now[missed] + 16
+            size = _mixed_pick(coder, missed, SIZES.take(now[missed]), (size_chances[0], np.zeros_like(missed)),
+                               (size_chances[1], size_before[missed]))
+            lead = _mixed_pick(coder, missed, value >> size & 15, (next_chances[0], size),
+                               (next_chances[1], size * 16 + size_before[missed]))
+            rest = coder.bits(missed, size, value & (1 << size) - 1)
+            new[missed] = ((16 + lead << size) + rest - 16) & MAX_IDS - 1
+        ids[:, t] = new
+        for guess, streak, slot, g, s in zip(guesses, right, slots, (one, two), sure):
+            guess[slot] = new
+            streak[slot] = np.where(g == new, np.minimum(s + 1, 7), 0)
+        before_that, before, size_before = before, new, SIZES.take(new)
+    return ids
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -90,44 +174,17 @@ def compress(ids: np.ndarray) -> bytes:
     ids = np.asarray(ids)
     if len(ids) == 0:
         return b""
-    if ids.min() < 0 or ids.max() >= 1 << 4 * GROUPS:
-        raise ValueError(f"ids must be from 0 to {(1 << 4 * GROUPS) - 1}")
-    blocks = -(-len(ids) // BLOCK_IDS)
-    length = min(len(ids), BLOCK_IDS)
+    if ids.min() < 0 or ids.max() >= MAX_IDS:
+        raise ValueError(f"ids must be from 0 to {MAX_IDS - 1}")
+    blocks, length = -(-len(ids) // BLOCK_IDS), min(len(ids), BLOCK_IDS)
     lanes = np.zeros((blocks, length), dtype=np.int64)  # the last block is filled up with zeros, which are not read back
     lanes.reshape(-1)[:len(ids)] = ids
-    model = _Model(blocks)
-    low, width = np.zeros(blocks, dtype=np.int64), np.full(blocks, (1 << 47) - 1, dtype=np.int64)
-    words = np.zeros((blocks, length * GROUPS + 4), dtype=np.int32)
-    count, lane = np.zeros(blocks, dtype=np.int64), np.arange(blocks)
-    for at in range(length):
-        node = np.zeros(blocks, dtype=np.int64)
-        for group in range(GROUPS):
-            value = lanes[:, at] >> 4 * (GROUPS - 1 - group) & 15
-            limits = model.limits(node)
-            start = limits[lane, value]
-            unit = width >> 15
-            low += unit * start
-            width = unit * (limits[lane, value + 1] - start)
-            full = np.flatnonzero(width < 1 << 31)
-            words[full, count[full]] = low[full] >> 32  # may exceed 16 bits: a carry, settled below
-            count[full] += 1
-            low[full] = (low[full] & 0xFFFFFFFF) << 16
-            width[full] <<= 16
-            model.learn(value)
-            node = node * 16 + value + 1
-        model.next_id(lanes[:, at])
-    for _ in range(3):
-        words[lane, count] = low >> 32
-        low = (low & 0xFFFFFFFF) << 16
-        count += 1
-    for k in range(words.shape[1] - 1, 0, -1):
-        words[:, k - 1] += words[:, k] >> 16
+    writer = _Writer(blocks, length)
+    _code(writer, lanes)
     out = []
-    for i in range(blocks):
+    for i, coded in enumerate(writer.finish()):
         own = ids[i * BLOCK_IDS:(i + 1) * BLOCK_IDS].astype("<u4")
-        coded = (words[i, :count[i]] & 0xFFFF).astype("<u2").tobytes()
-        out += HEADER.pack(len(own), int(count[i]), zlib.crc32(own.tobytes())), coded
+        out += HEADER.pack(len(own), len(coded) // 2, zlib.crc32(own.tobytes())), coded
     return b"".join(out)
 
 
@@ -142,33 +199,7 @@ def decompress(data: bytes) -> np.ndarray:
         at += 2 * words
     if not sizes:
         return np.zeros(0, dtype=np.uint32)
-    blocks, length = len(sizes), max(n for n, _ in sizes)
-    words = np.zeros((blocks, length * GROUPS + 8), dtype=np.int64)
-    for row, own in zip(words, coded):
-        row[:len(own)] = own[:words.shape[1]]
-    lanes, lane = np.zeros((blocks, length), dtype=np.int64), np.arange(blocks)
-    model = _Model(blocks)
-    ahead = words[:, 0] << 32 | words[:, 1] << 16 | words[:, 2]
-    width, count = np.full(blocks, (1 << 47) - 1, dtype=np.int64), np.full(blocks, 3, dtype=np.int64)
-    for at in range(length):
-        node = np.zeros(blocks, dtype=np.int64)
-        number = np.zeros(blocks, dtype=np.int64)
-        for _ in range(GROUPS):
-            limits = model.limits(node)
-            unit = width >> 15
-            value = np.clip((limits[:, :16] <= (ahead // unit)[:, None]).sum(axis=1) - 1, 0, 15)
-            start = limits[lane, value]
-            ahead -= unit * start
-            width = unit * (limits[lane, value + 1] - start)
-            full = np.flatnonzero(width < 1 << 31)
-            ahead[full] = ahead[full] << 16 | words[full, np.minimum(count[full], words.shape[1] - 1)]
-            count[full] += 1
-            width[full] <<= 16
-            model.learn(value)
-            node = node * 16 + value + 1
-            number = number * 16 + value
-        model.next_id(number)
-        lanes[:, at] = number
+    lanes = _code(_Reader(coded), np.zeros((len(sizes), max(n for n, _ in sizes)), dtype=np.int64))
     out = [row[:n].astype("<u4") for row, (n, _) in zip(lanes, sizes)]
     if any(zlib.crc32(own.tobytes()) != check for own, (_, check) in zip(out, sizes)):
         raise CorruptBlock("the ids of a block do not match its checksum")

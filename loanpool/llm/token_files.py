@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from loanpool.llm.bpe import SHORT_WORD_BYTES, WORD
 from loanpool.llm.range_coder import BLOCK_IDS, compress, decompress
 
-SEGMENT_IDS = 512 * BLOCK_IDS
+SEGMENT_IDS = 1_024 * BLOCK_IDS  # more blocks side by side take less time for each
 CACHED_WORDS = 300_000
 
 SEGMENT = "part int, before long, doc_ids array<long>, lengths array<int>, n_ids long, data binary"
