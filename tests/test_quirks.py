@@ -48,7 +48,7 @@ def book(spark):
         ],
     }
     folder = write_book(spark, tempfile.mkdtemp(prefix="quirks-"), rows)
-    accounts = [("CGHFL", "42", "1", "Made-up Bank", "Main", "MADE0000001", "000111", "Y")]
+    accounts = [("CGHFL", "A1", "42", 1, "Made-up Bank", "Main", "MADE0000001", "000111", "Y")]
     spark.createDataFrame(accounts, OPTIONAL_SCHEMAS["bank_accounts"]).write.parquet(f"{folder}/bank_accounts.parquet")
     return Book(spark, folder)
 
