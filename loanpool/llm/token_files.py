@@ -8,6 +8,7 @@ do, a lost task is simply run again, and files are read in parallel.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,6 +26,9 @@ from loanpool.llm.range_coder import BLOCK_IDS, compress, decompress
 SEGMENT_IDS = 1_024 * BLOCK_IDS  # more blocks side by side take less time for each
 CACHED_WORDS = 300_000
 
+# Spark runs a task on every core, so the library is not to start threads of its own.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 SEGMENT = "part int, before long, doc_ids array<long>, lengths array<int>, n_ids long, data binary"
 
 
