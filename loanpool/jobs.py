@@ -3,7 +3,8 @@
 ``book_dir`` is the folder holding the loan-book extracts. Jobs that measure
 history take ``as_of``, the run date; the cutoff is the last day of the month
 before it. The default run date is the one the current extract was taken for.
-Every job returns a lazy DataFrame; nothing is collected on the driver.
+Jobs that write a file, run a stream or number rows start Spark jobs at once;
+the others return a lazy plan.
 """
 
 from __future__ import annotations
