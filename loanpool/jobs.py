@@ -93,6 +93,10 @@ def dpd_summary(spark: SparkSession, book_dir: str, as_of: dt.date | None = None
     return history.dpd_summary(_book(spark, book_dir).status_monthly, _dates(as_of))
 
 
+def dpd_roll_rates(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return history.dpd_roll_rates(_book(spark, book_dir).status_monthly, _dates(as_of))
+
+
 def bounce_counts(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return history.bounce_counts(_book(spark, book_dir).presentations, _dates(as_of))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
@@ -351,3 +351,28 @@ def party_tape_status_summary(status: DataFrame, dates: ReportingDates) -> DataF
     return agg.select(*LOAN_KEY, "_s.*",
                       F.when(F.size("_h") > 0, F.array_join(F.transform("_h", lambda x: x["dpd"].cast("string")), "-"))
                       .alias("dpd_string"), "times_30_plus_l6m", "times_30_plus_l12m")
+
+
+def dpd_roll_rates(status: DataFrame, dates: ReportingDates) -> DataFrame:
+    """Per book and month end, how many loans moved between delay buckets since the month end before.
+
+    A snapshot is paired with the loan's next one by shifting its date, so both
+    sides meet in one grouping by loan and month and no join is needed. Repeated
+    snapshots count once; a loan without a snapshot at either end makes no move.
+    """
+    dpd = F.coalesce(F.col("i_dpd"), F.lit(0))
+    bucket = (F.when(dpd <= 0, "0").when(dpd < 30, "1-29").when(dpd < 60, "30-59").when(dpd < 90, "60-89").otherwise("90+"))
+    seen = status.where(F.col("dt_businessdate") <= lit_date(dates.cutoff)).select(
+        *LOAN_KEY, F.col("dt_businessdate").alias("month_end"), bucket.alias("bucket"),
+        F.coalesce(F.col("total_principal_outstanding"), F.lit(0)).alias("principal"))
+    ends = seen.select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("earlier")).withColumn(
+        "month_end", F.when(F.col("earlier"), F.last_day(F.date_add("month_end", 1))).otherwise(F.col("month_end")))
+    moves = ends.groupBy(*LOAN_KEY, "month_end").agg(
+        F.max(F.when(F.col("earlier"), F.col("bucket"))).alias("from_bucket"),
+        F.max(F.when(~F.col("earlier"), F.col("bucket"))).alias("to_bucket"),
+        F.max(F.when(F.col("earlier"), F.col("principal"))).alias("principal")).where("from_bucket is not null and to_bucket is not null")
+    counts = moves.groupBy("entity", "month_end", "from_bucket", "to_bucket").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum("principal").cast("decimal(18,2)").alias("principal"))
+    # A row per book, month and pair of buckets: small, whatever the book holds.
+    of_bucket = F.sum("loans").over(Window.partitionBy("entity", "month_end", "from_bucket"))
+    return counts.withColumn("roll_pct", F.col("loans") * 100.0 / of_bucket)
