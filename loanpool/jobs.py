@@ -97,6 +97,11 @@ def dpd_roll_rates(spark: SparkSession, book_dir: str, as_of: dt.date | None = N
     return history.dpd_roll_rates(_book(spark, book_dir).status_monthly, _dates(as_of))
 
 
+def vintage_delinquency(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    b = _book(spark, book_dir)
+    return history.vintage_delinquency(b.loans, b.status_monthly, _dates(as_of))
+
+
 def bounce_counts(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return history.bounce_counts(_book(spark, book_dir).presentations, _dates(as_of))
 

@@ -375,4 +375,27 @@ def dpd_roll_rates(status: DataFrame, dates: ReportingDates) -> DataFrame:
         F.count(F.lit(1)).alias("loans"), F.sum("principal").cast("decimal(18,2)").alias("principal"))
     # A row per book, month and pair of buckets: small, whatever the book holds.
     of_bucket = F.sum("loans").over(Window.partitionBy("entity", "month_end", "from_bucket"))
-    return counts.withColumn("roll_pct", F.col("loans") * 100.0 / of_bucket)
+    return counts.withColumn("roll_pct", (F.col("loans") * 100.0 / of_bucket).cast("double"))
+
+
+def vintage_delinquency(loans: DataFrame, status: DataFrame, dates: ReportingDates) -> DataFrame:
+    """Per disbursement quarter and month on book, how many loans were ever 30 or more days past due by then.
+
+    A loan counts from the first month in which it was late, so the running total
+    needs one small row per quarter and month rather than the loans themselves.
+    """
+    started = loans.where("first_disbursement_date is not null").select(
+        *LOAN_KEY, F.trunc("first_disbursement_date", "quarter").alias("vintage"), "first_disbursement_date")
+    sizes = started.groupBy("entity", "vintage").agg(F.count(F.lit(1)).alias("vintage_loans"))
+    month = lambda c: 12 * F.year(c) + F.month(c)
+    seen = (status.where(F.col("dt_businessdate") <= lit_date(dates.cutoff)).select(*LOAN_KEY, "dt_businessdate", "i_dpd")
+            .join(started, LOAN_KEY)
+            .withColumn("month_on_book", month("dt_businessdate") - month("first_disbursement_date")).where("month_on_book >= 0"))
+    monthly = seen.groupBy(*LOAN_KEY, "vintage", "month_on_book").agg(F.max("i_dpd").alias("dpd"))
+    first_late = F.min(F.when(F.col("dpd") >= 30, F.col("month_on_book"))).over(Window.partitionBy(*LOAN_KEY))
+    counts = monthly.withColumn("first_late", first_late).groupBy("entity", "vintage", "month_on_book").agg(
+        F.count(F.lit(1)).alias("observed_loans"), F.count_if(F.col("first_late") == F.col("month_on_book")).alias("newly_late"))
+    so_far = F.sum("newly_late").over(Window.partitionBy("entity", "vintage").orderBy("month_on_book"))
+    return counts.withColumn("ever_30_loans", so_far).join(sizes, ["entity", "vintage"]).select(
+        "entity", "vintage", "month_on_book", "vintage_loans", "observed_loans", "ever_30_loans",
+        (F.col("ever_30_loans") * 100.0 / F.col("vintage_loans")).cast("double").alias("ever_30_pct"))
