@@ -96,6 +96,6 @@ def test_plan_has_no_python_evaluation_cartesian_product_or_global_window(spark,
     plan = getattr(jobs, name)(spark, small_book_dir)._jdf.queryExecution().sparkPlan().toString()
     assert "EvalPython" not in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    global_windows = [w for w in windows if not re.search(r"AS _we\d+#\d+L?\], \[(?!\])", w)]
+    global_windows = [w for w in windows if not re.search(r"AS \w+#\d+L?\], \[(?!\])", w)]
     if name not in SMALL_WINDOW_JOBS:
         assert not global_windows, "window without a partition key"
