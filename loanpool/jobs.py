@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
-from loanpool.operators import collateral, customer, history, membership, parties, quality, serial, universe
+from loanpool.operators import (cash_flows, collateral, customer, history, linked, membership, parties, quality, serial,
+                                universe)
 from loanpool.plans import (flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, tape_quality,
                             upload_bundle)
 from loanpool.session import run_folder
@@ -131,6 +132,12 @@ def next_due_date(spark: SparkSession, book_dir: str, as_of: dt.date | None = No
     return history.next_due_date(_book(spark, book_dir).installments, _dates(as_of).as_of)
 
 
+def pool_cash_flows(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    b = _book(spark, book_dir)
+    pool = universe.he_universe(b.loans).where(F.col("entity") == HOME_EQUITY_ENTITY)
+    return cash_flows.pool_cash_flows(pool, b.installments, _dates(as_of).cutoff)
+
+
 def month_end_snapshot(spark: SparkSession, book_dir: str, as_of: dt.date | None = None,
                        live_only: bool = False) -> DataFrame:
     return history.month_end_snapshot(_book(spark, book_dir).status_monthly, _dates(as_of), live_only)
@@ -193,6 +200,11 @@ def customer_npa_count(spark: SparkSession, book_dir: str) -> DataFrame:
     return customer.customer_npa_count(_book(spark, book_dir).status_monthly)
 
 
+def linked_loan_groups(spark: SparkSession, book_dir: str) -> DataFrame:
+    b = _book(spark, book_dir)
+    return linked.linked_loan_groups(b.loans, b.applications, b.applicants)
+
+
 def parent_loan(spark: SparkSession, book_dir: str) -> DataFrame:
     b = _book(spark, book_dir)
     return customer.parent_loan(b.applicants, b.loans)

@@ -266,3 +266,21 @@ FROM co
 LEFT JOIN contacts c ON c.entity = co.entity AND c.sz_application_no = co.sz_application_no
                     AND c.i_applicant_id = co.i_applicant_id
 """
+
+SALE_LIST_RECONCILIATION = """
+WITH listed AS (
+  SELECT coalesce(trim(application_form_no), '') AS listed_no, count(*) AS times_listed FROM sale_list GROUP BY 1
+)
+SELECT s.listed_no, s.times_listed,
+       CASE WHEN s.listed_no = '' THEN 'BLANK'
+            WHEN s.listed_no NOT IN (SELECT sz_loan_account_no FROM loans) THEN 'UNKNOWN'
+            WHEN l.entity IS NULL THEN 'OTHER_BOOK'
+            WHEN NOT EXISTS (SELECT 1 FROM applications a
+                             WHERE a.entity = 'CGHFL' AND a.sz_application_no = l.sz_application_no) THEN 'NO_APPLICATION'
+            WHEN l.loan_status = 'APPROVED' AND upper(l.c_final_disb_yn) = 'Y'
+                 AND (regexp_matches(upper(l.sz_product_desc), 'LAP|HOME EQUITY')
+                      OR regexp_matches(upper(l.sz_portfolio_desc), 'HE|HOME EQUITY|HOUSING LOAN EQUITY')) THEN 'OK'
+            ELSE 'NOT_ELIGIBLE' END AS status,
+       l.principal_outstanding
+FROM listed s LEFT JOIN loans l ON l.entity = 'CGHFL' AND l.sz_loan_account_no = s.listed_no
+"""

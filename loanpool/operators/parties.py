@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpool.functions import fields
@@ -38,9 +38,12 @@ def customer_types(applicants: DataFrame) -> DataFrame:
 
 def rank_applicants(applicants: DataFrame) -> DataFrame:
     """Number each application's parties: borrowers first, then the rest, by applicant id."""
-    w = Window.partitionBy("entity", "sz_application_no").orderBy(
-        F.when(F.col("sz_appl_type_code") == "BORROWER", 0).otherwise(1), F.col("i_applicant_id"))
-    return applicants.select(*PARTY_KEY, "sz_appl_type_code", F.row_number().over(w).cast("int").alias("seq"))
+    return applicants.select(*PARTY_KEY, "sz_appl_type_code", _rank().alias("seq"))
+
+
+def _rank() -> Column:
+    return F.row_number().over(Window.partitionBy("entity", "sz_application_no").orderBy(
+        F.when(F.col("sz_appl_type_code") == "BORROWER", 0).otherwise(1), F.col("i_applicant_id"))).cast("int")
 
 
 def number_coapplicants(coborrowers: DataFrame, key: str = "sz_loan_account_no") -> DataFrame:
@@ -121,9 +124,8 @@ def applicant_pivot(applicants: DataFrame, slots: int = 9) -> DataFrame:
     are left out. The pivot is a single grouped aggregation with one
     conditional ``max`` per slot and attribute.
     """
-    ranked = rank_applicants(applicants).select(*PARTY_KEY, "seq")
     values = applicants.select(
-        *PARTY_KEY,
+        *PARTY_KEY, _rank().alias("seq"),
         fields.party_name().alias("name"), F.col("c_gender").alias("gender"),
         fields.customer_type("person_name", "sz_org_name").alias("cust_type"),
         F.col("c_incm_consid").alias("is_financial"),
@@ -133,7 +135,7 @@ def applicant_pivot(applicants: DataFrame, slots: int = 9) -> DataFrame:
         F.col("sz_primary_occupation").alias("occupation"),
         F.col("dt_birth_date").alias("dob"), F.nullif(F.trim(fields.party_pan()), F.lit("")).alias("pan"),
         F.col("sz_cibil_score").alias("cibil"), F.col("sz_relation_to_main_applicant").alias("relation"))
-    rows = ranked.join(values, PARTY_KEY).filter(F.col("seq") <= slots)
+    rows = values.filter(F.col("seq") <= slots)
     aggs = []
     for field in PRIMARY_SLOT_FIELDS:
         aggs.append(F.max(F.when(F.col("seq") == 1, F.col(field))).alias(f"a1_{field}"))

@@ -138,12 +138,9 @@ def align_to_template(df: DataFrame, headers: Sequence[str]) -> DataFrame:
     lower-cased name is equal; an unmatched header becomes an empty text
     column and columns the template lacks are dropped.
     """
-    exact = set(df.columns)
-    folded = {}
-    for c in df.columns:
-        folded.setdefault(c.strip().lower(), c)
-    cols = []
-    for h in headers:
-        source = h if h in exact else folded.get(h.strip().lower())
-        cols.append(F.col(f"`{source}`").alias(h) if source else F.lit(None).cast("string").alias(h))
-    return df.select(*cols)
+    exact = {name: i for i, name in reversed(list(enumerate(df.columns)))}
+    folded = {name.strip().lower(): i for name, i in reversed(exact.items())}
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])  # headers may hold dots or differ only in case
+    places = [exact.get(h, folded.get(h.strip().lower())) for h in headers]
+    return numbered.select(*[(F.lit(None).cast("string") if i is None else F.col(f"c{i}")).alias(h)
+                             for h, i in zip(headers, places)])

@@ -12,14 +12,17 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanpool.operators.quality import bundle_audit
-from loanpool.plans.uploads import UPLOAD_SHEETS, sale_list_keys, upload_sheets
+from loanpool.plans.layouts import align_to_template, with_headers
+from loanpool.plans.uploads import TEMPLATE_HEADERS, UPLOAD_SHEETS, sale_list_keys, sheet_builders, upload_sheets
 from loanpool.sources.book import Book
 from loanpool.sources.sale_list import loan_id_list
-from loanpool.sources.sinks import read_sheet, write_bundle
+from loanpool.sources.sinks import read_sheet, write_bundle, write_sheet
 
 MASTER_SHEET = "Master"
 
@@ -51,3 +54,33 @@ def run_upload_bundle(book: Book, raw_list: DataFrame, as_of: dt.date, out_dir:
             .withColumn("matches_list", F.when(F.col("sheet_name") == MASTER_SHEET, F.lit(None).cast("boolean"))
                         .otherwise(F.col("distinct_keys") == F.col("expected_rows")))
             .orderBy("sheet_position"))
+
+
+MANIFEST = ("sheet_no int, sheet string, status string, error string, row_count bigint, template_columns int, path string")
+
+
+def write_fitted_bundle(book: Book, raw_list: DataFrame, as_of: dt.date, out_dir: str,
+                        templates: dict[str, list[str]] = TEMPLATE_HEADERS) -> DataFrame:
+    """Write every sheet under its template's headers, going on after a sheet that fails; returns the manifest.
+
+    A failed sheet is written with headers only and listed with its error. Rows are
+    counted in the written files.
+    """
+    spark = raw_list.sparkSession
+    builders = sheet_builders(book, loan_id_list(raw_list), as_of)
+    entries = []
+    for number, (_, key, layout, order) in enumerate(UPLOAD_SHEETS, start=1):
+        path, headers = f"{out_dir.rstrip('/')}/{number:02d}_{key}", templates[key]
+        try:
+            rows = builders[key]()
+            write_sheet(align_to_template(with_headers(rows.orderBy(*order) if order else rows, layout), headers), path)
+            entries.append((number, key, "written", None, read_sheet(spark, path).count(), len(headers), path))
+        except (PySparkException, Py4JJavaError) as error:
+            path += "_headers"
+            write_sheet(align_to_template(spark.range(0), headers), path)
+            entries.append((number, key, "failed", str(error).partition("\n")[0], 0, len(headers), path))
+    number = len(UPLOAD_SHEETS) + 1
+    path = f"{out_dir.rstrip('/')}/{number:02d}_master"
+    write_sheet(raw_list, path)
+    entries.append((number, "master", "copied", None, read_sheet(spark, path).count(), None, path))
+    return spark.createDataFrame(entries, MANIFEST)

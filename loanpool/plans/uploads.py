@@ -10,6 +10,7 @@ one child table, rendered through its layout in one projection.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ def listed_loans(book: Book, ids: DataFrame) -> DataFrame:
     return listed(book.loans, ids)
 
 
+def _assets_of(book: Book, loans: DataFrame) -> DataFrame:
+    return _he(book.assets).join(loans.select("entity", "sz_application_no"), ["entity", "sz_application_no"], "left_semi")
+
+
 # ---------------------------------------------------------------- deal and loan data
 
 DEAL_LAYOUT = [
@@ -102,7 +107,7 @@ def upload_deal(book: Book, ids: DataFrame, as_of: dt.date) -> DataFrame:
     advance = advance_summary(disb).select("entity", "sz_loan_account_no",
                                            F.col("no_advance_installments").alias("advance_count"))
     due = next_due_date(listed(book.installments, ids), as_of)
-    asset = top_asset(_he(book.assets), ["sz_cersai_sec_int_id"])
+    asset = top_asset(_assets_of(book, loans), ["sz_cersai_sec_int_id"])
     rows = (loans.join(apps, ["entity", "sz_application_no"])
             .join(occupation, ["entity", "sz_application_no"], "left")
             .join(officer, ["entity", "sz_loan_account_no"], "left")
@@ -180,7 +185,7 @@ def upload_customer(book: Book, ids: DataFrame) -> DataFrame:
     parties = _listed_parties(book, ids)
     apps = _he(book.applications).select("entity", "sz_application_no")
     contacts = _he(book.contacts).select("entity", "sz_application_no", "i_applicant_id", "sz_email_id1", "sz_email")
-    asset = top_asset(_he(book.assets), ["sz_cersai_sec_int_id"]).select(
+    asset = top_asset(_assets_of(book, listed_loans(book, ids)), ["sz_cersai_sec_int_id"]).select(
         "entity", "sz_application_no", "sz_cersai_sec_int_id")
     rows = (parties.join(apps, ["entity", "sz_application_no"])
             .join(contacts, ["entity", "sz_application_no", "i_applicant_id"], "left")
@@ -459,18 +464,26 @@ UPLOAD_SHEETS = [
 ]
 
 
-def upload_sheets(book: Book, ids: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
-    """All eleven sheets for one sale list, in template order."""
+# The buyer's template headers. The tranche number only sorts and identifies the schedule's rows.
+TEMPLATE_HEADERS = {key: [f.header for f in layout if f.name != "i_tranch_srno"] for _, key, layout, _ in UPLOAD_SHEETS}
+
+
+def sheet_builders(book: Book, ids: DataFrame, as_of: dt.date) -> dict[str, Callable[[], DataFrame]]:
+    """What builds each of the eleven sheets for one sale list, in template order."""
     return {
-        "deal": upload_deal(book, ids, as_of),
-        "customer": upload_customer(book, ids),
-        "address": upload_address(book, ids),
-        "reference": upload_reference(book, ids),
-        "bank": upload_bank(book, ids),
-        "management": upload_management(book, ids),
-        "asset": upload_asset(book, ids),
-        "charge": upload_charge(book),
-        "disbursal": upload_disbursal(book, ids),
-        "disbursal_schedule": upload_disbursal_schedule(book, ids),
-        "installment": upload_installment(book, ids),
+        "deal": lambda: upload_deal(book, ids, as_of),
+        "customer": lambda: upload_customer(book, ids),
+        "address": lambda: upload_address(book, ids),
+        "reference": lambda: upload_reference(book, ids),
+        "bank": lambda: upload_bank(book, ids),
+        "management": lambda: upload_management(book, ids),
+        "asset": lambda: upload_asset(book, ids),
+        "charge": lambda: upload_charge(book),
+        "disbursal": lambda: upload_disbursal(book, ids),
+        "disbursal_schedule": lambda: upload_disbursal_schedule(book, ids),
+        "installment": lambda: upload_installment(book, ids),
     }
+
+
+def upload_sheets(book: Book, ids: DataFrame, as_of: dt.date) -> dict[str, DataFrame]:
+    return {key: build() for key, build in sheet_builders(book, ids, as_of).items()}

@@ -50,17 +50,24 @@ def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None
 
 
 class Book:
-    """Lazy, schema-checked access to the extracts under one folder."""
+    """Lazy, schema-checked access to the extracts under one folder.
+
+    ``elsewhere`` gives the paths of extracts kept outside the folder. Reading one
+    that is not there is an error, also for an optional extract.
+    """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 validate: bool = False):
+                 validate: bool = False, elsewhere: dict[str, str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.validate = validate
+        self.elsewhere = elsewhere or {}
         self._cache: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str | None:
+        if name in self.elsewhere:
+            return self.elsewhere[name]
         for candidate in (f"{self.root}/{name}.{self.fmt}", f"{self.root}/{name}"):
             if path_exists(self.spark, candidate):
                 return candidate

@@ -10,7 +10,7 @@ takes that frame and applies it as a semi join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Header words that mark the loan-number column of a supplied list.
@@ -49,3 +49,37 @@ def read_sale_list(spark: SparkSession, path: str) -> DataFrame:
     if path.rstrip("/").lower().endswith((".csv", ".txt")):
         return spark.read.option("header", True).option("inferSchema", False).csv(path)
     return spark.read.parquet(path)
+
+
+def reconcile_sale_list(supplied: DataFrame, loans: DataFrame, applications: DataFrame, sellable: DataFrame,
+                        entity: str) -> DataFrame:
+    """Per distinct listed number: how often it is listed, whether the loan can be sold, and its principal.
+
+    Numbers are trimmed and otherwise compared exactly; NULL and blank entries are
+    one entry ''. ``entity`` is the book that sells, ``sellable`` its eligible loans.
+    """
+    listed = supplied.groupBy(listed_number(supplied).alias("listed_no")).agg(F.count("*").alias("times_listed"))
+    own = F.col("entity") == entity
+    known = loans.groupBy(F.col("sz_loan_account_no").alias("listed_no")).agg(
+        F.max(own).alias("_own"), F.max(F.when(own, F.col("sz_application_no"))).alias("sz_application_no"),
+        F.max(F.when(own, F.col("principal_outstanding"))).alias("principal_outstanding"))
+    applied = applications.where(own & F.col("sz_application_no").isNotNull()).select(
+        "sz_application_no", F.lit(True).alias("_applied")).distinct()
+    eligible = sellable.where(own).select(F.col("sz_loan_account_no").alias("listed_no"), F.lit(True).alias("_eligible")).distinct()
+    found = listed.join(known, "listed_no", "left").join(eligible, "listed_no", "left").join(applied, "sz_application_no", "left")
+    status = (F.when(F.col("listed_no") == "", "BLANK").when(F.col("_own").isNull(), "UNKNOWN")
+              .when(~F.col("_own"), "OTHER_BOOK").when(F.col("_applied").isNull(), "NO_APPLICATION")
+              .when(F.col("_eligible").isNull(), "NOT_ELIGIBLE").otherwise("OK"))
+    return found.select("listed_no", "times_listed", status.alias("status"), "principal_outstanding")
+
+
+def listed_number(supplied: DataFrame) -> Column:
+    return F.coalesce(F.trim(F.col(f"`{id_column(supplied)}`").cast("string")), F.lit(""))
+
+
+def unsellable_entries(supplied: DataFrame, reconciled: DataFrame) -> DataFrame:
+    """The supplied rows, remarks included, whose loan can't be sold, each with its ``status``."""
+    number = listed_number(supplied)
+    blank = supplied.where(number == "").withColumn("status", F.lit("BLANK"))
+    refused = reconciled.where(~F.col("status").isin("OK", "BLANK")).select(F.col("listed_no").alias("_no"), "status")
+    return supplied.where(number != "").withColumn("_no", number).join(refused, "_no").drop("_no").unionByName(blank)

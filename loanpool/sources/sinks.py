@@ -22,7 +22,8 @@ from loanpool.plans.layouts import Field, with_headers
 POOL_LABELS = {"HFLA": "he", "MSME": "msme"}
 
 
-def _csv(df: DataFrame, path: str, sep: str = ",") -> None:
+def write_sheet(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write ``df`` as delimited text with its column names as headers."""
     (df.write.mode("errorifexists").option("header", True).option("sep", sep)
      .option("nullValue", "").option("emptyValue", "").csv(path))
 
@@ -38,7 +39,7 @@ def write_screening_csv(screened: DataFrame, out_dir: str, segment: str, run_id:
     Column names are upper-cased as the screening file has them.
     """
     path = f"{out_dir.rstrip('/')}/{segment}_screening_{run_id or run_stamp()}"
-    _csv(screened.toDF(*[c.upper() for c in screened.columns]), path, sep)
+    write_sheet(screened.toDF(*[c.upper() for c in screened.columns]), path, sep)
     return path
 
 
@@ -79,7 +80,7 @@ def write_bundle(sheets: Sequence[tuple], out_dir: str) -> DataFrame:
         if order:
             df = df.orderBy(*order)
         path = f"{out_dir.rstrip('/')}/{i:02d}_{name.replace(' ', '_').replace('/', '_')}"
-        _csv(with_headers(df, layout) if layout is not None else df, path)
+        write_sheet(with_headers(df, layout) if layout is not None else df, path)
         rows.append((i, name, path))
     return spark.createDataFrame(rows, "sheet_position int, sheet_name string, path string")
 

@@ -6,7 +6,8 @@ from loanpool import list_jobs, list_statements
 from tests.compare import assert_same, duckdb_book, rows_of_spark, rows_of_sql
 
 JOBS = ["loan_id_list", "upload_reference", "upload_management", "upload_disbursal_schedule", "upload_installment",
-        "upload_deal", "upload_address", "upload_customer", "upload_asset", "coapplicant_kyc_tape"]
+        "upload_deal", "upload_address", "upload_customer", "upload_asset", "coapplicant_kyc_tape",
+        "sale_list_reconciliation"]
 
 
 @pytest.mark.parametrize("name", JOBS)

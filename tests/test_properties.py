@@ -71,9 +71,9 @@ def test_bulk_tape_equals_listed_tape_over_the_universe(spark, book_dir):
     assert_same(rows_of_spark(bulk), rows_of_spark(listed), "sanction_tape")
 
 
-# Jobs whose only unpartitioned window is bounded: a handful of report rows (one per subtype or check),
-# or serial numbering, which runs per key-range bucket of at most two million rows (a small book is one bucket).
-SMALL_WINDOW_JOBS = {"borrower_profile_distribution", "tape_quality_report", "tape_serial_number",
+# Jobs whose only unpartitioned window is bounded: a handful of report rows (one per subtype, check
+# or month), or serial numbering, which runs per key-range bucket (a small book is one bucket).
+SMALL_WINDOW_JOBS = {"borrower_profile_distribution", "pool_cash_flows", "tape_quality_report", "tape_serial_number",
                      "sanction_tape_bulk", "column_provenance"}
 # Jobs that run a stream or write files as part of building their result.
 SIDE_EFFECT_JOBS = {"book_load_report", "status_snapshot_upsert", "streaming_dpd_summary", "streaming_bounce_counts",
