@@ -56,12 +56,6 @@ def is_true(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
 
-def nullif_blank(c: str | Column) -> Column:
-    """NULL for NULL or text that is empty after trimming blanks."""
-    c = col(c)
-    return F.when(F.trim(c) != "", c)
-
-
 def spread_missing(key: str | Column, by: str | Column) -> Column:
     """A join key in which each missing or blank value is replaced by one of its own that matches nothing.
 

@@ -151,18 +151,3 @@ def top_asset_with_totals(assets: DataFrame, variant: str = "he", columns: list[
                    F.coalesce(F.col("residential_property_value"), F.lit(0)).cast("double") * 100.0
                    / F.col("total_property_value").cast("double")).otherwise(F.lit(0.0)))
     return out
-
-
-def collateral_flags(df: DataFrame) -> DataFrame:
-    """Open-plot, vacant-land and residual-age marks of an asset row."""
-    t = F.upper(F.col("property_type"))
-    sub = F.upper(F.col("sz_subtype"))
-    occ = F.upper(F.col("property_occupation"))
-    return df.select(
-        "*",
-        F.when(t.contains("PLOT") | sub.contains("PLOT"), F.lit("Y")).otherwise(F.lit("N")).alias("open_plot_flag"),
-        F.when(contains_any(occ, ["VCNT", "VACANT"]) | F.lower(F.col("property_type")).contains("plot")
-               | sub.isin("VACANT LAND", "PLOT"), F.lit("Y")).otherwise(F.lit("N")).alias("vacant_land_flag"),
-        (F.lit(60) - F.col("i_asset_age")).alias("residual_age"),
-        F.coalesce(F.col("is_under_construction"), F.lit("N")).alias("under_construction_flag"),
-    )

@@ -138,23 +138,6 @@ def dpd_history_string(status: DataFrame, dates: ReportingDates) -> DataFrame:
                       "times_30_plus_l6m", "times_30_plus_l12m")
 
 
-def latest_dpd_string(status: DataFrame, as_of: dt.date, n: int = 12) -> DataFrame:
-    """Sanction-tape form: the newest ``n`` snapshots from ``as_of`` minus 12 months,
-    newest first, each zero-padded to three digits."""
-    from loanpool.functions.dates import add_months
-    rows = status.filter(F.col("dt_businessdate") >= lit_date(add_months(as_of, -12)))
-    agg = rows.groupBy(*LOAN_KEY).agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("dt_businessdate", F.coalesce(F.col("i_dpd"), F.lit(0)).alias("dpd"))),
-                             asc=False), 1, n).alias("_h"))
-    return agg.select(*LOAN_KEY, F.array_join(
-        F.transform("_h", lambda x: _three_digits(x["dpd"])), "-").alias("dpd_str_12m"))
-
-
-def times_30_plus(status: DataFrame, dates: ReportingDates) -> DataFrame:
-    """Snapshots with DPD of 30 or more in the last 6 and 12 months."""
-    return dpd_history_string(status, dates).select(*LOAN_KEY, "times_30_plus_l6m", "times_30_plus_l12m")
-
-
 def customer_npa_loans(status: DataFrame) -> DataFrame:
     """Per (entity, customer, loan): whether the loan was ever flagged 'Y', and
     whether it carries any 'Y' or 'N' flag at all."""

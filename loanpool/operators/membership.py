@@ -95,13 +95,6 @@ def membership_flags(loans: DataFrame, applicants: DataFrame, contacts: DataFram
     )
 
 
-def mark_members(df: DataFrame, members: DataFrame, on: list[str] | str, flag: str) -> DataFrame:
-    """Add a 0/1 column telling whether each row's key is among ``members``."""
-    keys = [on] if isinstance(on, str) else on
-    marked = members.select(*keys).distinct().withColumn(flag, F.lit(1))
-    return df.join(marked, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(0)).cast("int"))
-
-
 def udyam_lookup(applicants: DataFrame, udyam: DataFrame) -> DataFrame:
     """Per borrower: its normalised registration number and the highest enterprise type
     the registry records for it.
@@ -117,4 +110,3 @@ def udyam_lookup(applicants: DataFrame, udyam: DataFrame) -> DataFrame:
     return borrowers.join(registry, spread_missing("udyam_key", "sz_application_no") == F.col("_registered"), "left").select(
         "entity", "sz_application_no", "i_applicant_id", "udyam_aadhar_number", "udyam_key",
         "udyam_enterprise_type")
-

@@ -8,12 +8,9 @@ never matches.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanpool.functions.fields import lit_date
 from loanpool.functions.text import contains_any, is_true
 
 UNIVERSE_COLUMNS = ["entity", "sz_loan_account_no", "sz_application_no", "sz_customer_no", "sz_product_desc"]
@@ -62,11 +59,6 @@ def applicants_by_role(applicants: DataFrame, role: str = "BORROWER") -> DataFra
     return applicants.filter(F.col("sz_appl_type_code") == role)
 
 
-def status_history(status: DataFrame, cutoff: dt.date) -> DataFrame:
-    """All month-end snapshots up to the cutoff."""
-    return status.filter(F.col("dt_businessdate") <= lit_date(cutoff))
-
-
 def asset_rows(assets: DataFrame) -> DataFrame:
     """Collateral rows that belong to an application."""
     return assets.filter(F.col("sz_application_no").isNotNull())
@@ -85,9 +77,3 @@ def select_pool(scored: DataFrame, mode: str = "675") -> DataFrame:
         return scored
     flag = "bajaj_overall_eligibility_at_675" if mode == "675" else "bajaj_overall_eligibility_at_700"
     return scored.filter(F.coalesce(F.col(flag), F.lit(0)) == 1)
-
-
-def restrict_to(df: DataFrame, ids: DataFrame, key: str = "sz_loan_account_no") -> DataFrame:
-    """Semi join to a list of keys (a sale list or a universe)."""
-    keys = ids.select(F.col(ids.columns[0]).alias(key)) if key not in ids.columns else ids.select(key)
-    return df.join(keys.distinct(), key, "left_semi")

@@ -20,7 +20,7 @@ from loanpool.operators.collateral import collateral_summary
 from loanpool.operators.history import bounce_counts, dpd_summary
 from loanpool.operators.membership import restructured_loans
 from loanpool.operators.parties import loan_borrowers
-from loanpool.operators.rules import (BLACKLISTED_OCCUPATIONS, OLDEST_AT_MATURITY, bounces_within_norms, longest_tenure,
+from loanpool.operators.rules import (BLACKLISTED_OCCUPATIONS, OLDEST_AT_MATURITY, longest_tenure,
                                       ltv_cap)
 
 LOAN_KEY = ["entity", "sz_loan_account_no"]
