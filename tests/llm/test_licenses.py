@@ -22,6 +22,35 @@ def test_full_text_and_references():
     assert found("I lost my driving license under the bridge.") == []
 
 
+# A text for every known sentence, as licences word it.
+EXAMPLES = {
+    "mit-grant": MIT.split("\n\n")[0], "mit-notice": MIT.split("\n\n")[1], "mit-as-is": MIT.split("\n\n")[2],
+    "mit-liability": "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY.",
+    "bsd-grant": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:",
+    "bsd-source": "1. Redistributions of source code must retain the above copyright\n   notice, this list of conditions and the following disclaimer.",
+    "bsd-binary": "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions.",
+    "bsd-endorse": "3. Neither the name of the copyright holder nor the names of its contributors\n   may be used to endorse or promote products derived from it.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the notice stays.",
+    "apache-2-comply": "you may not use this file except in compliance with the License.",
+    "mpl-2-text": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+    "cc0-title": "CC0 1.0 Universal", "public-domain": "This work is dedicated to the\npublic domain.", "reserved": "All rights\nreserved.",
+    "names MIT": "SPDX-License-Identifier: MIT", "names CC-BY": "Released under CC BY 4.0.",
+}
+
+
+def test_every_sentence_is_found_in_a_table(spark):
+    assert set(licenses.SENTENCES) <= set(EXAMPLES)
+    docs = spark.createDataFrame([(name, f"Some prose.\n{text}\n") for name, text in EXAMPLES.items()], "name string, text string")
+    for row in licenses.with_licenses(docs).collect():
+        assert [s["sentence"] for s in row["found"]["sentences"]] == [row["name"]]
+
+
+def test_spdx_lines_state_the_licences_they_name():
+    assert found("// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint x;") == ["MIT", "Apache-2.0"]
+    assert found("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */") == ["GPL-2.0-only WITH Linux-syscall-note"]
+    assert found("SPDX-License-Identifier: NONE") == found("SPDX-License-Identifier:") == []
+
+
 def test_places_point_into_the_text():
     text = "Prose.  Released under the MIT License. More."
     [(name, start, end)] = licenses.sentences_of(text)
