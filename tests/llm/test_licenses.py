@@ -51,6 +51,31 @@ def test_spdx_lines_state_the_licences_they_name():
     assert found("SPDX-License-Identifier: NONE") == found("SPDX-License-Identifier:") == []
 
 
+GNU_NOTICE = """    This {what} is free software{mark} you can redistribute it and/or modify
+    it under the terms of the GNU {family}General Public License as published by
+    the Free Software Foundation{next} either version {version} of the License, or
+    (at your option) any later version."""
+
+
+def test_gnu_notices_name_their_licence():
+    notice = lambda what, mark, family, after, version: found(GNU_NOTICE.format(what=what, mark=mark, family=family, next=after, version=version))
+    assert notice("program", ":", "Affero ", ",", "3") == ["AGPL-3.0-or-later"]
+    assert notice("program", ":", "", ",", "3") == ["GPL-3.0-or-later"]
+    assert notice("program", ";", "", ";", "2") == ["GPL-2.0-or-later"]
+    assert notice("library", ";", "Lesser ", ";", "2.1") == ["LGPL-2.1-or-later"]
+
+
+def test_common_references():
+    assert found("This project is licensed under the MIT License - see the LICENSE file for details.") == ["MIT"]
+    assert found("This project is licensed under the Apache License, Version 2.0.") == ["Apache-2.0"]
+    assert found("Licensed under CC BY-NC-SA 4.0.") == ["CC-BY-NC-SA"]
+    assert found("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0\nInternational License.") == ["CC-BY-NC-SA"]
+    assert found("Licensed under either of Apache License, Version 2.0 or MIT license at your option.") == ["Apache-2.0", "MIT"]
+    assert found("Released under GPLv3+.") == ["GPL-3.0-or-later"]
+    assert found("Released under the 3-clause BSD license.") == ["BSD-3-Clause"]
+    assert found("This is not licensed under the MIT License.") == []
+
+
 def test_places_point_into_the_text():
     text = "Prose.  Released under the MIT License. More."
     [(name, start, end)] = licenses.sentences_of(text)
