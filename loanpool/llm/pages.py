@@ -36,7 +36,11 @@ ASIDE_NAMES = frozenset(
 MAIN_NAMES = frozenset("article content entry main post story text".split())
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
+# Of these, what holds articles of its own that are not the page's.
+OTHERS_NAMES = frozenset("comment comments discussion disqus recommended related replies reply respond sponsored".split())
+
 MAIN, OPEN, ASIDE = 1, 0, -1  # the section a block stands in: the article, nothing in particular, or something else
+CLOSED = -2  # an aside in which no article is the page's
 
 # Labelled pages, block by block: section, words, share of words in links, and 1 for main text.
 LABELLED_PAGES = (
@@ -62,16 +66,22 @@ class Block:
 
 
 def _section(tag: str, attributes: str, around: int) -> int:
-    """What an opened section is, given the one around it. Nothing inside an aside is main text."""
+    """What an opened section is, given the one around it.
+
+    A form, and a section that only its names tell to be an aside, may be wrapped
+    around the whole page, so an article in them is main text again.
+    """
     names = [part for value in ATTRIBUTE.findall(attributes) for name in re.split(r"[\s\"']+", value.lower())
              if not name.startswith(("has-", "with-", "no-")) for part in re.split(r"[-_]+", name)] if attributes else []
-    if around == ASIDE or tag in ("nav", "footer", "aside", "form", "dialog") or tag == "header" and around != MAIN:
-        return ASIDE
+    if around == CLOSED or tag in ("nav", "footer", "aside", "dialog") or tag == "header" and around != MAIN:
+        return CLOSED
     if tag in ("article", "main"):
-        return ASIDE if {"comment", "comments", "reply"} & set(names) else MAIN
+        return CLOSED if {"comment", "comments", "reply"} & set(names) else MAIN
     if tag == "body":
         return OPEN
-    if not ASIDE_NAMES.isdisjoint(names) and not (tag == "header" and around == MAIN):
+    if not OTHERS_NAMES.isdisjoint(names) and not (tag == "header" and around == MAIN):
+        return CLOSED
+    if around == ASIDE or tag == "form" or not ASIDE_NAMES.isdisjoint(names) and not (tag == "header" and around == MAIN):
         return ASIDE
     return MAIN if around == MAIN or not MAIN_NAMES.isdisjoint(names) else OPEN
 
@@ -89,7 +99,7 @@ def blocks_of(page: str) -> list[Block]:
             if text:
                 words = text.count(" ") + 1
                 linked = sum(len(html.unescape(t).split()) for t, link in parts if link)
-                blocks.append(Block(open_sections[-1][1] if open_sections else OPEN, text, words, min(1.0, linked / words)))
+                blocks.append(Block(max(open_sections[-1][1], ASIDE) if open_sections else OPEN, text, words, min(1.0, linked / words)))
             parts.clear()
 
     for mark in MARKUP.finditer(page):

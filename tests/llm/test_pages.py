@@ -12,6 +12,17 @@ def test_article_without_the_rest():
     assert main_text(PAGE) == "The title\nFirst paragraph & more.\nShort.\nAn item"
 
 
+def test_article_in_a_wrapper_that_looks_like_an_aside():
+    article = "<article><h1>Title</h1><p>The text of the article.</p></article>"
+    text = "Title\nThe text of the article."
+    for opened, closed in (("<form id=aspnetForm>", "</form>"), ('<div class="content-sidebar-wrap">', "</div>"),
+                           ('<div class="layout sidebar-right"><div>', "</div></div>")):
+        assert main_text(f"<body>{opened}<p>Search</p>{article}{closed}</body>") == text
+        assert main_text(f"<body>{opened}{article.replace('article>', 'main>')}{closed}</body>").startswith("Title")
+        for others in ('<div class="comments">', '<div id="related-posts">', "<aside>"):
+            assert main_text(f"<body>{opened}{article}{others}<article><p>Not the text of this page.</p></article>") == text
+
+
 def test_damaged_pages():
     assert main_text(None) == main_text("") == main_text("<div><!-- never closed") == main_text("<script>x") == ""
     assert main_text("<article><p>One</div></span><p title='a>b'>Two &lt;three&gt; < four") == "One\nTwo <three> < four"
