@@ -17,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-SILENT = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object"
+# Elements whose content is never text of the page. Without an end tag, the first kind goes on to the end of the
+# page, as in a browser, and the second ends at its own tag.
+SILENT = "script|style|title|noscript|template|textarea|iframe"
+SILENT_IF_CLOSED = frozenset(("select", "button", "svg", "object"))
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.I | re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
@@ -86,6 +88,25 @@ def _section(tag: str, attributes: str, around: int) -> int:
     return MAIN if around == MAIN or not MAIN_NAMES.isdisjoint(names) else OPEN
 
 
+def _tag(mark: re.Match) -> tuple[str, str, str]:
+    """The slash of an end tag, the name in lower case and the attributes; no name for other markup."""
+    closing, tag, attributes = (mark[2], mark[3], mark[4]) if mark[3] else (mark[5], mark[6], mark[7])
+    return closing, (tag or "").lower(), attributes
+
+
+def _silent_ends(tags: list[tuple[str, str, str]]) -> dict[int, int]:
+    """For each start tag of a closed silent element, the place of its end tag among the page's tags."""
+    opened: dict[str, list[int]] = {tag: [] for tag in SILENT_IF_CLOSED}
+    ends = {}
+    for i, (closing, tag, attributes) in enumerate(tags):
+        if tag in SILENT_IF_CLOSED:
+            if not closing and not (tag == "svg" and attributes.endswith("/")):
+                opened[tag].append(i)
+            elif closing and opened[tag]:
+                ends[opened[tag].pop()] = i
+    return ends
+
+
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single."""
     blocks: list[Block] = []
@@ -102,14 +123,20 @@ def blocks_of(page: str) -> list[Block]:
                 blocks.append(Block(max(open_sections[-1][1], ASIDE) if open_sections else OPEN, text, words, min(1.0, linked / words)))
             parts.clear()
 
-    for mark in MARKUP.finditer(page):
+    marks = list(MARKUP.finditer(page))
+    tags = [_tag(mark) for mark in marks]
+    silent_ends, silent_to = _silent_ends(tags), -1
+    for i, (mark, (closing, tag, attributes)) in enumerate(zip(marks, tags)):
+        if i <= silent_to:
+            at = mark.end()
+            continue
         if mark.start() > at:
             parts.append((page[at:mark.start()], in_link))
         at = mark.end()
-        closing, tag, attributes = (mark[2], mark[3], mark[4]) if mark[3] else (mark[5], mark[6], mark[7])
-        if not tag:
+        if tag in SILENT_IF_CLOSED:
+            silent_to = silent_ends.get(i, i)
+        if not tag or tag in SILENT_IF_CLOSED:
             continue
-        tag = tag.lower()
         if tag == "a":
             in_link = not closing
         if tag == "br":

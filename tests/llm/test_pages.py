@@ -29,6 +29,13 @@ def test_damaged_pages():
     assert main_text("<article>" + "<p>word" * 5000) == "\n".join(["word"] * 5000)
 
 
+def test_silent_elements_take_no_text_after_them():
+    for silent in ('<svg class="icon"/>', "<button>", "<select><option>", '<object data="x">', "<button-group></button-group>", "<select-menu>",
+                   "<button>Buy</button>", "<svg><svg><text>a</text></svg><text>b</text></svg>", "<button><button>Buy</button>"):
+        assert main_text(f"<article><p>One</p>{silent}<p>Two</p></article>") == "One\nTwo", silent
+    assert main_text("<article><p>One</p><svg/><p>Two</p><svg><text>a</text></svg><p>Three</p></article>") == "One\nTwo\nThree"
+
+
 def test_columns_and_empty_table(spark):
     pages = spark.createDataFrame([(1, PAGE), (1, PAGE), (None, None)], "page_id long, html string")
     assert [r["text"] == "" for r in with_main_text(pages).collect()] == [False, False, True]
