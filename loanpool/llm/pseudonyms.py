@@ -1,7 +1,7 @@
 """Replace personal data in texts by keyed pseudonyms of the same format.
 
-Candidates are found by pattern and then validated (card numbers by their check
-digit, addresses and dates by their ranges), so that other numbers stay. A valid
+Candidates are found by pattern and then validated (card numbers and IBANs by their
+check digits, addresses and dates by their ranges), so that other numbers stay. A valid
 number or date is permuted within its format by a Feistel network under a secret
 key: equal values get equal pseudonyms in every document, different values get
 different ones, and nothing tells the original without the key. Everything is a
@@ -22,6 +22,19 @@ ROUNDS = 8
 FIRST_DATE, DATE_SIDES = "1900-01-01", (17, 4_297)
 
 
+# Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+IBAN = r"\b(?=[A-Z]{2}\d{2})(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[A-Z0-9]{{4}}){{{length // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in IBAN_LENGTHS.items()) + r")(?![A-Za-z0-9])"
+CARD = r"(?<![\d.])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data: its pattern, and the pseudonym of a match, null for an invalid one."""
@@ -96,9 +109,29 @@ def _card(match: Column, key: Column) -> Column:
     return _with(_digits(match), pseudonym)
 
 
+def _iban_rest(account: Column, country: Column, check: Column) -> Column:
+    """An IBAN without blanks as a number, letters counting from 10, modulo 97."""
+    return F.aggregate(F.split(F.concat(account, country, check), ""), F.lit(0), lambda rest, c: F.when(
+        c.between("0", "9"), (rest * 10 + c.cast("int")) % 97).otherwise((rest * 100 + F.ascii(c) - 55) % 97))
+
+
+def _iban(match: Column, key: Column) -> Column:
+    """Country and letters stay, the account's digits are permuted, and the check digits are computed anew."""
+    def pseudonym(iban: Column) -> Column:
+        country, account = F.left(iban, F.lit(2)), F.substring(iban, 5, 30)
+        def checked(digits: Column) -> Column:
+            check = 98 - _iban_rest(_in_format(account, digits), country, F.lit("00"))
+            return _in_format(match, F.concat(F.lpad(check.cast("string"), 2, "0"), digits))
+        valid = (_iban_rest(account, country, F.substring(iban, 3, 2)) == 1) & (F.length(_digits(account)) > 1)
+        after = F.ltrim(F.substring(match, F.lit(5), F.length(match)))  # another word may stand before a card number
+        return (F.when(valid, _with(permute_digits(_digits(account), key, "iban"), checked))
+                .when(after.rlike(f"^{CARD}$"), F.concat(F.left(match, F.length(match) - F.length(after)), _card(after, key))))
+    return _with(F.replace(match, F.lit(" "), F.lit("")), pseudonym)
+
+
 def _phone(match: Column, key: Column) -> Column:
     """The country code stays."""
-    code = F.regexp_extract(match, r"^\+\d{1,3}(?=[^\d])|^\+\d", 0)
+    code = F.regexp_extract(match, r"^\+\d{1,3}(?=[^\d])|^\+\d|^1(?=[ .-])", 0)
     rest = F.substring(match, F.length(code) + 1, F.length(match))
     return F.concat(code, _in_format(rest, permute_digits(_digits(rest), key, "phone")))
 
@@ -120,15 +153,42 @@ def _address(match: Column, key: Column) -> Column:
     return _with(F.split(match, r"\."), pseudonym)
 
 
-def _date(layout: str) -> Callable[[Column, Column], Column]:
+def _moved_day(day: Column, key: Column) -> Column:
+    """Another day, both counted from the first date."""
+    small, large = DATE_SIDES
+    return _with(feistel(F.floor(day / large), day % large, F.lit(small), F.lit(large), key, "date"), lambda m: m["left"] * large + m["right"])
+
+
+def _date_of(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DATE).cast("date"), day.cast("int"))
+
+
+def _day_of(match: Column, layout: str) -> Column:
+    """The day that a text names, null outside the known dates."""
+    day = F.date_diff(F.try_to_date(match, layout), F.lit(FIRST_DATE).cast("date")).cast("long")
+    return F.when(day.between(0, DATE_SIDES[0] * DATE_SIDES[1] - 1), day)
+
+
+def _date(match: Column, key: Column) -> Column:
+    return _with(_day_of(match, "yyyy-MM-dd"), lambda d: F.when(d.isNotNull(), F.date_format(_date_of(_moved_day(d, key)), "yyyy-MM-dd")))
+
+
+def _written_date(mark: str) -> Callable[[Column, Column], Column]:
+    """Dates are read day first, or month first where only that gives a date.
+
+    Those read month first are moved on until the day is above 12 again, so their
+    pseudonyms read the same way and meet no others.
+    """
     def pseudonym(match: Column, key: Column) -> Column:
-        small, large = DATE_SIDES
-        day = F.date_diff(F.try_to_date(match, layout), F.lit(FIRST_DATE).cast("date"))
-        def moved_date(d: Column) -> Column:
-            moved = feistel(F.floor(d / large), d % large, F.lit(small), F.lit(large), key, "date")
-            return F.when(d.between(0, small * large - 1), F.date_format(F.date_add(
-                F.lit(FIRST_DATE).cast("date"), _with(moved, lambda m: m["left"] * large + m["right"]).cast("int")), layout))
-        return _with(day, moved_date)
+        def written(day: Column, first: str, second: str) -> Column:
+            layout = lambda n: mark.join((first * n, second * n, "yyyy"))
+            return F.when(match.rlike(r"^\d\d\D\d\d\D"), F.date_format(_date_of(day), layout(2))).otherwise(F.date_format(_date_of(day), layout(1)))
+        def month_first(day: Column) -> Column:
+            return F.aggregate(F.sequence(F.lit(1), F.lit(64)), _moved_day(day, key),
+                               lambda d, _: F.when(F.dayofmonth(_date_of(d)) > 12, d).otherwise(_moved_day(d, key)))
+        return F.coalesce(
+            _with(_day_of(match, f"d{mark}M{mark}yyyy"), lambda d: F.when(d.isNotNull(), _with(_moved_day(d, key), lambda m: written(m, "d", "M")))),
+            _with(_day_of(match, f"M{mark}d{mark}yyyy"), lambda d: F.when(d.isNotNull(), _with(month_first(d), lambda m: written(m, "M", "d")))))
     return pseudonym
 
 
@@ -149,11 +209,14 @@ KINDS = (
     Kind("secret", r"\b(?=[A-Fa-f0-9]{0,127}[A-Fa-f])(?=[A-Fa-f0-9]{0,127}[0-9])[A-Fa-f0-9]{32,128}\b", _secret),
     Kind("phone", r"(?:(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?|\+\d{1,3}[ .-]?\d{3}[ .-]?)\d{3}[ .-]?\d{4}(?!\d)"
                   r"|\+\d{2,3}(?:[ -]\d{2,4}){3}(?!\d)", _phone),
+    Kind("phone without country code", r"(?<!\d)(?<!\d[.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)", _phone),
+    Kind("iban", IBAN, _iban),
     Kind("address", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
-    Kind("date", r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])", _date("yyyy-MM-dd")),
-    Kind("date with slashes", r"(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])", _date("dd/MM/yyyy")),
+    Kind("date", r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])", _date),
+    Kind("date with slashes", r"(?<![\d/])\d{1,2}/\d{1,2}/\d{4}(?![\d/])", _written_date("/")),
+    Kind("date with dots", r"(?<![\d.])\d{1,2}\.\d{1,2}\.\d{4}(?!\.?\d)", _written_date(".")),
     Kind("social security number", r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", _social_security),
-    Kind("card", r"(?<![\d.])(?:\d{13,19}|(?:\d{4}[ -]){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)", _card),
+    Kind("card", CARD, _card),
 )
 
 
