@@ -96,28 +96,45 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     that are null or hold no word have fingerprint 0 and link like any other.
     """
     shared_folder(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
+    return _grouped(fingerprints(docs, shingle_words).checkpoint(), max_bits).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints`` with the ``component_id`` and the ``root``, a fingerprint, of each row's group."""
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_links(first, max_bits)).withColumnRenamed("node", "fingerprint")
     rooted = first.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(ids, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    named = rooted.join(ids, "root").select("fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    A row that repeats another's id is dropped with the rest of its group. Rows
-    without an id cannot be told apart and all stay.
+    Rows without an id are compared too, and stay only where their whole group has
+    none. Rows whose id does not tell them apart are told apart by fingerprint.
     """
-    groups = near_duplicate_groups(docs.where("doc_id is not null"), shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg((F.count("*") > 1).alias("repeated"))
-    kept = kept.checkpoint()
-    once = docs.join(kept.where("not repeated"), "doc_id", "left_semi")
-    repeated = docs.join(kept.where("repeated"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    shared_folder(docs.sparkSession)
+    prints = fingerprints(docs, shingle_words).checkpoint()
+    kept = (_grouped(prints, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("root").agg(F.min("doc_id").alias("doc_id"), F.min("fingerprint").alias("fingerprint")).checkpoint())
+    repeated = prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    once = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+
+    @F.arrow_udf("long")
+    def print_of(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
+
+    own = "own_print"
+    while own in docs.columns:
+        own += "_"
     columns = docs.columns
-    return once.select(columns).union(repeated.select(columns)).union(docs.where("doc_id is null"))
+    unclear = docs.join(repeated, "doc_id", "left_semi").select(columns).union(docs.where("doc_id is null"))
+    unclear = unclear.withColumn(own, print_of(F.col("text")))
+    chosen = kept.select(F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_print"))
+    chosen = unclear.join(chosen, (unclear[own] == chosen["kept_print"]) & unclear["doc_id"].eqNullSafe(chosen["kept_id"]), "left_semi")
+    return once.select(columns).union(chosen.dropDuplicates(["doc_id", own]).select(columns))
 
 
 def bit_blocks(mask: int, n: int) -> list[int]:

@@ -82,6 +82,13 @@ def test_one_document_of_each_group_stays(odd_docs, no_docs):
     assert simhash.drop_near_duplicates(no_docs).count() == 0
 
 
+def test_missing_and_shared_ids_lose_no_group_and_keep_no_copy(spark):
+    a, b, c, d = ("one text about ships", "another one on bread", "a third that is on trees", "the last of them on rain")
+    rows = [(None, a), (None, a), (5, b), (5, c), (5, c), (3, d), (5, d), (None, d)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted([(a, None), (b, 5), (c, 5), (d, 3)])
+
+
 def test_components_of_a_chain(spark):
     chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = {r["node"]: r["root"] for r in connected_components(chain).collect()}
