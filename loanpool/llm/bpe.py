@@ -34,9 +34,9 @@ SHORT_WORD_BYTES = 128
 CACHED_WORDS = 300_000
 
 
-def vocabulary_path(folder: str | None = None) -> str:
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     """The vocabulary file in ``folder``, by default the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def read_vocabulary(path: str) -> str:

@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanpool.llm import bpe, contamination, language, licenses, pages, pseudonyms, quality, simhash, token_files, toxicity
+from loanpool.llm import bpe, contamination, language, licenses, packing, pages, pseudonyms, quality, simhash, token_files, toxicity
 from loanpool.session import run_folder
 
 # The key that pseudonyms depend on; a deployment passes its own.
 PSEUDONYM_KEY_SETTING = "spark.loanpool.pseudonym.key"
 END_OF_TEXT = 2
+END_OF_PACKED_TEXT = 1
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -105,3 +106,11 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, data_dir, "documents"), vocabulary, END_OF_TEXT, path)
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, its place in the document and in a training sequence, and a checksum of its ids."""
+    vocabulary = bpe.read_vocabulary(bpe.vocabulary_path(name=packing.VOCABULARY))
+    packed = packing.packed_sequences(_table(spark, data_dir, "documents"), vocabulary, END_OF_PACKED_TEXT)
+    return packed.select("doc_id", "start", (F.octet_length("ids") / packing.ID_BYTES).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "window", "step_id")
