@@ -14,16 +14,22 @@ holds is bounded by :data:`BUFFER_TOKENS` and its longest text.
 
 from __future__ import annotations
 
+import json
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from loanpool.llm.bpe import letters_of_bytes
+
 VOCABULARY = "word_bpe_49k.json"
 
 # Context sizes, longest first. What a task has left in the end goes to ever smaller powers of two.
@@ -42,27 +48,44 @@ Piece = tuple[int | None, int, int, bytes]
 
 
 class WordIds(dict):
-    """The packed ids of each word, asked of the tokenizers library once.
+    """The packed ids of each word, as the tokenizers library gives them.
 
     For vocabularies that split texts at white space and drop it, the ids of a text
-    are those of its words in turn. Others are asked for whole texts.
+    are those of its words in turn. Others are asked for whole texts. Words in Latin
+    letters are merged by tiktoken, which takes a third of the time: a NUL stands for
+    the vocabulary's mark of a word's end.
     """
 
     # The only characters at which Python splits a text and the library doesn't.
     NOT_SPACE = "\x1c\x1d\x1e\x1f"
+    # Up to here, letters have one normal form and are lower-cased one by one.
+    LAST_LATIN = "\u024f"
 
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_word = self._ask("a \n b") == self._ask("a") + self._ask("b")
+        settings = json.loads(vocabulary)
+        word_end = settings["model"].get("end_of_word_suffix")
+        self.by_word = bool(word_end) and self._ask("a \n b") == self._ask("a") + self._ask("b")
+        if self.by_word:
+            self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+            self.part = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            byte = {letter: bytes([i]) for i, letter in enumerate(letters_of_bytes())}
+            spelt = lambda token: b"".join(map(byte.__getitem__, token))
+            self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", special_tokens={}, mergeable_ranks={
+                spelt(token.removesuffix(word_end)) + (b"\0" if token.endswith(word_end) else b""): i
+                for token, i in settings["model"]["vocab"].items()})
 
     def _ask(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._ask(word)
+        if max(word) > self.LAST_LATIN or "\0" in word or any(s in word for s in self.special):
+            ids = self._ask(word)
+        else:
+            ids = array("I", self.merges.encode_ordinary("".join([part + "\0" for part in self.part.findall(word.lower())]))).tobytes()
         if len(word) <= LONG_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()

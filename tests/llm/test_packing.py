@@ -62,6 +62,15 @@ def test_every_character_between_words(words):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_words_of_whole_documents(spark, corpus_dir, words):
+    encoder, library = packing.WordIds(words), Tokenizer.from_str(words)
+    for row in spark.read.parquet(f"{corpus_dir}/documents.parquet").select("text").collect():
+        assert np.frombuffer(encoder.encode(row["text"]), "<u4").tolist() == library.encode(row["text"], add_special_tokens=False).ids
+    every = [f"{chr(c)}{chr(c)}x x{chr(c)}" for c in range(33, 0x600)]
+    for text in [*every, "A<|endoftext|>b", "\0 a\0b", "İstanbul ΣΑΣ ǅ"]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_vocabulary_that_keeps_white_space(vocabulary):
     encoder, library = packing.WordIds(vocabulary), Tokenizer.from_str(vocabulary)
     assert not encoder.by_word
