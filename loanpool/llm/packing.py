@@ -84,6 +84,10 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if max(word) > self.LAST_LATIN or "\0" in word or any(s in word for s in self.special):
             ids = self._ask(word)
+        elif word[:-1].isalpha() and not word.isalpha():  # a word and the mark after it, as at the end of a sentence
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isalpha() and word.lower() != word:
+            ids = self[word.lower()]
         else:
             ids = array("I", self.merges.encode_ordinary("".join([part + "\0" for part in self.part.findall(word.lower())]))).tobytes()
         if len(word) <= LONG_WORD:
