@@ -8,6 +8,8 @@ scan of three columns, with its filters pushed into the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,6 +36,15 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
     return bool(system.exists(found) and system.getFileStatus(found).isFile())
 
 
+def finished_folders(spark: SparkSession, path: str) -> Iterator[str]:
+    """The folders in ``path`` that Spark finished writing, the last in alphabetical order first; none if there is no ``path``."""
+    system, found = _file_system(spark, path)
+    if system.exists(found):
+        for folder in sorted((str(f.getPath()) for f in system.listStatus(found)), reverse=True):
+            if path_exists(spark, f"{folder}/_SUCCESS"):
+                yield folder
+
+
 def check_schema(name: str, found: T.StructType, declared: T.StructType) -> None:
     """Raise :class:`SchemaMismatch` when ``found`` lacks or retypes a declared column."""
     have = {f.name.lower(): f.dataType for f in found.fields}

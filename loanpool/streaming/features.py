@@ -3,10 +3,10 @@
 Monthly status rows and presentation results arrive as files. Each job reads
 them with ``readStream`` under the declared schema, keeps per-loan state in a
 streaming aggregation (no watermark: a row for any past month, however late,
-still counts, and the state is one small row per loan), and merges each
-micro-batch's updated loans into a versioned current table. Every aggregate
-is a maximum or a set, so repeated rows and arrival order do not change the
-result, and the checkpoint makes a restart resume without double counting.
+still counts, and the state is one small row per loan), and adds the loans that
+each micro-batch changed to a current table. Every aggregate is a maximum or a
+set, so repeated rows and arrival order do not change the result, and the
+checkpoint makes a restart resume without double counting.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from loanpool.functions.fields import lit_date
 from loanpool.operators.history import LOAN_KEY, STRESS_FLAGS, valid_bounce
 from loanpool.sources.book import is_single_file
 from loanpool.sources.schemas import BOOK_SCHEMAS
-from loanpool.streaming.upsert import VersionedTable, upsert_batches
+from loanpool.streaming.upsert import ChangeLogTable
 
 SNAPSHOT_COLUMNS = ["dt_businessdate", "sz_customer_no", "loan_status", "npa_flag", "i_dpd", "balance_tenure",
                     "total_principal_outstanding"]
@@ -84,40 +84,37 @@ def bounce_counts_from_state(state: DataFrame, dates: ReportingDates) -> DataFra
         F.size("bounce_dates").cast("long").alias("bounce_count_l12m"))
 
 
-def run_upsert_stream(state: DataFrame, table_root: str, checkpoint: str, merge: str = "replace",
-                      order: str | None = None, available_now: bool = True):
-    """Start the stream that merges each batch's updated loans into the versioned table."""
-    table = VersionedTable(state.sparkSession, table_root, LOAN_KEY)
-    writer = (state.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_batches(table, merge, order)))
+def run_upsert_stream(state: DataFrame, table_root: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that adds each batch's changed loans to the current table."""
+    table = ChangeLogTable(state.sparkSession, table_root, LOAN_KEY)
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _current_table(state: DataFrame, out_root: str) -> DataFrame:
+    """Run the stream to the end of its input and read the table it keeps."""
+    run_upsert_stream(state, f"{out_root}/table", f"{out_root}/checkpoint").awaitTermination()
+    current = ChangeLogTable(state.sparkSession, f"{out_root}/table", LOAN_KEY).read()
+    return state.sparkSession.createDataFrame([], state.schema) if current is None else current.select(*state.columns)
+
+
 def status_snapshot_upsert(spark: SparkSession, status_path: str, out_root: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the current-status stream to the end of its input and return the current table."""
-    state = latest_snapshot_state(read_extract_stream(spark, status_path, "status_monthly", max_files_per_trigger))
-    run_upsert_stream(state, f"{out_root}/table", f"{out_root}/checkpoint", "newest",
-                      "dt_businessdate").awaitTermination()
-    current = VersionedTable(spark, f"{out_root}/table", LOAN_KEY).read()
-    return current.select(*LOAN_KEY, *SNAPSHOT_COLUMNS)
+    return _current_table(latest_snapshot_state(
+        read_extract_stream(spark, status_path, "status_monthly", max_files_per_trigger)), out_root)
 
 
 def streaming_dpd_summary(spark: SparkSession, status_path: str, out_root: str, dates: ReportingDates,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the delinquency-feature stream to the end of its input and return the feature table."""
-    state = dpd_feature_state(read_extract_stream(spark, status_path, "status_monthly", max_files_per_trigger),
-                              dates)
-    run_upsert_stream(state, f"{out_root}/table", f"{out_root}/checkpoint").awaitTermination()
-    return VersionedTable(spark, f"{out_root}/table", LOAN_KEY).read()
+    return _current_table(dpd_feature_state(
+        read_extract_stream(spark, status_path, "status_monthly", max_files_per_trigger), dates), out_root)
 
 
 def streaming_bounce_counts(spark: SparkSession, presentations_path: str, out_root: str, dates: ReportingDates,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the bounce stream to the end of its input and return per-loan bounce counts."""
     stream = read_extract_stream(spark, presentations_path, "presentations", max_files_per_trigger)
-    run_upsert_stream(bounce_date_state(stream, dates), f"{out_root}/table",
-                      f"{out_root}/checkpoint").awaitTermination()
-    return bounce_counts_from_state(VersionedTable(spark, f"{out_root}/table", LOAN_KEY).read(), dates)
+    return bounce_counts_from_state(_current_table(bounce_date_state(stream, dates), out_root), dates)

@@ -1,15 +1,15 @@
-"""A keyed table kept current by a stream, one complete version per micro-batch.
-
-Structured Streaming replays a micro-batch after a failure with the same batch
-id and the same rows, so a sink is exactly-once when applying batch ``n`` is
-idempotent. :class:`VersionedTable` gets that without overwriting anything:
-batch ``n`` reads the newest version committed before ``n``, merges its rows
-and writes a new version under a fresh folder; only after the data is written
-does it add a commit record naming that folder. A replay of ``n`` writes
-another folder and another record for ``n``, and readers take the newest
-record of the highest committed batch, so a half-written attempt is never
-read and no batch is applied twice. Records are one-line text files, read back
-with Spark, so the table works on any file system the cluster names.
+"""A keyed table kept current by a stream: a log of changed rows, merged now and then.
+
+A micro-batch appends only the rows it changed, so its cost depends on what
+arrived and not on the size of the table. After every few batches the log is
+merged into a new full copy, which bounds what a reader has to combine. Nothing is
+ever overwritten: each batch and each merge writes a folder of its own, which
+counts once Spark has marked it as complete.
+
+Structured Streaming repeats a batch after a failure with the same number and the
+same rows. A batch whose folder is complete is therefore skipped, and one that was
+stopped half-way is written again under another name, so no batch is lost or
+applied twice. A table belongs to one stream and its checkpoint.
 """
 
 from __future__ import annotations
@@ -19,70 +19,59 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanpool.sources.book import finished_folders
 
-class VersionedTable:
-    """Versions of a keyed table under ``root``: ``data/`` folders plus ``commits/`` records."""
+# Batches in the log that lead to a merge.
+MERGE_EVERY = 16
+BATCH = "_batch"
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
 
-    def _commits(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/commits").collect()
-        except Exception as exc:  # no commit yet: the folder does not exist
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        out = []
-        for r in rows:
-            batch, path = r.value.split("\t", 1)
-            out.append((int(batch), path))
-        return sorted(out)
+class ChangeLogTable:
+    """Full copies under ``root``/merged and, for each of them, the changes since under ``root``/changes.
 
-    def version_path(self, before: int | None = None) -> str | None:
-        """Folder of the newest version committed by a batch below ``before`` (any batch if None)."""
-        found = [c for c in self._commits() if before is None or c[0] < before]
-        return found[-1][1] if found else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        path = self.version_path(before)
-        return self.spark.read.parquet(path) if path else None
-
-    def commit(self, df: DataFrame, batch_id: int) -> str:
-        path = f"{self.root}/data/batch={batch_id}-{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        record = self.spark.createDataFrame([(f"{batch_id}\t{path}",)], "value string")
-        record.coalesce(1).write.text(f"{self.root}/commits/batch={batch_id}-{uuid.uuid4().hex}")
-        return path
-
-
-def replace_by_key(previous: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace the rows of ``previous`` with the same key."""
-    if previous is None:
-        return updates
-    return previous.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-
-
-def keep_newest(previous: DataFrame | None, updates: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Per key, the row with the greatest ``order`` among the table and the updates.
-
-    An update older than the row already held never replaces it.
+    Folder names begin with the number of the last batch they hold.
     """
-    both = updates if previous is None else previous.unionByName(updates)
-    others = [c for c in both.columns if c not in keys]
-    newest = F.max_by(F.struct(*others), F.struct(order, *[c for c in others if c != order]))
-    return both.groupBy(*keys).agg(newest.alias("_row")).select(*keys, "_row.*")
-
-
-def upsert_batches(table: VersionedTable, merge: str = "replace", order: str | None = None):
-    """A ``foreachBatch`` function that merges each micro-batch into ``table``."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(before=batch_id)
-        if merge == "newest":
-            merged = keep_newest(previous, batch, table.keys, order)
-        else:
-            merged = replace_by_key(previous, batch, table.keys)
-        table.commit(merged, batch_id)
-    return apply
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], merge_every: int = MERGE_EVERY):
+        self.spark, self.root, self.keys, self.merge_every = spark, root.rstrip("/"), keys, merge_every
+
+    def _merged(self) -> tuple[int, list[str]]:
+        """The last batch of the newest full copy (-1 without one) and its folder."""
+        folder = next(finished_folders(self.spark, f"{self.root}/merged"), None)
+        return (_batch_of(folder), [folder]) if folder else (-1, [])
+
+    def _log(self, since: int) -> dict[int, str]:
+        """The folder of each batch since a full copy."""
+        return {_batch_of(folder): folder for folder in finished_folders(self.spark, f"{self.root}/changes/{since}")}
+
+    def read(self) -> DataFrame | None:
+        """The current rows, None before the first batch."""
+        since, merged = self._merged()
+        log = list(self._log(since).values())
+        return self._last_rows(merged, log).drop(BATCH) if merged or log else None
+
+    def _last_rows(self, merged: list[str], log: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*merged, *log)
+        if not log:
+            return rows
+        others = [c for c in rows.columns if c not in self.keys]
+        return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*others), BATCH).alias("_row")).select(*self.keys, "_row.*")
+
+    def apply(self, changed: DataFrame, batch_id: int) -> None:
+        """Add the changed rows of a batch, one for each key, in their new form; a batch that was applied before changes nothing."""
+        since, merged = self._merged()
+        if batch_id <= since:
+            return
+        log = self._log(since)
+        if batch_id not in log:
+            log[batch_id] = self._new_folder(f"changes/{since}", batch_id)
+            changed.withColumn(BATCH, F.lit(batch_id).cast("long")).write.parquet(log[batch_id])
+        if len(log) >= self.merge_every:
+            self._last_rows(merged, list(log.values())).write.parquet(self._new_folder("merged", batch_id))
+
+    def _new_folder(self, kind: str, batch_id: int) -> str:
+        return f"{self.root}/{kind}/{batch_id:012d}-{uuid.uuid4().hex}"
+
+
+def _batch_of(folder: str) -> int:
+    return int(folder.rsplit("/", 1)[1].split("-")[0])

@@ -14,6 +14,7 @@ from loanpool.functions.dates import ReportingDates
 from loanpool.operators import history
 from loanpool.sources.book import Book
 from loanpool.streaming import features
+from loanpool.streaming.upsert import ChangeLogTable
 from tests.compare import assert_same, rows_of_spark
 
 DATES = ReportingDates.for_run(jobs.DEFAULT_AS_OF)
@@ -83,3 +84,41 @@ def test_streaming_bounce_counts_restarts(spark, scratch):
         lambda s, p, o, n: features.streaming_bounce_counts(s, p, o, DATES, max_files_per_trigger=n))
     expected = history.bounce_counts(src, DATES)
     assert_same(rows_of_spark(result), rows_of_spark(expected), "streaming_bounce_counts")
+
+
+def _table(spark, root, merge_every=3):
+    return ChangeLogTable(spark, root, ["k"], merge_every)
+
+
+def _rows(table):
+    return {r["k"]: r["v"] for r in table.read().collect()}
+
+
+def test_a_batch_writes_only_its_changes_and_merging_changes_nothing(spark, tmp_path):
+    table, batch = _table(spark, str(tmp_path)), lambda *rows: spark.createDataFrame(rows, "k int, v string")
+    assert table.read() is None
+    table.apply(batch((1, "a"), (2, "a"), (None, "a")), 0)
+    table.apply(batch((2, "b")), 1)
+    changes = sorted((tmp_path / "changes" / "-1").iterdir())
+    assert [spark.read.parquet(str(c)).count() for c in changes] == [3, 1] and not (tmp_path / "merged").exists()
+    assert _rows(table) == {1: "a", 2: "b", None: "a"}
+    table.apply(batch((3, "c")), 2)
+    assert len(list((tmp_path / "merged").iterdir())) == 1 and _rows(table) == {1: "a", 2: "b", 3: "c", None: "a"}
+    table.apply(batch((1, None)), 3)
+    assert _rows(table) == {1: None, 2: "b", 3: "c", None: "a"} and len(list((tmp_path / "changes" / "2").iterdir())) == 1
+
+
+def test_repeated_and_interrupted_batches(spark, tmp_path):
+    table, batch = _table(spark, str(tmp_path), 2), lambda *rows: spark.createDataFrame(rows, "k int, v string")
+    table.apply(batch((1, "a")), 0)
+    table.apply(batch((1, "a")), 0)  # repeated before the stream noted it
+    assert len(list((tmp_path / "changes" / "-1").iterdir())) == 1
+    half_written = tmp_path / "changes" / "-1" / "000000000001-stopped"
+    batch((9, "x")).write.parquet(str(half_written))
+    (half_written / "_SUCCESS").unlink()
+    assert _rows(table) == {1: "a"}
+    table.apply(batch((1, "b")), 1)
+    assert _rows(table) == {1: "b"}
+    for old in (0, 1):  # repeated after the merge
+        table.apply(batch((1, "late")), old)
+    assert _rows(table) == {1: "b"} and len(list((tmp_path / "merged").iterdir())) == 1
