@@ -10,10 +10,10 @@ share. The plan is the same for every book.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanpool.functions.text import spread_missing
@@ -30,20 +30,19 @@ def share_of(*by: str) -> Column:
 
 
 def join_totals(rows: DataFrame, source: DataFrame, keys: Sequence[str], per_share: Sequence[Column],
-                totals: Sequence[Column]) -> DataFrame:
+                totals: Mapping[str, Column]) -> DataFrame:
     """``rows`` with totals over all rows of ``source`` that have the same ``keys``, NULL being a value like any other.
 
     Both frames carry ``_share``, and ``source`` holds the keys and shares of all
-    ``rows``. ``per_share`` aggregates a share of a key, ``totals`` adds the shares up.
+    ``rows``. ``per_share`` aggregates a share of a key, and each of ``totals``
+    aggregates the key's shares, of which there are at most :data:`KEY_SHARES`.
     """
-    shares = source.groupBy(*keys, "_share").agg(*per_share)
-    total = shares.groupBy(*keys).agg(*totals)
-    named = shares.select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_share").alias("_s_share"))
-    same = lambda left, right: reduce(lambda a, b: a & b, [F.col(left + k).eqNullSafe(F.col(right + k)) for k in keys])
-    total = total.select(*[F.col(k).alias(f"_t_{k}") for k in keys], *[c for c in total.columns if c not in keys])
-    spread = named.join(total, same("_s_", "_t_")).drop(*[f"_t_{k}" for k in keys])
-    on_share = same("", "_s_") & (F.col("_share") == F.col("_s_share"))
-    return rows.join(spread, on_share, "left").drop("_s_share", *[f"_s_{k}" for k in keys])
+    of_key = Window.partitionBy(*keys)
+    shares = source.groupBy(*keys, "_share").agg(*per_share).select(
+        *[F.col(k).alias(f"_s_{k}") for k in keys], F.col("_share").alias("_s_share"),
+        *[total.over(of_key).alias(name) for name, total in totals.items()])
+    on_share = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys], F.col("_share") == F.col("_s_share"))
+    return rows.join(shares, on_share, "left").drop("_s_share", *[f"_s_{k}" for k in keys])
 
 
 def active_loan_count(loans: DataFrame) -> DataFrame:
@@ -58,34 +57,45 @@ def customer_exposure(loans: DataFrame, applicants: DataFrame) -> DataFrame:
 
     Counts are over loan-borrower rows of the same entity sharing the
     borrower's customer number, tax id (id2, else PAN) and unique customer id.
+    Each row becomes one row per key, so that a single aggregation serves them all.
     """
     borrowers = applicants_by_role(applicants).select(
-        "entity", "sz_application_no", "i_applicant_id",
-        F.col("sz_customer_no").alias("app_customer_no"),
+        "entity", "sz_application_no", "i_applicant_id", F.col("sz_customer_no").alias("app_customer_no"),
         F.coalesce("sz_id2", "sz_panno").alias("pan_key"), "sz_ucic")
-    rows = loans.select("entity", "sz_loan_account_no", "sz_application_no",
-                        F.col("sz_customer_no").alias("loan_customer_no"), "principal_outstanding").join(
+    pairs = loans.select("entity", "sz_loan_account_no", "sz_application_no", "sz_customer_no", "principal_outstanding").join(
         borrowers, ["entity", "sz_application_no"])
-    rows = rows.withColumn("_share", share_of("sz_loan_account_no", "i_applicant_id"))
-    out = join_totals(rows, rows, ["entity", "loan_customer_no"], [F.sum("principal_outstanding").alias("_pos")],
-                      [F.sum("_pos").cast("decimal(18,2)").alias("customer_level_pos")])
-    for key, name in (("app_customer_no", "cust_no_lanscount"), ("pan_key", "pan_lanscount"), ("sz_ucic", "ucic_lanscount")):
-        out = join_totals(out, rows, ["entity", key], [F.count(F.lit(1)).alias("_rows")], [F.sum("_rows").alias(name)])
-    return out.select("entity", "sz_loan_account_no", "i_applicant_id", "customer_level_pos",
-                      "cust_no_lanscount", "pan_lanscount", "ucic_lanscount")
-
-
-def customer_npa_count(status: DataFrame) -> DataFrame:
+    names = ("customer_level_pos", "cust_no_lanscount", "pan_lanscount", "ucic_lanscount")
+    keys = dict(zip(names, ("sz_customer_no", "app_customer_no", "pan_key", "sz_ucic")))
+    by_key = pairs.select(
+        "entity", "sz_loan_account_no", "i_applicant_id", "principal_outstanding",
+        F.xxhash64("sz_application_no", "principal_outstanding", *keys.values()).alias("_pair"),
+        share_of("sz_loan_account_no", "i_applicant_id").alias("_share"),
+        F.explode(F.array(*[F.struct(F.lit(name).alias("measure"), F.col(key).alias("key")) for name, key in keys.items()])).alias("_k")
+    ).select("*", "_k.*").drop("_k")
+    totalled = join_totals(by_key, by_key, ["entity", "measure", "key"],
+                           [F.sum("principal_outstanding").alias("_pos"), F.count(F.lit(1)).alias("_rows")],
+                           {"pos": F.sum("_pos"), "rows": F.sum("_rows")})
+    of = lambda name, column: F.max(F.when(F.col("measure") == name, F.col(column)))
+    out = totalled.groupBy("entity", "sz_loan_account_no", "i_applicant_id", "_pair").agg(
+        of(names[0], "pos").cast("decimal(18,2)").alias(names[0]), *[of(name, "rows").alias(name) for name in names[1:]],
+        F.count_if(F.col("measure") == names[0]).cast("int").alias("_copies"))
+    # A pair that the tables hold more than once comes out as often.
+    return out.select("*", F.explode(F.array_repeat(F.lit(0), F.col("_copies")))).select(
+        "entity", "sz_loan_account_no", "i_applicant_id", *names)
+
+
+def customer_npa_count(status: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Per loan and customer number: how many of the customer's loans were ever NPA.
 
-    NULL when none of the customer's rows is flagged exactly 'Y' or 'N'.
+    NULL when none of the customer's rows is flagged exactly 'Y' or 'N'. ``seen``
+    limits the result to its rows, each with a loan and customer number of ``status``.
     """
-    loans = customer_npa_loans(status).withColumn("_share", share_of("sz_loan_account_no"))
-    out = join_totals(loans, loans, ["entity", "sz_customer_no"],
+    flagged = customer_npa_loans(status).withColumn("_share", share_of("sz_loan_account_no"))
+    seen = flagged.drop("_share", "_npa", "_yn") if seen is None else seen
+    out = join_totals(seen.withColumn("_share", share_of("sz_loan_account_no")), flagged, ["entity", "sz_customer_no"],
                       [F.count_if("_npa").alias("_count"), F.max("_yn").alias("_any")],
-                      [F.sum("_count").alias("_count"), F.max("_any").alias("_any")])
-    return out.select("entity", "sz_loan_account_no", "sz_customer_no",
-                      F.when(F.col("_any"), F.col("_count")).cast("long").alias("cust_npa_count"))
+                      {"_npa_loans": F.sum("_count"), "_flagged": F.max("_any")})
+    return out.select(*seen.columns, F.when(F.col("_flagged"), F.col("_npa_loans")).cast("long").alias("cust_npa_count"))
 
 
 def parent_loan(applicants: DataFrame, loans: DataFrame) -> DataFrame:

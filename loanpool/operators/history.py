@@ -11,6 +11,7 @@ which would make Spark expand every row once per window.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,11 +57,13 @@ def dpd_summary(status: DataFrame, dates: ReportingDates) -> DataFrame:
     )
 
 
-def dpd_summary_report(status: DataFrame, dates: ReportingDates, variant: str = "he") -> DataFrame:
+def dpd_summary_report(status: DataFrame, dates: ReportingDates, variant: str = "he",
+                       further: Sequence[Column] = ()) -> DataFrame:
     """Delinquency features in the flag-report form: NULL kept, extra windows.
 
     ``ever`` peaks and NPA are not bounded by the cutoff. In the small-business
-    form ``ever_npa`` is NULL when no row is flagged 'Y' or 'N'.
+    form ``ever_npa`` is NULL when no row is flagged 'Y' or 'N'. ``further``
+    aggregates are taken in the same pass.
     """
     cutoff = lit_date(dates.cutoff)
     d = F.col("i_dpd")
@@ -87,7 +90,7 @@ def dpd_summary_report(status: DataFrame, dates: ReportingDates, variant: str =
                            F.max(F.when(F.col("npa_flag") == "Y", 1).otherwise(0))).cast("int").alias("ever_npa"))
     else:
         aggs.append(F.max(F.when(F.col("npa_flag") == "Y", 1).otherwise(0)).cast("int").alias("ever_npa"))
-    return status.groupBy(*LOAN_KEY).agg(*aggs)
+    return status.groupBy(*LOAN_KEY).agg(*aggs, *further)
 
 
 def month_end_snapshot(status: DataFrame, dates: ReportingDates, live_only: bool = False) -> DataFrame:
@@ -141,7 +144,7 @@ def dpd_history_string(status: DataFrame, dates: ReportingDates) -> DataFrame:
 def customer_npa_loans(status: DataFrame) -> DataFrame:
     """Per (entity, customer, loan): whether the loan was ever flagged 'Y', and
     whether it carries any 'Y' or 'N' flag at all."""
-    return status.groupBy("entity", "sz_customer_no", "sz_loan_account_no").agg(
+    return status.groupBy("entity", "sz_loan_account_no", "sz_customer_no").agg(
         F.max(F.col("npa_flag") == "Y").alias("_npa"),
         F.max(F.col("npa_flag").isin("Y", "N")).alias("_yn"),
     )

@@ -45,6 +45,6 @@ def linked_loan_groups(loans: DataFrame, applications: DataFrame, applicants: Da
     # One group can hold a large part of the book.
     out = join_totals(rows, rows, ["_group"],
                       [F.min("_loan").alias("_first"), F.count("*").alias("_loans"), F.sum("principal_outstanding").alias("_pos")],
-                      [F.min("_first").alias("group_id"), F.sum("_loans").alias("group_loans"), F.sum("_pos").alias("_total")])
+                      {"group_id": F.min("_first"), "group_loans": F.sum("_loans"), "_total": F.sum("_pos")})
     return out.select("entity", "sz_loan_account_no", "group_id", "group_loans",
                       F.coalesce("_total", F.lit(0)).cast("decimal(18,2)").alias("group_principal"))

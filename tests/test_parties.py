@@ -74,7 +74,7 @@ def test_totals_of_a_large_customer_reach_every_row(spark):
     # Made-up rows: customer C0 holds half the rows and the NULL customer a fifth.
     rows = [("E", f"L{i}", "C0" if i % 2 == 0 else (None if i % 5 == 1 else f"C{i % 7 + 1}")) for i in range(400)]
     df = spark.createDataFrame(rows, "entity string, loan string, customer string").withColumn("_share", share_of("loan"))
-    out = join_totals(df, df, ["entity", "customer"], [F.count(F.lit(1)).alias("_n")], [F.sum("_n").alias("n")]).collect()
+    out = join_totals(df, df, ["entity", "customer"], [F.count(F.lit(1)).alias("_n")], {"n": F.sum("_n")}).collect()
     assert sorted(r.loan for r in out) == sorted(r[1] for r in rows)
     assert all(r.n == sum(1 for x in rows if x[2] == r.customer) for r in out)
 
