@@ -2,16 +2,16 @@
 
 Each check is bound to the first tape column whose display header contains a
 given text, so the report follows the layout rather than fixed positions; a
-check whose column is absent is skipped. All scalar checks share one
-aggregation over the tape, turned into report rows with ``inline``; fill
-rates are one more aggregation, and tax-id format checks add a bounded sample
-of bad values (a per-partition top three). Failures come first.
+check whose column is absent is skipped. All checks share one reading of the tape:
+each row is turned into a row per check, and these are counted in one aggregation.
+Failures come first.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,38 +28,27 @@ CONSTRUCTION_VALUES = ("Y", "N", "YES", "NO")
 # Six-digit postcode, and B/C bounce codes joined by dashes.
 PINCODE_PATTERN = r"^[0-9]{6}$"
 BOUNCE_STRING_PATTERN = r"^[BC](-[BC])*$"
-# Checks evaluated per aggregation pass over the tape.
-CHECKS_PER_PASS = 8
 
 
+@dataclass(frozen=True)
+class Check:
+    """A test of every row: ``bad`` tells a failing one, NULL counting as passed.
 
-class _Binder:
-    """Finds tape columns by header text and collects the checks' aggregates."""
-
-    def __init__(self, layout: Sequence[Field], tape: DataFrame):
-        self.layout = list(layout)
-        self.tape = tape
-        self.columns = set(tape.columns)
-        self.aggs: dict[str, Column] = {}
-        self.rows: list[tuple[int, int, str, str, Column, Column, list[str]]] = []
-        self.enums: list[tuple[int, str, Field, bool]] = []
-        self._pending: list[str] = []
-
-    def find(self, text: str) -> tuple[int, Field] | None:
-        text = text.lower()
-        for i, f in enumerate(self.layout, start=1):
-            if text in f.header.lower() and f.name in self.columns:
-                return i, f
-        return None
-
-    def agg(self, name: str, expr: Column) -> Column:
-        self.aggs[name] = expr
-        self._pending.append(name)
-        return F.col(name)
+    ``number`` gives the range shown, ``text`` the examples of bad values, and
+    ``value`` what rows are counted by besides. The check passes if a share of at
+    least ``good_share`` and at least ``good_rows`` rows pass.
+    """
 
-    def add(self, col_no: int, column: str, check: str, passed: Column, detail: Column) -> None:
-        self.rows.append((len(self.rows) + 1, col_no, column, check, passed, detail, self._pending))
-        self._pending = []
+    column_number: int
+    column_name: str
+    name: str
+    bad: Column
+    number: Column | None = None
+    text: Column | None = None
+    value: Column | None = None
+    good_share: float = 1.0
+    good_rows: int = 0
+    not_applicable: bool = False
 
 
 def _num(f: Field) -> Column:
@@ -71,219 +60,104 @@ def _text(f: Field) -> Column:
     return F.trim(F.col(f.name).cast("string"))
 
 
-def _fmt(pattern: str, *cols: Column) -> Column:
-    return F.format_string(pattern, *[F.coalesce(c.cast("string"), F.lit("NULL")) for c in cols])
-
-
-def _range_check(b: _Binder, text: str, col_no: int, check: str, lo: float | None, hi: float | None,
-                 lo_open: bool = False) -> None:
-    found = b.find(text)
-    if not found:
-        return
-    _, f = found
-    v = _num(f)
-    bad = F.lit(False)
-    if lo is not None:
-        bad = bad | ((v <= lo) if lo_open else (v < lo))
-    if hi is not None:
-        bad = bad | (v > hi)
-    key = f"r{len(b.rows)}"
-    n_bad = b.agg(f"{key}_bad", F.count_if(bad))
-    lo_v = b.agg(f"{key}_min", F.round(F.min(v), 4))
-    hi_v = b.agg(f"{key}_max", F.round(F.max(v), 4))
-    b.add(col_no, f.header, check, n_bad == 0, _fmt("min=%s, max=%s, bad=%s", lo_v, hi_v, n_bad))
-
-
-def _sign_check(b: _Binder, text: str, col_no: int, check: str, strict: bool) -> None:
-    found = b.find(text)
-    if not found:
-        return
-    _, f = found
-    v = _num(f)
-    key = f"s{len(b.rows)}"
-    n_bad = b.agg(f"{key}_bad", F.count_if((v <= 0) if strict else (v < 0)))
-    lo_v = b.agg(f"{key}_min", F.min(v))
-    hi_v = b.agg(f"{key}_max", F.max(v))
-    b.add(col_no, f.header, check, n_bad == 0, _fmt("min=%s, max=%s, bad=%s", lo_v, hi_v, n_bad))
-
-
-def _enum_check(b: _Binder, text: str, col_no: int, check: str, allowed: Sequence[str], upper: bool = False) -> None:
-    found = b.find(text)
-    if not found:
-        return
-    _, f = found
-    v = F.upper(_text(f)) if upper else _text(f)
-    key = f"e{len(b.rows)}"
-    n_bad = b.agg(f"{key}_bad", F.count_if(v.isNotNull() & ~v.isin(*allowed)))
-    b.add(col_no, f.header, check, n_bad == 0, _fmt("bad=%s", n_bad))
-    b.enums.append((col_no, check, f, upper))
-
-
-def _enum_value_rows(tape: DataFrame, enums: list) -> list[DataFrame]:
-    """Per enum check, all its values with counts, most frequent first.
-    """
-    parts = []
-    for col_no, check, f, upper in enums:
-        v = F.upper(_text(f)) if upper else _text(f)
-        counts = (tape.select(v.alias("v")).filter(F.col("v").isNotNull()).groupBy("v").count()
-                  .withColumn("order", F.struct(-F.col("count"), "v")))
-        parts.append(counts.agg(
-            F.lit(col_no).alias("column_number"), F.lit(check).alias("check_name"),
-            F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("order", F.concat(F.col("v"), F.lit("="), F.col("count").cast("string")).alias("text")))),
-                                     lambda x: x["text"]), ", ")
-            .alias("_values")))
-    return parts
-
-
-def _pattern_check(b: _Binder, text: str, col_no: int, check: str, pattern: str) -> None:
-    found = b.find(text)
-    if not found:
-        return
-    _, f = found
-    v = _text(f)
-    key = f"p{len(b.rows)}"
-    n_bad = b.agg(f"{key}_bad", F.count_if(v.isNotNull() & ~v.rlike(pattern)))
-    n = b.agg(f"{key}_n", F.count(v))
-    b.add(col_no, f.header, check, n_bad == 0, _fmt("%s non-null, %s malformed", n, n_bad))
-
-
-def _coverage_check(b: _Binder, text: str, col_no: int, check: str, share: float) -> None:
-    found = b.find(text)
-    if not found:
-        return
-    _, f = found
-    key = f"c{len(b.rows)}"
-    filled = b.agg(f"{key}_filled", F.count(F.col(f.name)))
-    total = b.agg(f"{key}_rows", F.count(F.lit(1)))
-    b.add(col_no, f.header, check, filled >= F.floor(total * share), _fmt("%s/%s filled", filled, total))
-
-
-def _scalar_checks(b: _Binder, as_of: dt.date) -> None:
-    loan = b.find("loan no")
-    if loan:
-        _, f = loan
-        rows = b.agg("dup_rows", F.count(F.lit(1)))
-        distinct = b.agg("dup_distinct", F.countDistinct(F.col(f.name)) + F.coalesce(F.max(F.col(f.name).isNull()).cast("long"), F.lit(0)))
-        b.add(2, "Loan No.", "No Duplicates", rows - distinct == 0, _fmt("%s duplicates", rows - distinct))
-    for text, col_no in (("originated cibil", 106), ("current cibil", 107)):
-        found = b.find(text)
-        if found:
-            _, f = found
-            v = _num(f)
-            key = f"cibil{col_no}"
-            valid = b.agg(f"{key}_valid", F.count(v))
-            nulls = b.agg(f"{key}_null", F.count_if(F.col(f.name).isNull()))
-            bad = b.agg(f"{key}_bad", F.count_if((v < 300) | (v > 900)))
-            b.add(col_no, f.header, "CIBIL Range (300-900)", bad == 0,
-                  _fmt("%s valid, %s null, %s out of range", valid, nulls, bad))
-    _range_check(b, "current roi", 81, "ROI Range (1-40%)", 1, 40)
-    _range_check(b, "current ltv", 91, "Current LTV Range (0-150%)", 0, 150)
-    _range_check(b, "time of original sanction", 92, "Sanction LTV Range (0-100%)", 0, 100)
-    _sign_check(b, "sanctioned amount", 76, "Sanction Amount > 0", strict=True)
-    _sign_check(b, "principal o/s", 82, "Principal O/s >= 0", strict=False)
-    disb, sanc = b.find("disbursed amount"), b.find("sanctioned amount")
-    if disb and sanc:
-        over = b.agg("disb_over", F.count_if(_num(disb[1]) > _num(sanc[1]) * 1.05))
-        b.add(77, "Disbursed vs Sanctioned", "Disbursed <= Sanctioned (+5%)", over == 0,
-              _fmt("%s loans where disbursed > sanctioned + 5%%", over))
-    bal, ten = b.find("balance tenure"), b.find("sanctioned tenure")
-    if bal and ten:
-        over = b.agg("tenure_over", F.count_if(_num(bal[1]) > _num(ten[1])))
-        b.add(79, "Balance vs Sanction Tenure", "Balance <= Sanctioned Tenure", over == 0,
-              _fmt("%s loans with balance tenure > sanctioned tenure", over))
-    _range_check(b, "financial applicant age", 127, "Age Range (18-80 yrs)", 18, 80)
-    _range_check(b, "foir", 128, "FOIR Range (0-1)", 0, 1, lo_open=True)
-    _sign_check(b, "annual income", 129, "Annual Income > 0", strict=True)
-    _pattern_check(b, "bounce dpd string for last 12", 123, "Bounce String Format (B/C pattern)",
-                   BOUNCE_STRING_PATTERN)
-    _pattern_check(b, "gross bounce string", 124, "Bounce String Format (B/C pattern)", BOUNCE_STRING_PATTERN)
-    _sign_check(b, "max ever dpd", 126, "Max DPD >= 0", strict=False)
-    _sign_check(b, "overdue amt", 83, "Overdue Amt >= 0", strict=False)
-    _enum_check(b, "gender for primary", 7, "Gender Enum (M/F/O)", GENDER_CODES, upper=True)
-    _enum_check(b, "fully disbursed", 74, "Fully Disbursed (Yes/No)", YES_NO_VALUES)
-    _enum_check(b, "restructured flag", 115, "Restructured Flag (Yes/No)", YES_NO_VALUES)
-    _enum_check(b, "loan became npa", 119, "NPA Flag (Y/N)", YES_NO_VALUES)
-    _enum_check(b, "pdd status complete", 108, "PDD Complete (Y/N)", Y_N_VALUES)
-    pmay = b.find("pmay flag")
-    if pmay:
-        non_n = b.agg("pmay_bad", F.count_if(~_text(pmay[1]).eqNullSafe(F.lit("N"))))
-        b.add(111, pmay[1].header, "PMAY Flag = 'N' (all HE)", non_n == 0, _fmt("%s rows not 'N'", non_n))
-    sanction = b.find("sanctioned date")
-    if sanction:
-        d = F.col(sanction[1].name).cast("string").try_cast("date")
-        future = b.agg("date_future", F.count_if(d > lit_date(as_of)))
-        old = b.agg("date_old", F.count_if(d < lit_date(SANCTION_DATE_FLOOR)))
-        missing = b.agg("date_null", F.count_if(d.isNull()))
-        b.add(71, sanction[1].header, "Sanction Date (2010-today)", (future == 0) & (old == 0),
-              _fmt("future=%s, before-2010=%s, null=%s", future, old, missing))
-    first, last = b.find("first disbursement"), b.find("last disbursement")
-    if first and last:
-        bad = b.agg("disb_order", F.count_if(F.col(first[1].name).cast("date") > F.col(last[1].name).cast("date")))
-        b.add(72, "Disbursement Dates", "First Disb <= Last Disb", bad == 0,
-              _fmt("%s loans where first disb > last disb", bad))
-    _sign_check(b, "collateral  value", 98, "Collateral Value > 0", strict=True)
-    _sign_check(b, "current emi", 89, "Current EMI > 0", strict=True)
-    name = b.find("customer name (primary")
-    if name:
-        nulls = b.agg("name_null", F.count_if(F.col(name[1].name).isNull()))
-        b.add(6, name[1].header, "Primary Applicant Name not null", nulls == 0, _fmt("%s nulls", nulls))
-    _pattern_check(b, "zip code", 18, "Pincode Format (6 digits)", PINCODE_PATTERN)
-    _pattern_check(b, "pincode of property", 103, "Property Pincode Format (6 digits)", PINCODE_PATTERN)
-    _enum_check(b, "under construction", 96, "Under Construction (Y/N)", CONSTRUCTION_VALUES, upper=True)
-    _coverage_check(b, "cersai id", 131, "CERSAI ID fill rate (>=85%)", 0.85)
-    _coverage_check(b, "gross bounce string", 124, "Bounce String (inception) coverage (>=80%)", 0.80)
-
-
-def _fill_rows(tape: DataFrame, layout: Sequence[Field], input_columns: Sequence[str]) -> DataFrame:
-    """Fill rate per column; a placeholder or an unavailable column passes as not applicable.
-
-    One aggregation counts every column; the counts are unpivoted to one row
-    per column and joined to the layout's small metadata frame.
-    """
-    columns = set(tape.columns)
-    present = [(i, f) for i, f in enumerate(layout, start=1) if f.name in columns]
-    counts = tape.agg(F.count(F.lit(1)).alias("_n"),
-                      *[F.count(F.col(f.name)).alias(f"_f{i}") for i, f in present])
-    filled = counts.unpivot("_n", [f"_f{i}" for i, _ in present], "_key", "filled")
-    meta = tape.sparkSession.createDataFrame(
-        [(f"_f{i}", i, f.header, f.kind == "empty" or not field_available(f, input_columns))
-         for i, f in present],
-        "_key string, column_number int, column_name string, not_applicable boolean")
-    rows = meta.join(filled, "_key")
-    pct = F.round(F.try_divide(F.col("filled") * 100.0, F.col("_n")), 1)
-    detail = F.when(F.col("not_applicable"), _fmt("N/A (no source) - %s/%s filled", F.col("filled"), F.col("_n"))) \
-        .otherwise(_fmt("%s/%s (%s%%)", F.col("filled"), F.col("_n"), pct))
-    passed = F.col("not_applicable") | (F.col("filled") > 0)
-    return rows.select(F.lit(0).alias("check_number"), "column_number", "column_name",
-                       F.lit("Fill Rate").alias("check_name"),
-                       F.when(passed, "PASS").otherwise("FAIL").alias("status"), detail.alias("detail"))
-
-
-def _pan_rows(tape: DataFrame, layout: Sequence[Field]) -> list[DataFrame]:
-    parts = []
-    columns = set(tape.columns)
+def fill_checks(layout: Sequence[Field], columns: Sequence[str], input_columns: Sequence[str]) -> list[Check]:
+    """A column must be filled at least once, unless the book has no source for it."""
+    return [Check(i, f.header, "Fill Rate", F.col(f.name).isNull(), good_share=0.0, good_rows=1,
+                  not_applicable=f.kind == "empty" or not field_available(f, input_columns))
+            for i, f in enumerate(layout, start=1) if f.name in columns]
+
+
+def value_checks(layout: Sequence[Field], columns: Sequence[str], as_of: dt.date) -> list[Check]:
+    """Formats, ranges, allowed values and comparisons, each for the column whose header contains a text."""
+    checks: list[Check] = []
+
+    def find(text: str) -> Field | None:
+        return next((f for f in layout if text in f.header.lower() and f.name in columns), None)
+
+    def add(texts: str | tuple[str, ...], column_number: int, name: str, bad: Callable[..., Column], **shown) -> None:
+        """Add a check of the columns found by ``texts``; it is left out if one is missing."""
+        found = [find(t) for t in ((texts,) if isinstance(texts, str) else texts)]
+        if all(found):
+            checks.append(Check(column_number, found[0].header, name, bad(*found),
+                                **{k: v(*found) if callable(v) else v for k, v in shown.items()}))
+
+    for text, number, name, low, high in (
+            ("originated cibil", 106, "CIBIL Range (300-900)", 300, 900), ("current cibil", 107, "CIBIL Range (300-900)", 300, 900),
+            ("current roi", 81, "ROI Range (1-40%)", 1, 40), ("current ltv", 91, "Current LTV Range (0-150%)", 0, 150),
+            ("time of original sanction", 92, "Sanction LTV Range (0-100%)", 0, 100),
+            ("financial applicant age", 127, "Age Range (18-80 yrs)", 18, 80)):
+        add(text, number, name, lambda f, low=low, high=high: ~_num(f).between(low, high), number=_num)
+    add("foir", 128, "FOIR Range (0-1)", lambda f: (_num(f) <= 0) | (_num(f) > 1), number=_num)
+    for text, number, name in (("sanctioned amount", 76, "Sanction Amount > 0"), ("annual income", 129, "Annual Income > 0"),
+                               ("collateral  value", 98, "Collateral Value > 0"), ("current emi", 89, "Current EMI > 0")):
+        add(text, number, name, lambda f: _num(f) <= 0, number=_num)
+    for text, number, name in (("principal o/s", 82, "Principal O/s >= 0"), ("max ever dpd", 126, "Max DPD >= 0"),
+                               ("overdue amt", 83, "Overdue Amt >= 0")):
+        add(text, number, name, lambda f: _num(f) < 0, number=_num)
+    add(("disbursed amount", "sanctioned amount"), 77, "Disbursed <= Sanctioned (+5%)", lambda d, s: _num(d) > _num(s) * 1.05)
+    add(("balance tenure", "sanctioned tenure"), 79, "Balance <= Sanctioned Tenure", lambda b, t: _num(b) > _num(t))
+    add(("first disbursement", "last disbursement"), 72, "First Disb <= Last Disb",
+        lambda first, last: F.col(first.name).cast("date") > F.col(last.name).cast("date"))
+    day = lambda f: F.col(f.name).cast("string").try_cast("date")
+    add("sanctioned date", 71, "Sanction Date (2010-today)", lambda f: ~day(f).between(lit_date(SANCTION_DATE_FLOOR), lit_date(as_of)), text=_text)
+    for text, number, name, pattern in (
+            ("bounce dpd string for last 12", 123, "Bounce String Format (B/C pattern)", BOUNCE_STRING_PATTERN),
+            ("gross bounce string", 124, "Bounce String Format (B/C pattern)", BOUNCE_STRING_PATTERN),
+            ("zip code", 18, "Pincode Format (6 digits)", PINCODE_PATTERN),
+            ("pincode of property", 103, "Property Pincode Format (6 digits)", PINCODE_PATTERN)):
+        add(text, number, name, lambda f, pattern=pattern: ~_text(f).rlike(pattern), text=_text)
     for i, f in enumerate(layout, start=1):
-        h = f.header.lower()
-        if "pan" not in h or "number" not in h or f.name not in columns:
-            continue
-        v = strip_ws(F.col(f.name).cast("string"))
-        values = tape.select(v.alias("v")).filter(F.col("v").isNotNull())
-        stats = values.agg(F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("v").rlike(PAN_PATTERN)).alias("_bad"),
-                           F.lit(None).cast("string").alias("_samples"))
-        sample = (values.filter(~F.col("v").rlike(PAN_PATTERN)).orderBy("v").limit(3)
-                  .agg(F.lit(None).cast("long").alias("_n"), F.lit(None).cast("long").alias("_bad"),
-                       F.array_join(F.collect_list("v"), ", ").alias("_samples")))
-        # Counts and samples are one row each; stacking them and taking each value avoids a join.
-        both = stats.unionByName(sample).agg(F.max("_n").alias("_n"), F.max("_bad").alias("_bad"),
-                                             F.first("_samples", ignorenulls=True).alias("_samples"))
-        detail = F.concat(F.col("_bad").cast("string"), F.lit(" invalid PANs"),
-                          F.when(F.col("_bad") > 0, F.concat(F.lit(": "), F.col("_samples"))).otherwise(F.lit("")))
-        part = both.filter(F.col("_n") > 0).select(
-            F.lit(0).alias("check_number"), F.lit(i).alias("column_number"),
-            F.lit(f.header).alias("column_name"), F.lit("PAN Format (XXXXX9999X)").alias("check_name"),
-            F.when(F.col("_bad") == 0, "PASS").otherwise("FAIL").alias("status"), detail.alias("detail"))
-        parts.append(part)
-    return parts
+        if "pan" in f.header.lower() and "number" in f.header.lower() and f.name in columns:
+            pan = strip_ws(F.col(f.name).cast("string"))
+            checks.append(Check(i, f.header, "PAN Format (XXXXX9999X)", ~pan.rlike(PAN_PATTERN), text=pan))
+    upper = lambda f: F.upper(_text(f))
+    for text, number, name, allowed, shown in (
+            ("gender for primary", 7, "Gender Enum (M/F/O)", GENDER_CODES, upper),
+            ("fully disbursed", 74, "Fully Disbursed (Yes/No)", YES_NO_VALUES, _text),
+            ("restructured flag", 115, "Restructured Flag (Yes/No)", YES_NO_VALUES, _text),
+            ("loan became npa", 119, "NPA Flag (Y/N)", YES_NO_VALUES, _text),
+            ("pdd status complete", 108, "PDD Complete (Y/N)", Y_N_VALUES, _text),
+            ("under construction", 96, "Under Construction (Y/N)", CONSTRUCTION_VALUES, upper)):
+        add(text, number, name, lambda f, allowed=allowed, shown=shown: ~shown(f).isin(*allowed), text=shown, value=shown)
+    add("pmay flag", 111, "PMAY Flag = 'N' (all HE)", lambda f: ~_text(f).eqNullSafe(F.lit("N")), text=_text)
+    add("customer name (primary", 6, "Primary Applicant Name not null", lambda f: F.col(f.name).isNull())
+    add("cersai id", 131, "CERSAI ID fill rate (>=85%)", lambda f: F.col(f.name).isNull(), good_share=0.85)
+    add("gross bounce string", 124, "Bounce String (inception) coverage (>=80%)", lambda f: F.col(f.name).isNull(), good_share=0.80)
+    return checks
+
+
+def tape_profile(tape: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Row counts of every check in one reading of the tape, in which each row becomes a row per check.
+
+    Counts, extremes and examples are all sums, minima or maxima, so profiles of
+    several tapes can be stacked and merged with :func:`merge_profiles`.
+    """
+    none = F.lit(None)
+    seen = F.inline(F.array(*[F.struct(
+        F.lit(i).alias("check_id"), F.coalesce(check.bad, F.lit(False)).alias("bad"),
+        (none if check.number is None else check.number).cast("double").alias("number"),
+        (none if check.text is None else check.text).cast("string").alias("text"),
+        (none if check.value is None else check.value).cast("string").alias("value")) for i, check in enumerate(checks)]))
+    # The least bad value of each of three parts: up to three examples, whatever the number of bad values.
+    example = lambda part: F.min(F.when(F.col("bad") & (F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(3)) == part), F.col("text")))
+    return tape.select(seen).groupBy("check_id", "value").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if("bad").alias("bad_rows"), F.min("number").alias("lowest"),
+        F.max("number").alias("highest"), *[example(part).alias(f"example_{part + 1}") for part in range(3)])
+
+
+def merge_profiles(profile: DataFrame, *keys: str) -> DataFrame:
+    """One row per value of ``keys`` (``check_id``, ``value``) from stacked profiles."""
+    return profile.groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("row_count", "bad_rows")], F.min("lowest").alias("lowest"), F.max("highest").alias("highest"),
+        *[F.min(c).alias(c) for c in ("example_1", "example_2", "example_3")])
+
+
+def value_counts(profile: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """A row for each value that the checks of allowed values met, with its number of rows and whether it is allowed."""
+    listed = profile.sparkSession.createDataFrame(
+        [(i, c.column_number, c.name) for i, c in enumerate(checks) if c.value is not None], "check_id int, column_number int, check_name string")
+    return merge_profiles(profile.where("value is not null"), "check_id", "value").join(F.broadcast(listed), "check_id").select(
+        "column_number", "check_name", "value", "row_count", (F.col("bad_rows") == 0).alias("allowed"))
 
 
 def tape_quality_report(tape: DataFrame, layout: Sequence[Field], as_of: dt.date,
@@ -292,44 +166,41 @@ def tape_quality_report(tape: DataFrame, layout: Sequence[Field], as_of: dt.date
 
     ``tape`` is a rendered tape (snake_case columns) and ``layout`` its layout;
     ``input_columns`` are the joined inputs it was rendered from, used to treat
-    columns the book cannot fill as not applicable in the fill-rate check. The
-    checks scan the tape several times, so pass a written tape rather than the
-    plan that builds it.
+    columns the book cannot fill as not applicable in the fill-rate check. The tape
+    is read once for all checks and once more, in one column, for repeated loans, so
+    pass a written tape rather than the plan that builds it.
     """
-    b = _Binder(layout, tape)
-    _scalar_checks(b, as_of)
-    parts = [_fill_rows(tape, layout, input_columns or tape.columns)]
-    # Checks are aggregated a few at a time: one aggregation holding every check
-    # would generate more code than a single compiled method may hold.
-    for start in range(0, len(b.rows), CHECKS_PER_PASS):
-        group = b.rows[start:start + CHECKS_PER_PASS]
-        names = [n for row in group for n in row[6]]
-        stats = tape.agg(*[b.aggs[n].alias(n) for n in names])
-        parts.append(stats.select(F.inline(F.array(*[
-            F.struct(F.lit(0).alias("check_number"), F.lit(col_no).alias("column_number"),
-                     F.lit(column).alias("column_name"), F.lit(check).alias("check_name"),
-                     F.when(F.coalesce(passed, F.lit(False)), "PASS").otherwise("FAIL").alias("status"),
-                     detail.alias("detail"))
-            for _, col_no, column, check, passed, detail, _ in group]))))
-    parts += _pan_rows(tape, layout)
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    values = _enum_value_rows(tape, b.enums)
-    if values:
-        listed = values[0]
-        for p in values[1:]:
-            listed = listed.unionByName(p)
-        report = (report.join(listed, ["column_number", "check_name"], "left")
-                  .withColumn("detail", F.when(F.col("_values").isNull(), F.col("detail"))
-                              .otherwise(F.concat(F.col("detail"), F.lit(", values: "), F.col("_values"))))
-                  .drop("_values"))
-    order = F.struct(F.when(F.col("status") == "FAIL", 0).otherwise(1), "column_number", "check_name", "detail")
-    numbered = report.withColumn("_order", order)
+    checks = fill_checks(layout, tape.columns, input_columns or tape.columns) + value_checks(layout, tape.columns, as_of)
+    profile = tape_profile(tape, checks)
+    loan = next((f for f in layout if "loan no" in f.header.lower() and f.name in tape.columns), None)
+    if loan:
+        number = F.col(loan.name)
+        distinct = F.countDistinct(number) + F.coalesce(F.max(number.isNull()).cast("long"), F.lit(0))
+        repeats = tape.agg(F.count(F.lit(1)).alias("row_count"), (F.count(F.lit(1)) - distinct).alias("bad_rows")).withColumn("check_id", F.lit(len(checks)))
+        profile = profile.unionByName(repeats, allowMissingColumns=True)
+        checks = [*checks, Check(2, loan.header, "No Duplicates", F.lit(False))]
+    return profile_report(profile, checks)
+
+
+def profile_report(profile: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The verdict on each of ``checks`` from a profile taken with them."""
+    known = profile.sparkSession.createDataFrame(
+        [(i, c.column_number, c.column_name, c.name, c.good_share, c.good_rows, c.not_applicable) for i, c in enumerate(checks)],
+        "check_id int, column_number int, column_name string, check_name string, good_share double, good_rows int, not_applicable boolean")
+    found = known.join(merge_profiles(profile, "check_id"), "check_id", "left").fillna(0, ["row_count", "bad_rows"])
+    good, is_fill = F.col("row_count") - F.col("bad_rows"), F.col("check_name") == "Fill Rate"
+    passed = F.col("not_applicable") | ((good >= F.floor(F.col("row_count") * F.col("good_share"))) & (good >= F.col("good_rows")))
+    examples = F.concat_ws(", ", "example_1", "example_2", "example_3")
+    detail = F.concat(
+        F.when(F.col("not_applicable"), "N/A (no source) - ").otherwise(""),
+        F.when(is_fill, F.format_string("%d of %d rows filled", good, "row_count"))
+        .otherwise(F.format_string("%d of %d rows fail", "bad_rows", "row_count")),
+        F.when(F.col("lowest").isNotNull(), F.format_string(", values from %s to %s", F.round("lowest", 4).cast("string"), F.round("highest", 4).cast("string"))).otherwise(""),
+        F.when(examples != "", F.concat(F.lit(", such as "), examples)).otherwise(""))
+    judged = found.select("column_number", "column_name", "check_name", F.when(passed, "PASS").otherwise("FAIL").alias("status"), detail.alias("detail"))
     # The report holds one row per check (a few hundred at most), so one ordered window is cheap.
-    return numbered.select(
-        F.row_number().over(Window.orderBy("_order")).cast("int").alias("check_number"),
-        "column_number", "column_name", "check_name", "status", "detail").orderBy("check_number")
+    order = Window.orderBy(F.when(F.col("status") == "FAIL", 0).otherwise(1), "column_number", "check_name", "detail")
+    return judged.select(F.row_number().over(order).cast("int").alias("check_number"), "*").orderBy("check_number")
 
 
 def bulk_tape_checks(tape: DataFrame) -> DataFrame:

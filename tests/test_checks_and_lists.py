@@ -206,3 +206,19 @@ def test_command_line_runs_a_job_and_refuses_to_replace_output(spark, small_book
     assert spark.read.parquet(out).count() == jobs.dpd_summary(spark, small_book_dir).count()
     with pytest.raises(Exception, match="already exists"):
         main(["run", "dpd_summary", "--book", small_book_dir, "--out", out])
+
+
+def test_profiles_merge_and_values_are_rows(spark):
+    """Made-up rows: two halves of a tape give the profile of the whole."""
+    rows = spark.createDataFrame([(i, str(i % 50), "M" if i % 3 else "x") for i in range(300)], "sl_no int, rate string, sex string")
+    layout = [layouts.take("Current ROI", "rate"), layouts.take("Gender for Primary", "sex")]
+    checks = tape_quality.value_checks(layout, rows.columns, AS_OF)
+    assert [c.name for c in checks] == ["ROI Range (1-40%)", "Gender Enum (M/F/O)"]
+    whole = tape_quality.tape_profile(rows, checks)
+    halves = tape_quality.tape_profile(rows.where("sl_no < 100"), checks).union(tape_quality.tape_profile(rows.where("sl_no >= 100"), checks))
+    report = tape_quality.profile_report(whole, checks).collect()
+    assert report == tape_quality.profile_report(halves, checks).collect()
+    assert {r.column_number: r.detail for r in report} == {
+        81: "60 of 300 rows fail, values from 0.0 to 49.0", 7: "100 of 300 rows fail, such as X"}
+    assert sorted(tape_quality.value_counts(halves, checks).collect()) == [
+        (7, "Gender Enum (M/F/O)", "M", 200, True), (7, "Gender Enum (M/F/O)", "X", 100, False)]
