@@ -34,9 +34,9 @@ BOUNCE_STRING_PATTERN = r"^[BC](-[BC])*$"
 class Check:
     """A test of every row: ``bad`` tells a failing one, NULL counting as passed.
 
-    ``number`` gives the range shown, ``text`` the examples of bad values, and
-    ``value`` what rows are counted by besides. The check passes if a share of at
-    least ``good_share`` and at least ``good_rows`` rows pass.
+    ``number`` gives the range shown and ``text`` the bad values, each of which is
+    counted; with ``counts_all``, good values are counted too. The check passes if a
+    share of at least ``good_share`` and at least ``good_rows`` rows pass.
     """
 
     column_number: int
@@ -45,7 +45,7 @@ class Check:
     bad: Column
     number: Column | None = None
     text: Column | None = None
-    value: Column | None = None
+    counts_all: bool = False
     good_share: float = 1.0
     good_rows: int = 0
     not_applicable: bool = False
@@ -118,7 +118,7 @@ def value_checks(layout: Sequence[Field], columns: Sequence[str], as_of: dt.date
             ("loan became npa", 119, "NPA Flag (Y/N)", YES_NO_VALUES, _text),
             ("pdd status complete", 108, "PDD Complete (Y/N)", Y_N_VALUES, _text),
             ("under construction", 96, "Under Construction (Y/N)", CONSTRUCTION_VALUES, upper)):
-        add(text, number, name, lambda f, allowed=allowed, shown=shown: ~shown(f).isin(*allowed), text=shown, value=shown)
+        add(text, number, name, lambda f, allowed=allowed, shown=shown: ~shown(f).isin(*allowed), text=shown, counts_all=True)
     add("pmay flag", 111, "PMAY Flag = 'N' (all HE)", lambda f: ~_text(f).eqNullSafe(F.lit("N")), text=_text)
     add("customer name (primary", 6, "Primary Applicant Name not null", lambda f: F.col(f.name).isNull())
     add("cersai id", 131, "CERSAI ID fill rate (>=85%)", lambda f: F.col(f.name).isNull(), good_share=0.85)
@@ -127,36 +127,33 @@ def value_checks(layout: Sequence[Field], columns: Sequence[str], as_of: dt.date
 
 
 def tape_profile(tape: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Row counts of every check in one reading of the tape, in which each row becomes a row per check.
+    """Row counts per check and counted value in one reading of the tape, in which each row becomes a row per check.
 
-    Counts, extremes and examples are all sums, minima or maxima, so profiles of
-    several tapes can be stacked and merged with :func:`merge_profiles`.
+    Counts and extremes are all sums, minima or maxima, so profiles of several tapes
+    can be stacked and merged with :func:`merge_profiles`.
     """
-    none = F.lit(None)
-    seen = F.inline(F.array(*[F.struct(
-        F.lit(i).alias("check_id"), F.coalesce(check.bad, F.lit(False)).alias("bad"),
-        (none if check.number is None else check.number).cast("double").alias("number"),
-        (none if check.text is None else check.text).cast("string").alias("text"),
-        (none if check.value is None else check.value).cast("string").alias("value")) for i, check in enumerate(checks)]))
-    # The least bad value of each of three parts: up to three examples, whatever the number of bad values.
-    example = lambda part: F.min(F.when(F.col("bad") & (F.pmod(F.crc32(F.col("text").cast("binary")), F.lit(3)) == part), F.col("text")))
-    return tape.select(seen).groupBy("check_id", "value").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_if("bad").alias("bad_rows"), F.min("number").alias("lowest"),
-        F.max("number").alias("highest"), *[example(part).alias(f"example_{part + 1}") for part in range(3)])
-
-
-def merge_profiles(profile: DataFrame, *keys: str) -> DataFrame:
-    """One row per value of ``keys`` (``check_id``, ``value``) from stacked profiles."""
-    return profile.groupBy(*keys).agg(
-        *[F.sum(c).alias(c) for c in ("row_count", "bad_rows")], F.min("lowest").alias("lowest"), F.max("highest").alias("highest"),
-        *[F.min(c).alias(c) for c in ("example_1", "example_2", "example_3")])
+    cells = []
+    for i, check in enumerate(checks):
+        bad = F.coalesce(check.bad, F.lit(False))
+        number = F.lit(None) if check.number is None else check.number
+        value = F.lit(None) if check.text is None else check.text if check.counts_all else F.when(bad, check.text)
+        cells += [F.lit(i), bad, number.cast("double"), value.cast("string")]
+    seen = tape.select(F.stack(F.lit(len(checks)), *cells).alias("check_id", "bad", "number", "value"))
+    return seen.groupBy("check_id", "value").agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_if("bad").alias("bad_rows"), F.min("number").alias("lowest"), F.max("number").alias("highest"))
+
+
+def merge_profiles(profile: DataFrame, *further: Column, keys: Sequence[str] = ("check_id", "value")) -> DataFrame:
+    """One row per ``keys`` from stacked profiles."""
+    return profile.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("row_count", "bad_rows")],
+                                      F.min("lowest").alias("lowest"), F.max("highest").alias("highest"), *further)
 
 
 def value_counts(profile: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """A row for each value that the checks of allowed values met, with its number of rows and whether it is allowed."""
     listed = profile.sparkSession.createDataFrame(
-        [(i, c.column_number, c.name) for i, c in enumerate(checks) if c.value is not None], "check_id int, column_number int, check_name string")
-    return merge_profiles(profile.where("value is not null"), "check_id", "value").join(F.broadcast(listed), "check_id").select(
+        [(i, c.column_number, c.name) for i, c in enumerate(checks) if c.counts_all], "check_id int, column_number int, check_name string")
+    return merge_profiles(profile.where("value is not null")).join(F.broadcast(listed), "check_id").select(
         "column_number", "check_name", "value", "row_count", (F.col("bad_rows") == 0).alias("allowed"))
 
 
@@ -187,10 +184,13 @@ def profile_report(profile: DataFrame, checks: Sequence[Check]) -> DataFrame:
     known = profile.sparkSession.createDataFrame(
         [(i, c.column_number, c.column_name, c.name, c.good_share, c.good_rows, c.not_applicable) for i, c in enumerate(checks)],
         "check_id int, column_number int, column_name string, check_name string, good_share double, good_rows int, not_applicable boolean")
-    found = known.join(merge_profiles(profile, "check_id"), "check_id", "left").fillna(0, ["row_count", "bad_rows"])
+    # The least bad value of each of three parts: up to three examples, however many bad values there are.
+    part = F.when(F.col("bad_rows") > 0, F.pmod(F.crc32(F.col("value").cast("binary")), F.lit(3)))
+    examples = [F.min(F.when(part == k, F.col("value"))).alias(f"example_{k}") for k in range(3)]
+    found = known.join(merge_profiles(profile, *examples, keys=["check_id"]), "check_id", "left").fillna(0, ["row_count", "bad_rows"])
     good, is_fill = F.col("row_count") - F.col("bad_rows"), F.col("check_name") == "Fill Rate"
     passed = F.col("not_applicable") | ((good >= F.floor(F.col("row_count") * F.col("good_share"))) & (good >= F.col("good_rows")))
-    examples = F.concat_ws(", ", "example_1", "example_2", "example_3")
+    examples = F.concat_ws(", ", "example_0", "example_1", "example_2")
     detail = F.concat(
         F.when(F.col("not_applicable"), "N/A (no source) - ").otherwise(""),
         F.when(is_fill, F.format_string("%d of %d rows filled", good, "row_count"))
