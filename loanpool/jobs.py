@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanpool.functions.dates import ReportingDates
-from loanpool.operators import (cash_flows, collateral, customer, history, linked, membership, parties, quality, serial,
-                                universe)
+from loanpool.operators import (cash_flows, collateral, conduct, customer, history, linked, membership, parties, quality,
+                                receipts, serial, universe)
 from loanpool.plans import (flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, tape_quality,
                             upload_bundle)
 from loanpool.session import run_folder
@@ -147,6 +147,25 @@ def status_as_of(spark: SparkSession, book_dir: str, as_of: dt.date | None = Non
     return history.status_as_of(_book(spark, book_dir).status_monthly, _dates(as_of))
 
 
+def rolling_dpd_peaks(spark: SparkSession, book_dir: str) -> DataFrame:
+    """The worst delay of each loan over the 6, 12 and 18 months before every month end."""
+    return conduct.rolling_dpd_peaks(_book(spark, book_dir).status_monthly)
+
+
+def bounce_outcomes(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How each bounced instalment's loan stood before, and whether it fell behind soon after."""
+    b = _book(spark, book_dir)
+    return conduct.bounce_outcomes(b.presentations, b.status_monthly, _dates(as_of))
+
+
+def receipt_allocation(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Which receipt paid which home-equity instalment, the oldest first, and what is still unpaid."""
+    b = _book(spark, book_dir)
+    own = F.col("entity") == HOME_EQUITY_ENTITY
+    dues, received = receipts.receipts_on_due_dates(b.installments.where(own), b.presentations.where(own), _dates(as_of).cutoff)
+    return receipts.allocate_receipts(dues, received).drop("entity")
+
+
 # ---------------------------------------------------------------- parties and customers
 
 def clean_bureau_score(spark: SparkSession, book_dir: str) -> DataFrame:
