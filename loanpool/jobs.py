@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from loanpool.functions.dates import ReportingDates
 from loanpool.operators import (cash_flows, collateral, conduct, customer, history, linked, membership, parties, quality,
                                 receipts, serial, universe)
-from loanpool.plans import (flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, tape_quality,
-                            upload_bundle)
+from loanpool.plans import (flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, selected_pool,
+                            tape_quality, upload_bundle)
 from loanpool.session import run_folder
 from loanpool.sources import load, sale_list, sinks
 from loanpool.sources.book import Book
@@ -508,6 +508,18 @@ def party_tape_checks(spark: SparkSession, book_dir: str, as_of: dt.date | None
                                            "coapplicant": coapplicant_tape(spark, book_dir, as_of)})
 
 
+# ---------------------------------------------------------------- the selected pool
+
+def pool_stratification(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, mode: str = "675") -> DataFrame:
+    """The selected pools broken down by region, product, repayment mode, ticket size, rate and year."""
+    return selected_pool.pool_stratification(selected_pool.selected_loans(_book(spark, book_dir), _dates(as_of), mode))
+
+
+def pool_within_limits(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, mode: str = "675") -> DataFrame:
+    """The selected loans, and which of them a sale within limits per region and customer takes."""
+    return selected_pool.pool_within_limits(selected_pool.selected_loans(_book(spark, book_dir), _dates(as_of), mode))
+
+
 # ---------------------------------------------------------------- jobs for a supplied sale list
 
 def _listed(spark: SparkSession, list_path: str) -> DataFrame:

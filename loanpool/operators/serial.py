@@ -20,7 +20,14 @@ BUCKETS = 64
 SAMPLE_PER_BUCKET = 64
 
 
-def _bucket_expr(key: Column, bounds: list) -> Column:
+def bucket_bounds(df: DataFrame, order_by: str, buckets: int = BUCKETS) -> list:
+    """Values that cut ``df`` into about ``buckets`` parts of equal size, from a bounded sample of ``order_by``."""
+    keys = df.select(order_by).where(F.col(order_by).isNotNull())
+    sample = sorted(r[0] for r in keys.orderBy(F.xxhash64(order_by), order_by).limit(buckets * SAMPLE_PER_BUCKET).collect())
+    return sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
+
+
+def bucket_of(key: Column, bounds: list) -> Column:
     """Index of the bucket holding ``key``: a balanced tree of comparisons.
 
     A NULL key sorts first, as in an ascending window, so it goes to bucket 0.
@@ -35,10 +42,8 @@ def _bucket_expr(key: Column, bounds: list) -> Column:
 
 def serial_number(df: DataFrame, order_by: str, out: str = "sl_no", buckets: int = BUCKETS) -> DataFrame:
     """Number ``df`` 1..N by ``order_by`` (ascending, unique keys) across many tasks."""
-    keys = df.select(order_by).where(F.col(order_by).isNotNull())
-    sample = sorted(r[0] for r in keys.orderBy(F.xxhash64(order_by), order_by).limit(buckets * SAMPLE_PER_BUCKET).collect())
-    bounds = sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
-    keyed = df.withColumn("_bucket", _bucket_expr(F.col(order_by), bounds))
+    bounds = bucket_bounds(df, order_by, buckets)
+    keyed = df.withColumn("_bucket", bucket_of(F.col(order_by), bounds))
     counts = dict(keyed.groupBy("_bucket").count().collect())
     offsets = [0, *accumulate(counts.get(b, 0) for b in range(len(bounds)))]
     offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
