@@ -32,7 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=job_names())
     run.add_argument("--book", required=True, help="folder holding the extracts")
     run.add_argument("--out", required=True, help="folder to write the result to")
-    run.add_argument("--as-of", help="run date (YYYY-MM-DD) for jobs that measure history")
+    run.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(),
+                     help="run date (YYYY-MM-DD) for jobs that measure history (default: today)")
     run.add_argument("--list", help="supplied sale list (CSV with a header, or Parquet) for the *_for_list jobs")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--mode", choices=("errorifexists", "append"), default="errorifexists",
@@ -48,8 +49,8 @@ def main(argv: list[str] | None = None) -> int:
     fn = getattr(jobs, args.job)
     kwargs = {}
     params = inspect.signature(fn).parameters
-    if args.as_of and "as_of" in params:
-        kwargs["as_of"] = dt.date.fromisoformat(args.as_of)
+    if "as_of" in params:
+        kwargs["as_of"] = args.as_of
     if "list_path" in params:
         if not args.list:
             parser.error(f"{args.job} needs --list")

@@ -9,10 +9,8 @@ WITH uni AS (
 ),
 bor AS (
   SELECT entity, sz_application_no, i_applicant_id, dt_birth_date, sz_primary_occupation,
-    CASE WHEN sz_cibil_score IS NULL OR regexp_matches(sz_cibil_score, '[A-Za-z=.\-]') THEN -1
-         WHEN TRY_CAST(regexp_replace(sz_cibil_score, '^\s+|\s+$', '', 'g') AS INTEGER) IS NULL THEN -1
-         WHEN TRY_CAST(regexp_replace(sz_cibil_score, '^\s+|\s+$', '', 'g') AS INTEGER) < 300 THEN -1
-         ELSE TRY_CAST(regexp_replace(sz_cibil_score, '^\s+|\s+$', '', 'g') AS INTEGER) END AS score
+    -- A score is a whole number of 300 or more; anything else is no score.
+    coalesce(nullif(greatest(TRY_CAST(regexp_extract(sz_cibil_score, '^\s*[+]?([0-9]+)\s*$', 1) AS INTEGER), 299), 299), -1) AS score
   FROM applicants WHERE sz_appl_type_code = 'BORROWER'
 ),
 ranked_asset AS (

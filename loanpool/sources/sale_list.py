@@ -1,8 +1,8 @@
 """Sale lists: the loan numbers a buyer was offered, as supplied by hand.
 
 A sale list arrives as a table typed or exported from a workbook: the loan
-number sits in a column whose header names it ("Application Form No." or
-"Loan No"), values carry stray blanks, numbers may have been stored as
+number sits in a column whose header names it ("Application Form No.",
+"application_form_no" or "Loan No"), values carry stray blanks, numbers may have been stored as
 floats ("1234567890.0"), and blank rows are common. :func:`loan_id_list`
 turns such a table into distinct, clean loan numbers; every downstream job
 takes that frame and applies it as a semi join.
@@ -10,19 +10,18 @@ takes that frame and applies it as a semi join.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Header words that mark the loan-number column of a supplied list.
-ID_COLUMN_WORDS = ("application form", "loan no")
+# What the header of a supplied list's loan-number column contains, letters only.
+ID_COLUMN_WORDS = ("applicationform", "loanno", "loannumber", "loanaccount")
 
 
 def id_column(df: DataFrame, words: tuple[str, ...] = ID_COLUMN_WORDS) -> str:
-    """The first column whose header contains one of ``words`` (any case), else the first column."""
-    for name in df.columns:
-        if any(w in name.lower() for w in words):
-            return name
-    return df.columns[0]
+    """The first column whose header contains one of ``words``, whatever its case, blanks and marks, else the first column."""
+    return next((name for name in df.columns if any(w in re.sub("[^a-z]", "", name.lower()) for w in words)), df.columns[0])
 
 
 def loan_id_list(df: DataFrame, min_length: int = 6, digits_only: bool = False) -> DataFrame:

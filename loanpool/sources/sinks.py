@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from loanpool.plans.layouts import Field, with_headers
@@ -22,10 +22,15 @@ from loanpool.plans.layouts import Field, with_headers
 POOL_LABELS = {"HFLA": "he", "MSME": "msme"}
 
 
+def sheet_writer(df: DataFrame) -> DataFrameWriter:
+    """Delimited text with headers; values keep their blanks, NULL becomes empty."""
+    return df.write.mode("errorifexists").options(
+        header=True, nullValue="", emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def write_sheet(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as delimited text with its column names as headers."""
-    (df.write.mode("errorifexists").option("header", True).option("sep", sep)
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+    sheet_writer(df).option("sep", sep).csv(path)
 
 
 def run_stamp(now: dt.datetime | None = None) -> str:
@@ -57,8 +62,7 @@ def write_split_by_pool(tape: DataFrame, layout: Sequence[Field], out_dir: str,
     ordered = tape.orderBy(pool_col, *order)
     headed = with_headers(ordered, layout).withColumn("_pool", label)
     path = f"{out_dir.rstrip('/')}/{name}"
-    (headed.write.mode("errorifexists").partitionBy("_pool").option("header", True)
-     .option("nullValue", "").option("emptyValue", "").csv(path))
+    sheet_writer(headed).partitionBy("_pool").csv(path)
     return {pool: f"{path}/_pool={pool}" for pool in POOL_LABELS.values()}
 
 

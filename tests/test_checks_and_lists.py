@@ -109,6 +109,12 @@ def test_sale_list_is_cleaned(spark):
     assert digits == ["12345678901"]
 
 
+@pytest.mark.parametrize("header", ["application_form_no", "Loan No", "LOAN-NO.", "Loan Account Number"])
+def test_sale_list_column_is_found_in_any_position(spark, header):
+    raw = spark.createDataFrame([("remark one", "HL00000000000001")], f"remarks string, `{header}` string")
+    assert [r[0] for r in loan_id_list(raw).collect()] == ["HL00000000000001"]
+
+
 def test_coapplicant_names_split_on_single_spaces(spark):
     df = spark.createDataFrame([("A",), ("A B",), ("A B C D",), (None,)], "person_name string")
     first, middle, last = fields.split_name("person_name")

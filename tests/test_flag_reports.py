@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanpool import jobs
 from loanpool.plans.flag_reports import HE_FLAG_NAMES
@@ -56,3 +57,16 @@ def test_msme_flags_match_statement(spark, book):
     sql = f"SELECT {', '.join(columns)} FROM ({statement('msme_report_flags', jobs.DEFAULT_AS_OF)}) t"
     assert len(flags) == 33
     assert_same(rows_of_spark(report.select(*columns)), rows_of_sql(con, sql), "msme_flag_report")
+
+
+def test_unknown_occupations_are_no_reason_but_get_no_higher_ratio(spark):
+    """Made-up loans that pass everything but for their loan-to-value ratio."""
+    from loanpool.plans.flag_reports import he_rejection_reason
+    passing = dict(cibil_score=700, loan_amount_with_insurance=500_000, age_current=40, age_at_maturity=60, mob_first_disb=20, ever_bucket=0,
+                   is_restructured=0, ever_npa=0, ever_30_dpd_6m=0, max_dpd_18m=0, overdue_principal_lm=0, overdue_interest_lm=0, plot_count=0,
+                   industrial_shed_count=0, residential_pct=100, i_tenor=120, bounce_count_l3m=0, bounce_count_l6m=0, bounce_count_l12m=0)
+    unknown = ("c_cov_morat", "sz_primary_occupation", "sz_funder_status", "direct_assignment", "nhb", "sz_nabard_name", "refinance_scheme", "sz_repayment_mode")
+    cases = [(72.0, None), (72.0, "Self Occupied"), (76.0, "Self Occupied"), (None, "Rented"), (69.9, None)]
+    rows = spark.createDataFrame(cases, "calculated_ltv double, property_occupation string").withColumns(
+        {name: F.lit(value) for name, value in passing.items()} | {name: F.lit(None).cast("string") for name in unknown})
+    assert [r[0] for r in rows.select(he_rejection_reason()).collect()] == ["LTV >= 70%", "Eligible", "LTV >= 75%", "LTV Not Available", "Eligible"]

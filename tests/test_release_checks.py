@@ -42,6 +42,12 @@ def test_line_breaks_survive_a_delimited_file(spark, tmp_path):
     assert sorted(r[0] for r in sinks.read_sheet(spark, path).collect()) == ["one\ntwo", "three"]
 
 
+def test_blanks_at_the_ends_of_values_survive(spark, tmp_path):
+    df = spark.createDataFrame([(" lead", "trail "), ("", " ")], "A string, B string")
+    path = sinks.write_screening_csv(df, str(tmp_path), "he")
+    assert sorted(map(tuple, sinks.read_sheet(spark, path).fillna("").collect())) == [("", " "), (" lead", "trail ")]
+
+
 def test_long_delays_stay_whole(spark):
     df = spark.createDataFrame([(5,), (120,), (1000,)], "d int")
     assert [r[0] for r in df.select(_three_digits(F.col("d"))).collect()] == ["005", "120", "1000"]
