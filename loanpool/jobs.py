@@ -19,6 +19,7 @@ from loanpool.operators import (cash_flows, collateral, conduct, customer, histo
                                 receipts, serial, universe)
 from loanpool.plans import (flag_reports, layouts, party_tapes, rule_flags, sanction_tape, screening, selected_pool,
                             tape_quality, upload_bundle)
+from loanpool.plans import tape_release as release
 from loanpool.session import run_folder
 from loanpool.sources import load, sale_list, sinks
 from loanpool.sources.book import Book
@@ -438,6 +439,11 @@ def msme_flag_report(spark: SparkSession, book_dir: str, as_of: dt.date | None =
     return flag_reports.msme_flag_report(_book(spark, book_dir), _dates(as_of))
 
 
+def eligibility_changes(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Which home-equity loans passed or failed other rules than a month before, and which entered or left the pool."""
+    return flag_reports.eligibility_changes(_book(spark, book_dir), _dates(as_of))
+
+
 # ---------------------------------------------------------------- tapes
 
 def sanction_tape_bulk(spark: SparkSession, book_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -508,6 +514,13 @@ def party_tape_checks(spark: SparkSession, book_dir: str, as_of: dt.date | None
                                            "coapplicant": coapplicant_tape(spark, book_dir, as_of)})
 
 
+def tape_release(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, mode: str = "675", out_dir: str | None = None) -> DataFrame:
+    """Write both party tapes for the buyer without the loans that have gaps, and tell per loan what was released and why not."""
+    tapes = {"applicant": (applicant_tape(spark, book_dir, as_of, mode), party_tapes.applicant_layout(None)),
+             "coapplicant": (coapplicant_tape(spark, book_dir, as_of, mode), party_tapes.coapplicant_layout(None))}
+    return release.release_tapes(tapes, out_dir or run_folder(spark, "tape_release"))
+
+
 # ---------------------------------------------------------------- the selected pool
 
 def pool_stratification(spark: SparkSession, book_dir: str, as_of: dt.date | None = None, mode: str = "675") -> DataFrame:

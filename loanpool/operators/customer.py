@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from loanpool.functions.text import spread_missing
 from loanpool.operators.history import customer_npa_loans
-from loanpool.operators.universe import applicants_by_role
+from loanpool.operators.universe import applicants_by_role, approved_and_disbursed
 
 # Shares that the rows of one key are spread over.
 KEY_SHARES = 64
@@ -47,11 +47,26 @@ def join_totals(rows: DataFrame, source: DataFrame, keys: Sequence[str], per_sha
 
 def active_loan_count(loans: DataFrame) -> DataFrame:
     """Distinct approved, fully disbursed loans per entity and customer."""
-    live = loans.filter((F.col("loan_status") == "APPROVED") & (F.upper(F.col("c_final_disb_yn")) == "Y"))
-    return live.groupBy("entity", "sz_customer_no").agg(
+    return loans.where(approved_and_disbursed()).groupBy("entity", "sz_customer_no").agg(
         F.countDistinct("sz_loan_account_no").alias("number_of_active_loans"))
 
 
+def join_active_loans(rows: DataFrame, loans: DataFrame, holders: DataFrame) -> DataFrame:
+    """``rows`` with ``number_of_active_loans`` of their ``customer`` in the whole book, NULL where there is none.
+
+    All three frames carry entity and loan number, and ``holders`` has every customer
+    of ``rows``. A customer's loans are counted share by share, so a large one meets in no task.
+    """
+    known = F.col("customer").isNotNull()
+    live = loans.where(approved_and_disbursed()).select(
+        "entity", F.col("sz_customer_no").alias("customer"), "sz_loan_account_no", F.col("sz_loan_account_no").alias("_live")).where(known)
+    source = live.unionByName(holders.select("entity", "customer", "sz_loan_account_no", F.lit(None).cast("string").alias("_live")))
+    share = share_of("sz_loan_account_no")
+    counted = join_totals(rows.withColumn("_share", share), source.withColumn("_share", share), ["entity", "customer"],
+                          [F.countDistinct("_live").alias("_loans")], {"_active": F.sum("_loans")})
+    return counted.withColumn("number_of_active_loans", F.nullif(F.col("_active"), F.lit(0))).drop("_share", "_active")
+
+
 def customer_exposure(loans: DataFrame, applicants: DataFrame) -> DataFrame:
     """Per loan and borrower: the customer's POS and how many loan rows share its keys.
 

@@ -20,7 +20,7 @@ from loanpool.functions import fields
 from loanpool.functions.dates import ReportingDates
 from loanpool.functions.fields import lit_date
 from loanpool.operators.collateral import top_asset
-from loanpool.operators.customer import active_loan_count
+from loanpool.operators.customer import join_active_loans
 from loanpool.operators.history import bounce_history_strings, party_tape_status_summary, schedule_summary
 from loanpool.operators.parties import bank_lookup, number_coapplicants
 from loanpool.operators.universe import (applicants_by_role, he_universe_filter, msme_universe_filter,
@@ -219,7 +219,10 @@ def applicant_layout(institution: str | None) -> list:
 
 
 def applicant_tape(book: Book, as_of: dt.date, mode: str = "675", institution: str | None = None) -> DataFrame:
-    """One row per selected loan (and borrower row) of both pools, in the 66-column layout."""
+    """One row per selected loan, borrower and contact row of the borrower, for both pools, in the 66-column layout.
+
+    A loan without a borrower, or a borrower without a contact, has one row too.
+    """
     dates = ReportingDates.for_run(as_of)
     targets = target_loans(book, dates, mode)
     keys, app_keys = pool_keys(book)
@@ -240,7 +243,9 @@ def applicant_tape(book: Book, as_of: dt.date, mode: str = "675", institution: s
     asset = top_asset(book.assets.join(app_keys, APP_KEY, "left_semi"),
                       ["property_occupation", "i_asset_age"], date_col="dt_valdate").select(
         *APP_KEY, F.col("property_occupation").alias("top_occupation"), "i_asset_age")
-    active = active_loan_count(book.loans)
+    customer = F.coalesce("b_customer_no", "sz_customer_no").alias("customer")
+    holders = book.loans.filter(pools_universe()).select(*LOAN_KEY, "sz_application_no", "sz_customer_no").join(
+        borrowers.select(*APP_KEY, "b_customer_no"), APP_KEY, "left").select(*LOAN_KEY, customer)
     status = party_tape_status_summary(by_loan(book.status_monthly), dates)
     bounce = bounce_history_strings(by_loan(book.presentations), dates).select(*LOAN_KEY, "bounce_string")
     first_due = schedule_summary(by_loan(book.installments), dates).select(*LOAN_KEY, "first_due_date")
@@ -248,12 +253,11 @@ def applicant_tape(book: Book, as_of: dt.date, mode: str = "675", institution: s
             .join(_contact_frame(book).join(app_keys, APP_KEY, "left_semi"), PARTY_KEY, "left")
             .join(loans, LOAN_KEY, "left")
             .join(asset, APP_KEY, "left")
-            .withColumn("_customer", F.coalesce("b_customer_no", "sz_customer_no"))
-            .join(active.withColumnRenamed("sz_customer_no", "_customer"), ["entity", "_customer"], "left")
             .join(first_due, LOAN_KEY, "left")
             .join(status, LOAN_KEY, "left")
             .join(bounce, LOAN_KEY, "left")
             .withColumn("_as_on_date", lit_date(dates.cutoff)))
+    rows = join_active_loans(rows.select("*", customer), book.loans, holders)
     return render(rows, applicant_layout(institution))
 
 

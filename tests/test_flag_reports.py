@@ -70,3 +70,20 @@ def test_unknown_occupations_are_no_reason_but_get_no_higher_ratio(spark):
     rows = spark.createDataFrame(cases, "calculated_ltv double, property_occupation string").withColumns(
         {name: F.lit(value) for name, value in passing.items()} | {name: F.lit(None).cast("string") for name in unknown})
     assert [r[0] for r in rows.select(he_rejection_reason()).collect()] == ["LTV >= 70%", "Eligible", "LTV >= 75%", "LTV Not Available", "Eligible"]
+
+
+def test_changes_since_the_month_before(spark, book):
+    path, con = book
+    def flags(as_of):
+        columns = [*HE_FLAG_NAMES, "overall_eligibility_at_675"]
+        sql = f"SELECT sz_loan_account_no, {', '.join(f'max({c})' for c in columns)} FROM ({statement('he_report_flags', as_of)}) GROUP BY 1"
+        return {loan: dict(zip(columns, values)) for loan, *values in con.sql(sql).fetchall()}
+    before, now = flags("2026-04-06"), flags(jobs.DEFAULT_AS_OF)
+    expected = {}
+    for loan, own in now.items():
+        gained, lost = ([f for f in sorted(HE_FLAG_NAMES) if a[f] > b[f]] for a, b in ((own, before[loan]), (before[loan], own)))
+        eligible = [bool(x["overall_eligibility_at_675"]) for x in (before[loan], own)]
+        if gained or lost or eligible[0] != eligible[1]:
+            expected[loan] = (*eligible, gained, lost)
+    found = {r[0]: tuple(r)[1:] for r in jobs.eligibility_changes(spark, path).collect()}
+    assert found == expected and expected

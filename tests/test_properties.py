@@ -77,7 +77,7 @@ SMALL_WINDOW_JOBS = {"borrower_profile_distribution", "pool_cash_flows", "tape_q
                      "sanction_tape_bulk", "column_provenance"}
 # Jobs that run a stream or write files as part of building their result.
 SIDE_EFFECT_JOBS = {"book_load_report", "status_snapshot_upsert", "streaming_dpd_summary", "streaming_bounce_counts",
-                    "split_by_pool", "screening_csv_export", "tape_quality_report"}
+                    "split_by_pool", "screening_csv_export", "tape_quality_report", "tape_release", "pool_within_limits"}
 
 
 def _plan_jobs():
