@@ -14,7 +14,7 @@ BOOK_TABLES = ["loans", "applications", "applicants", "contacts", "assets", "sta
 
 def duckdb_book(book_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in (*BOOK_TABLES, "sale_list"):
+    for t in (*BOOK_TABLES, "bank_accounts", "udyam", "provisions", "sale_list"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{book_dir}/{t}.parquet')")
     return con
 
