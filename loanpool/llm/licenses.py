@@ -55,7 +55,7 @@ NAMES = "names "
 
 # What puts something under a licence, in normalised text; one of the verbs, or the word licence, is always there.
 VERBS = ("licensed", "licenced", "released", "distributed", "available", "published", "provided", "offered", "modify", "redistribute")
-PUT_UNDER = re.compile(rf"(?<!not )\b(?:(?:{'|'.join(VERBS)})(?: it| them)? under|(?:is|are) under(?=.* licen[cs]e)) ")
+PUT_UNDER = re.compile(rf"(?<!not )\b(?:(?:{'|'.join(VERBS)})(?: it| them)? under|(?P<state>is|are) under) ")
 # Words before a licence's name and between two names.
 BETWEEN = (r"(?P<between>(?:(?:the|an?|of|terms|conditions|and|or|either|both|as|well|following|licen[cs]es?|version|v?\d+|"
            r"international|unported|universal|public) )*)")
@@ -76,9 +76,11 @@ NAMED = re.compile(BETWEEN + "(?:" + "|".join((
 
 SPDX = re.compile(r"SPDX[\s-]+License[\s-]+Identifier\s*:?[ \t]*(?P<licenses>[( \t]*[\w.+:-]+[) \t]*(?:\b(?:AND|OR|WITH)\b[( \t]*[\w.+:-]+[) \t]*)*)", re.I)
 
-# A piece of a text ends at an end mark or a line end. SPDX lines, "v. 2" and the marks inside the usual GNU notice are not divided.
-PIECE = re.compile(r"[^\n]*?(?:SPDX-License-Identifier[^\n]*(?P<spdx>\n|$)|"
-                   r"(?P<end>(?:(?<!\Wv)\.|[!?])(?=\s|$)|[:;](?=\s|$)(?!(?:\s|[#*/;-])*(?:either\s+version|you\s+(?:can|may)\s+redistribute)))|\n|$)", re.I)
+# A piece of a text ends at an end mark or a line end. SPDX lines and "v. 2" are not divided.
+PIECE = re.compile(r"[^\n]*?(?:SPDX-License-Identifier[^\n]*(?P<spdx>\n|$)|(?P<end>(?:(?<!\Wv)\.|[!?:;])(?=\s|$))|\n|$)", re.I)
+# What goes on with the sentence before it after a colon or semicolon, as in the usual GNU notice.
+GOES_ON = re.compile(r"[\s#*/;-]*(?:either\s+version|you\s+(?:can|may)\s+redistribute)", re.I)
+NOT_MARKS = re.compile(r"[^\s#*/;:-]")
 NOT_WORD = re.compile(r"[\W_]+")
 OR_LATER = re.compile(r"(?<=\d)\+")
 JOINED_LINES = 12
@@ -139,10 +141,12 @@ def _license(name: re.Match) -> str:
 
 def licenses_named(words: str, before: int) -> list[str]:
     """Licences that normalised ``words`` put something under, where the verb starts in the first ``before`` characters."""
-    named = []
+    named, last_mention = [], max(words.rfind(" license"), words.rfind(" licence"))
     for verb in PUT_UNDER.finditer(words):
         if verb.start() >= before:
             break
+        if verb["state"] and verb.end() > last_mention + 1:
+            continue
         at = verb.end()
         while name := NAMED.match(words, at):
             named.append(_license(name))
@@ -165,7 +169,10 @@ def sentences_of(text: str) -> list[tuple[str, int, int]]:
     end mark may go on, so up to a dozen of them are also tried together. A sentence
     that names several licences comes once for each.
     """
-    pieces = [(*m.span(), m["end"] is not None, m["spdx"] is not None) for m in PIECE.finditer(text) if m[0].strip()]
+    pieces = [(*m.span(), m["end"] is not None, m["spdx"] is not None) for m in PIECE.finditer(text) if NOT_MARKS.search(m[0])]
+    for i, (start, end, ended, spdx) in enumerate(pieces[:-1]):
+        if ended and text[end - 1] in ":;" and GOES_ON.match(text, *pieces[i + 1][:2]):
+            pieces[i] = (start, end, False, spdx)
     found, i = [], 0
     while i < len(pieces):
         start, first_end, _, spdx = pieces[i]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -109,8 +110,12 @@ def _silent_ends(tags: list[tuple[str, str, str]]) -> dict[int, int]:
 
 def blocks_of(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single."""
+    # Past the last ">" there is no tag, so "<" is text there, unless it starts a comment.
+    last = page.rfind(">") + 1
+    page = page[:last] + page[last:].split("<!--")[0].replace("<", "&lt;") if "<" in page[last:] else page
     blocks: list[Block] = []
     open_sections: list[tuple[str, int]] = []
+    places: dict[str, list[int]] = defaultdict(list)  # where each tag stands among them
     parts: list[tuple[str, bool]] = []
     in_link, at = False, 0
 
@@ -145,10 +150,13 @@ def blocks_of(page: str) -> list[Block]:
             continue
         end_block()
         if tag in SECTIONS and closing:
-            names = [name for name, _ in open_sections]
-            if tag in names:
-                del open_sections[len(names) - 1 - names[::-1].index(tag):]
+            while places[tag] and len(open_sections) > places[tag][-1]:
+                name, _ = open_sections.pop()
+                places[name].pop()
+                if name == tag:
+                    break
         elif tag in SECTIONS:
+            places[tag].append(len(open_sections))
             open_sections.append((tag, _section(tag, attributes, open_sections[-1][1] if open_sections else OPEN)))
     parts.append((page[at:], in_link))
     end_block()
