@@ -44,25 +44,29 @@ OTHERS_NAMES = frozenset("comment comments discussion disqus recommended related
 
 MAIN, OPEN, ASIDE = 1, 0, -1  # the section a block stands in: the article, nothing in particular, or something else
 CLOSED = -2  # an aside in which no article is the page's
+PROSE = .5  # a heading or paragraph in nothing in particular, on a page that marks no article
+PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 # Labelled pages, block by block: section, words, share of words in links, and 1 for main text.
 LABELLED_PAGES = (
     ((OPEN, 6, 1.0, 0), (OPEN, 12, .9, 0), (OPEN, 9, 0, 1), (OPEN, 85, .02, 1), (OPEN, 60, 0, 1), (OPEN, 8, .8, 0), (OPEN, 7, .3, 0)),
     ((OPEN, 3, 1.0, 0), (OPEN, 4, .5, 0), (OPEN, 40, 0, 1), (OPEN, 14, 0, 1), (OPEN, 33, .1, 1), (OPEN, 20, .7, 0), (OPEN, 5, 0, 0)),
     ((ASIDE, 8, 1.0, 0), (ASIDE, 15, 0, 0), (MAIN, 9, 0, 1), (MAIN, 45, 0, 1), (MAIN, 1, 0, 1), (MAIN, 2, 0, 1), (ASIDE, 11, .1, 0)),
-    ((ASIDE, 60, 0, 0), (MAIN, 5, 0, 1), (MAIN, 120, .05, 1), (MAIN, 7, 1.0, 0), (MAIN, 30, 0, 1), (ASIDE, 35, 0, 0), (ASIDE, 80, 0, 0)),
-    ((ASIDE, 2, 0, 0), (MAIN, 1, 0, 1), (ASIDE, 90, 0, 0), (MAIN, 3, .33, 1), (MAIN, 6, .9, 0), (ASIDE, 1, 0, 0)),
+    ((ASIDE, 60, 0, 0), (MAIN, 5, 0, 1), (MAIN, 120, .05, 1), (MAIN, 7, 1.0, 1), (MAIN, 30, 0, 1), (ASIDE, 35, 0, 0), (ASIDE, 80, 0, 0)),
+    ((ASIDE, 2, 0, 0), (MAIN, 1, 0, 1), (ASIDE, 90, 0, 0), (MAIN, 3, .33, 1), (MAIN, 6, .9, 1), (ASIDE, 1, 0, 0)),
     ((OPEN, 5, 0, 0), (OPEN, 6, 1.0, 0), (OPEN, 200, .01, 1), (OPEN, 3, 1.0, 0), (OPEN, 4, 0, 0)),
     ((MAIN, 9, 0, 1), (MAIN, 50, 0, 1)),
     ((MAIN, 1, 0, 1),),
     ((OPEN, 30, 0, 1),),
     ((OPEN, 50, 0, 1), (OPEN, 20, 0, 1), (OPEN, 12, 0, 1)),
+    ((OPEN, 6, 1.0, 0), (PROSE, 4, 0, 1), (PROSE, 50, .02, 1), (PROSE, 3, 0, 1), (PROSE, 1, 0, 1), (PROSE, 12, 1.0, 0), (OPEN, 4, 0, 0)),
+    ((PROSE, 5, .9, 0), (PROSE, 2, .3, 1), (PROSE, 30, .3, 1), (PROSE, 25, 0, 1), (OPEN, 3, 0, 0)),
 )
 
 
 @dataclass
 class Block:
-    section: int
+    section: float
     text: str
     words: int
     link_share: float
@@ -84,9 +88,11 @@ def _section(tag: str, attributes: str, around: int) -> int:
         return OPEN
     if not OTHERS_NAMES.isdisjoint(names) and not (tag == "header" and around == MAIN):
         return CLOSED
-    if around == ASIDE or tag == "form" or not ASIDE_NAMES.isdisjoint(names) and not (tag == "header" and around == MAIN):
+    names_main, names_aside = (not known.isdisjoint(names) for known in (MAIN_NAMES, ASIDE_NAMES))
+    if around == ASIDE or tag == "form" or names_aside and not names_main and not (tag == "header" and around == MAIN):
         return ASIDE
-    return MAIN if around == MAIN or not MAIN_NAMES.isdisjoint(names) else OPEN
+    # A wrapper around both, as in "content-sidebar", tells nothing.
+    return MAIN if around == MAIN or names_main and not names_aside else OPEN
 
 
 def _tag(mark: re.Match) -> tuple[str, str, str]:
@@ -117,7 +123,7 @@ def blocks_of(page: str) -> list[Block]:
     open_sections: list[tuple[str, int]] = []
     places: dict[str, list[int]] = defaultdict(list)  # where each tag stands among them
     parts: list[tuple[str, bool]] = []
-    in_link, at = False, 0
+    in_link, at, element = False, 0, ""
 
     def end_block() -> None:
         if parts:
@@ -125,7 +131,8 @@ def blocks_of(page: str) -> list[Block]:
             if text:
                 words = text.count(" ") + 1
                 linked = sum(len(html.unescape(t).split()) for t, link in parts if link)
-                blocks.append(Block(max(open_sections[-1][1], ASIDE) if open_sections else OPEN, text, words, min(1.0, linked / words)))
+                section = max(open_sections[-1][1], ASIDE) if open_sections else OPEN
+                blocks.append(Block(PROSE if section == OPEN and element in PROSE_TAGS else section, text, words, min(1.0, linked / words)))
             parts.clear()
 
     marks = list(MARKUP.finditer(page))
@@ -149,6 +156,7 @@ def blocks_of(page: str) -> list[Block]:
         if tag in INLINE:
             continue
         end_block()
+        element = "" if closing else tag
         if tag in SECTIONS and closing:
             while places[tag] and len(open_sections) > places[tag][-1]:
                 name, _ = open_sections.pop()
@@ -160,6 +168,9 @@ def blocks_of(page: str) -> list[Block]:
             open_sections.append((tag, _section(tag, attributes, open_sections[-1][1] if open_sections else OPEN)))
     parts.append((page[at:], in_link))
     end_block()
+    if any(block.section == MAIN for block in blocks):
+        for block in blocks:
+            block.section = OPEN if block.section == PROSE else block.section
     return blocks
 
 
@@ -211,7 +222,10 @@ def main_text(page: str | None) -> str:
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html", into: str = "text") -> DataFrame:
-    """``pages`` with the main text of every whole page as a column ``into``, never null."""
+    """``pages`` with the main text of every whole page as a column ``into``, never null.
+
+    A column of that name is replaced. Repeated rows are each read.
+    """
 
     @F.arrow_udf("string")
     def extract(column: pa.Array) -> pa.Array:

@@ -1,3 +1,5 @@
+import time
+
 from loanpool.llm import licenses
 
 MIT = '''Permission is hereby granted, free of charge, to any person obtaining a copy
@@ -86,3 +88,10 @@ def test_odd_rows(odd_docs, no_docs):
     rows = licenses.with_licenses(odd_docs.drop("found")).collect()
     assert len(rows) == odd_docs.count() and all(r["found"]["licenses"] == [] for r in rows)
     assert licenses.with_licenses(no_docs.drop("found")).count() == 0
+
+
+def test_time_grows_with_the_length_of_the_text():
+    for part in ("; ", "is under ", "a: ", " /;*", "the "):
+        started = time.process_time()
+        licenses.sentences_of("license released under " + part * (1_000_000 // len(part)))
+        assert time.process_time() - started < 40, part

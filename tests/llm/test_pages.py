@@ -1,3 +1,5 @@
+import time
+
 from loanpool.llm.pages import main_text, with_main_text
 
 # Made up for the test.
@@ -23,6 +25,28 @@ def test_article_in_a_wrapper_that_looks_like_an_aside():
             assert main_text(f"<body>{opened}{article}{others}<article><p>Not the text of this page.</p></article>") == text
 
 
+def test_links_in_an_article_stay():
+    assert main_text("<nav><a href=x>Home</a></nav><article><h1><a href=x>The linked title of it</a></h1><p>Some text.</p>"
+                     "<ul><li><a href=y>First source</a></li><li>Second</li></ul></article>") == "The linked title of it\nSome text.\nFirst source\nSecond"
+
+
+def test_page_without_an_article():
+    long = "This paragraph tells at some length what the page is about, as paragraphs of a text do."
+    body = f"<h1>A title</h1><p>{long}</p><p>He said no.</p><p>{long}</p>"
+    text = f"A title\n{long}\nHe said no.\n{long}"
+    menu = "<ul><li><a href=x>Home</a></li><li><a href=y>About us</a></li></ul>"
+    for page in (menu + body + "<div>All rights</div>", f"<div id=page>{menu}<div>{body}</div></div>",
+                 f'<div class="text-share-wrap"><div class="content">{body}</div></div>'):
+        assert main_text(f"<body>{page}</body>") == text
+
+
+def test_time_grows_with_the_length_of_the_page():
+    for part in ("<a ", "<div>", "<script ", "<svg>", "<!", "<a \">'"):
+        started = time.process_time()
+        main_text("<p>Text</p>" + part * (1_000_000 // len(part)) + "</nav>" * 1_000)
+        assert time.process_time() - started < 20, part
+
+
 def test_damaged_pages():
     assert main_text(None) == main_text("") == main_text("<div><!-- never closed") == main_text("<script>x") == ""
     assert main_text("<article><p>One</div></span><p title='a>b'>Two &lt;three&gt; < four") == "One\nTwo <three> < four"
