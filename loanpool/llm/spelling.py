@@ -93,7 +93,7 @@ def spelling_variants(docs: DataFrame, min_length: int = 7, min_count: int = 2,
     shared_folder(docs.sparkSession)
     words = word_counts(docs, min_length).where(F.col("n") >= min_count).checkpoint()
     near = near_words(words).withColumnRenamed("word", "near_word")
-    is_form = F.col("best.n") >= ratio * F.col("n")
+    is_form = (F.col("best.n") >= ratio * F.col("n")) & (F.col("best.n") > F.col("n"))  # so forms never lead back
     found = words.join(near, F.col("word") == F.col("near_word"), "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(is_form, F.col("best.word")).alias("form"), F.when(is_form, F.col("best.n")).alias("form_n")).checkpoint()
