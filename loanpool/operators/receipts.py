@@ -24,7 +24,8 @@ def receipts_on_due_dates(installments: DataFrame, presentations: DataFrame, cut
         *LOAN_KEY, "i_installment_no", F.col("dt_installmentdue").alias("due_date"),
         (money("principal_amt") + money("interest_amt")).cast("decimal(18,2)").alias("due_amount")).where("due_amount > 0")
     cleared = presentations.where(F.col("bounce_status_same_month") == "CLEAR").select(*LOAN_KEY, F.col("dt_installmentdue").alias("due_date"))
-    receipts = dues.join(cleared, [*LOAN_KEY, "due_date"], "left_semi").groupBy(*LOAN_KEY, F.col("due_date").alias("receipt_date")).agg(
+    # Files of presentations are small for their many rows, so Spark would take them for a table to send everywhere.
+    receipts = dues.join(cleared.hint("merge"), [*LOAN_KEY, "due_date"], "left_semi").groupBy(*LOAN_KEY, F.col("due_date").alias("receipt_date")).agg(
         F.sum("due_amount").alias("received"))
     return dues, receipts
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from loanpool.functions.dates import ReportingDates
 from loanpool.operators.conduct import bounce_outcomes, rolling_dpd_peaks
-from loanpool.operators.receipts import allocate_receipts
+from loanpool.operators.receipts import allocate_receipts, receipts_on_due_dates
 
 DAY = dt.date.fromisoformat
 
@@ -50,3 +50,19 @@ def test_receipts_serve_the_oldest_dues_first(spark):
     found = sorted((r.sz_loan_account_no, r.i_installment_no, str(r.receipt_date), int(r.paid), int(r.unpaid)) for r in allocate_receipts(dues, receipts).collect())
     assert found == [("1", 1, "2025-01-20", 30, 0), ("1", 1, "2025-02-20", 70, 0), ("1", 2, "2025-03-20", 100, 0),
                      ("1", 3, "2025-03-20", 20, 80), ("1", 4, "None", 0, 100), ("2", 1, "None", 0, 7)]
+
+
+def test_receipts_stand_on_cleared_due_dates_and_no_table_is_sent_everywhere(spark, tmp_path):
+    installments = spark.createDataFrame(
+        [("E", "1", 1, DAY("2025-01-05"), Decimal(60), Decimal(40)), ("E", "1", 2, DAY("2025-01-05"), None, Decimal(5)),
+         ("E", "1", 3, DAY("2025-02-05"), Decimal(60), Decimal(40)), ("E", None, 1, DAY("2025-01-05"), Decimal(9), None)],
+        "entity string, sz_loan_account_no string, i_installment_no int, dt_installmentdue date, principal_amt decimal(18,2), interest_amt decimal(18,2)")
+    spark.createDataFrame(
+        [("E", "1", DAY("2025-01-05"), "CLEAR"), ("E", "1", DAY("2025-01-05"), "CLEAR"), ("E", "1", DAY("2025-02-05"), "BOUNCE"),
+         ("E", None, DAY("2025-01-05"), "CLEAR")],
+        "entity string, sz_loan_account_no string, dt_installmentdue date, bounce_status_same_month string").write.parquet(str(tmp_path / "presentations"))
+    presentations = spark.read.parquet(str(tmp_path / "presentations"))  # Spark judges a table's size by its files
+    dues, receipts = receipts_on_due_dates(installments, presentations, DAY("2025-12-31"))
+    assert dues.count() == 4
+    assert [tuple(r) for r in receipts.collect()] == [("E", "1", DAY("2025-01-05"), Decimal(105))]
+    assert "Broadcast" not in receipts._jdf.queryExecution().executedPlan().toString()
