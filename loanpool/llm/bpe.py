@@ -17,12 +17,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanpool.llm.batches import map_slices
+from loanpool.llm.batches import SLICE_ROWS, map_slices
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -70,6 +71,7 @@ class BytePairEncoder:
         self.byte_ranks = [self.ranks.get((bytes([a]), bytes([b])), NO_MERGE) for a in range(256) for b in range(256)]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: content.encode() for content, i in self.special.items()}
+        self.tokens = pa.array(map(self.bytes_of.get, range(max(self.bytes_of) + 1)), pa.binary())
         self.special_pattern = regex.compile(
             "(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.library_words = Tokenizer.from_str(vocabulary).pre_tokenizer.pre_tokenize_str
@@ -85,6 +87,20 @@ class BytePairEncoder:
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
+    def decode_all(self, lists: pa.ListArray) -> pa.StringArray:
+        """Each list of ids decoded, with one lookup for the tokens of all lists; a null list gives an empty text."""
+        ends = lists.offsets.to_numpy()
+        try:
+            tokens = pa.ListArray.from_arrays(
+                pa.array(ends - ends[0]), self.tokens.take(lists.values[ends[0]:ends[-1]]))
+            texts = pc.if_else(lists.is_valid(), pc.binary_join(tokens, b""), b"")
+            if not texts.null_count:
+                return texts.cast(pa.string())
+        except (pa.ArrowInvalid, pa.ArrowIndexError):
+            pass
+        # Some list ends within a character or holds an unknown id.
+        return pa.array([self.decode(ids or []) for ids in lists.to_pylist()], pa.string())
+
     def _encode_plain(self, text: str) -> list[int]:
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
@@ -187,6 +203,6 @@ def decode_ids(frame: DataFrame, vocabulary: str, ids: str = "ids", into: str =
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
         decoder = encoder_for(shared.value)
-        return pa.array([decoder.decode(x.values.to_pylist()) if x.is_valid else "" for x in column], pa.string())
+        return pa.concat_arrays([decoder.decode_all(column[i:i + SLICE_ROWS]) for i in range(0, len(column) or 1, SLICE_ROWS)])
 
     return frame.withColumn(into, decode(F.col(ids)))

@@ -1,5 +1,7 @@
 import os
 
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from loanpool.llm import bpe
@@ -22,5 +24,18 @@ def test_long_words_merge_like_short_ones(vocabulary):
         assert encoder._merge(word) == encoder._merge_long(word)
 
 
+def test_many_lists_are_decoded_like_single_ones(vocabulary):
+    encoder = bpe.encoder_for(vocabulary)
+    whole = [encoder.encode(text or "") for text in ODD_TEXTS]
+    cut = [ids[:-1] for ids in whole]  # some end within a character
+    for lists in (whole, cut):
+        column = pa.array([[1], None, *lists, None], pa.list_(pa.int32()))
+        assert encoder.decode_all(column).to_pylist() == [encoder.decode([1]), "", *map(encoder.decode, lists), ""]
+        assert encoder.decode_all(column[2:-1]).to_pylist() == list(map(encoder.decode, lists))
+    for unknown in (-1, 1 << 20, None):
+        with pytest.raises(KeyError):
+            encoder.decode_all(pa.array([[1, unknown]], pa.list_(pa.int32())))
+
+
 def test_no_documents(no_docs, vocabulary):
     assert bpe.decode_ids(bpe.encode_texts(no_docs, vocabulary), vocabulary).collect() == []
