@@ -15,14 +15,14 @@ holds is bounded by :data:`BUFFER_TOKENS` and its longest text.
 from __future__ import annotations
 
 import json
-from array import array
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -48,18 +48,20 @@ Piece = tuple[int | None, int, int, bytes]
 
 
 class WordIds(dict):
-    """The packed ids of each word, as the tokenizers library gives them.
+    """The packed ids of whole texts, as the tokenizers library gives them.
 
     For vocabularies that split texts at white space and drop it, the ids of a text
     are those of its words in turn. Others are asked for whole texts. Words in Latin
-    letters are merged by tiktoken, which takes a third of the time: a NUL stands for
-    the vocabulary's mark of a word's end.
+    letters are merged by tiktoken, a whole text at once: a blank stands for the
+    vocabulary's mark of a word's end. The dict keeps the ids of other words.
     """
 
     # The only characters at which Python splits a text and the library doesn't.
     NOT_SPACE = "\x1c\x1d\x1e\x1f"
     # Up to here, letters have one normal form and are lower-cased one by one.
     LAST_LATIN = "\u024f"
+    OTHER = re.compile(rf"[^\0-{LAST_LATIN}]")
+    OTHER_WORD = re.compile(rf"(?<!\S)(\S*{OTHER.pattern}\S*)")
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -70,26 +72,25 @@ class WordIds(dict):
         word_end = settings["model"].get("end_of_word_suffix")
         self.by_word = bool(word_end) and self._ask("a \n b") == self._ask("a") + self._ask("b")
         if self.by_word:
-            self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-            self.part = regex.compile(settings["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            self.whole = [*self.NOT_SPACE, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
             byte = {letter: bytes([i]) for i, letter in enumerate(letters_of_bytes())}
             spelt = lambda token: b"".join(map(byte.__getitem__, token))
-            self.merges = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", special_tokens={}, mergeable_ranks={
-                spelt(token.removesuffix(word_end)) + (b"\0" if token.endswith(word_end) else b""): i
-                for token, i in settings["model"]["vocab"].items()})
+            ranks = {spelt(token.removesuffix(word_end)) + (b" " if token.endswith(word_end) else b""): i
+                     for token, i in settings["model"]["vocab"].items()}
+            # tiktoken looks for special tokens at every character unless there is one; no text that it gets holds this one.
+            self.merges = tiktoken.Encoding("words", pat_str=r"\S+ ", mergeable_ranks=ranks,
+                                            special_tokens={self.NOT_SPACE[0]: max(ranks.values()) + 1})
 
     def _ask(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _merge(self, text: str) -> bytes:
+        """Ids of a text in Latin letters."""
+        apart = MARK.sub(r" \g<0> ", text.lower()) + " "
+        return self.merges.encode_to_numpy(apart, disallowed_special=()).tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        if max(word) > self.LAST_LATIN or "\0" in word or any(s in word for s in self.special):
-            ids = self._ask(word)
-        elif word[:-1].isalpha() and not word.isalpha():  # a word and the mark after it, as at the end of a sentence
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word.isalpha() and word.lower() != word:
-            ids = self[word.lower()]
-        else:
-            ids = array("I", self.merges.encode_ordinary("".join([part + "\0" for part in self.part.findall(word.lower())]))).tobytes()
+        ids = self._ask(word)
         if len(word) <= LONG_WORD:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -97,9 +98,26 @@ class WordIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if not self.by_word or any(c in text for c in self.NOT_SPACE):
+        if not self.by_word or any(s in text for s in self.whole):
             return self._ask(text)
-        return b"".join(map(self.__getitem__, text.split()))
+        if not self.OTHER.search(text):
+            return self._merge(text)
+        parts = self.OTHER_WORD.split(text)  # every second one is such a word
+        return b"".join([self[part] if i % 2 else self._merge(part) for i, part in enumerate(parts) if part and part != " "])
+
+
+def _mark_pattern(last_latin: str) -> re.Pattern:
+    """What the vocabulary splits from the letters around it: a short form as in "it's", a digit, or a run of other marks.
+
+    White space other than a blank is found too. Texts are lower-cased before.
+    """
+    letters = {c for i in range(ord(last_latin) + 1) for c in chr(i).lower() if unicodedata.category(c)[0] == "L"}
+    digits = {c for c in map(chr, range(ord(last_latin) + 1)) if unicodedata.category(c)[0] == "N"}
+    letter, digit = "".join(sorted(letters)), "".join(sorted(digits))
+    return re.compile(rf"[^ {letter}](?:(?<=')(?:s|t|re|ve|m|ll|d)|(?<=[^\s{digit}])[^\s{digit}{letter}]*)?")
+
+
+MARK = _mark_pattern(WordIds.LAST_LATIN)
 
 
 class Shelf:

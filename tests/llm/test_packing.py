@@ -95,3 +95,19 @@ def test_steps_cost_about_the_same():
     totals = [sum(c for c, g in zip(costs, groups) if g == own) for own in range(10)]
     assert max(groups.count(g) for g in range(10)) == 64 and max(totals) < 1.02 * min(totals)
     assert packing.step_groups([5], 64) == [0] and packing.step_groups([], 64) == []
+
+
+def test_words_in_latin_letters_are_merged_together(words, monkeypatch):
+    """A text of words that never came before takes one call, not one for each word."""
+    encoder, library, calls = packing.WordIds(words), Tokenizer.from_str(words), []
+    merge = encoder.merges.encode_to_numpy
+    monkeypatch.setattr(encoder.merges, "encode_to_numpy", lambda *a, **k: calls.append(1) or merge(*a, **k))
+    text = " ".join(f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}Žured{'aeiou'[i % 5]}n't, it's" for i in range(2_000))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert len(calls) == 1
+
+
+def test_words_in_other_letters_among_latin_ones(words):
+    encoder, library = packing.WordIds(words), Tokenizer.from_str(words)
+    for text in ("“Don’t”, they said: it''s 12½ %…\n\tПривет, world! été 'sound", "漢字 漢字", " ж\n", "Ⱥb ȾA ''ll 'LL x'"):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
