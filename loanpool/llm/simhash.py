@@ -11,7 +11,7 @@ holds for any concentration of near copies and loses no pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -52,14 +52,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (64 bits held as a signed long) of each whole text."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id`` and ``fingerprint`` (64 bits held as a signed long) of each whole text, and the ``carried`` columns, longs too."""
 
     def compute(rows: dict[str, list]) -> dict[str, list]:
-        prints = np.array([fingerprint(t, shingle_words) for t in rows["text"]], dtype=np.uint64)
-        return {"doc_id": rows["doc_id"], "fingerprint": prints.view(np.int64)}
+        prints = np.array([fingerprint(t, shingle_words) for t in rows.pop("text")], dtype=np.uint64)
+        return rows | {"fingerprint": prints.view(np.int64)}
 
-    return map_slices(docs.select("doc_id", "text"), compute, "doc_id long, fingerprint long")
+    schema = ", ".join(f"`{name}` long" for name in ("doc_id", "fingerprint", *carried))
+    return map_slices(docs.select("doc_id", "text", *carried), compute, schema)
 
 
 def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -113,28 +114,19 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
     Rows without an id are compared too, and stay only where their whole group has
-    none. Rows whose id does not tell them apart are told apart by fingerprint.
+    none. Rows are told apart by 128 bits of hashes of their id and text, so whatever
+    the ids, the texts are shuffled once and their fingerprints computed once.
     """
     shared_folder(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
-    kept = (_grouped(prints, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("root").agg(F.min("doc_id").alias("doc_id"), F.min("fingerprint").alias("fingerprint")).checkpoint())
-    repeated = prints.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    once = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
-
-    @F.arrow_udf("long")
-    def print_of(texts: pa.Array) -> pa.Array:
-        return pa.array(np.array([fingerprint(t.as_py(), shingle_words) for t in texts], dtype=np.uint64).view(np.int64))
-
-    own = "own_print"
-    while own in docs.columns:
-        own += "_"
-    columns = docs.columns
-    unclear = docs.join(repeated, "doc_id", "left_semi").select(columns).union(docs.where("doc_id is null"))
-    unclear = unclear.withColumn(own, print_of(F.col("text")))
-    chosen = kept.select(F.col("doc_id").alias("kept_id"), F.col("fingerprint").alias("kept_print"))
-    chosen = unclear.join(chosen, (unclear[own] == chosen["kept_print"]) & unclear["doc_id"].eqNullSafe(chosen["kept_id"]), "left_semi")
-    return once.select(columns).union(chosen.dropDuplicates(["doc_id", own]).select(columns))
+    keys = ["row_hash", "row_check"]
+    while {*keys} & {*docs.columns}:
+        keys = [f"{key}_" for key in keys]
+    marked = docs.select("*", *(F.xxhash64(F.lit(i), "doc_id", "text").alias(key) for i, key in enumerate(keys)))
+    kept = (_grouped(fingerprints(marked, shingle_words, keys).checkpoint(), max_bits)
+            .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("root").agg(F.min(F.struct("fingerprint", *keys)).alias("row")).select("row.*"))
+    # A merge join leaves the rows dealt and sorted by their keys, as dropping repeated rows needs them.
+    return marked.join(kept.select(keys).hint("merge"), keys, "left_semi").dropDuplicates(keys).select(docs.columns)
 
 
 def bit_blocks(mask: int, n: int) -> list[int]:

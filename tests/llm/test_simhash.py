@@ -93,3 +93,10 @@ def test_components_of_a_chain(spark):
     chain = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     roots = {r["node"]: r["root"] for r in connected_components(chain).collect()}
     assert roots == dict.fromkeys(range(61), 0)
+
+
+def test_texts_are_shuffled_and_fingerprinted_once(odd_docs):
+    plan = simhash.drop_near_duplicates(odd_docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "InArrow" not in plan
+    assert sum("Exchange" in line and "text#" in line for line in plan.splitlines()) <= 1
+    assert sum("Scan ExistingRDD" in line and "text#" in line for line in plan.splitlines()) == 1
