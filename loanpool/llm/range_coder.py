@@ -19,15 +19,17 @@ import numpy as np
 
 BLOCK_IDS = 4_096
 GROUPS = 4  # ids below 65,536
+ORDERS = 3
 TOTAL = 1 << 15
 TABLE_ROWS = 4_096
+ROW = np.dtype("V32")  # sixteen limits, moved as one item
+NODE_FACTORS = np.array([[1], [40_503], [40_503]], dtype=np.uint32)
 # A table row follows what it sees by 1/2 at first and by 1/32 in the end.
-PACE = np.array([1, 2, 2, 3, 3, 3, 4, 4, 4, 4, 4, 4, 5, 5, 5, 5], dtype=np.int16)
+PACE = np.repeat(np.array([1, 2, 2, 3, 3, 3, 4, 4, 4, 4, 4, 4, 5, 5, 5, 5], dtype=np.int16)[:, None], 16, axis=1)
 HEADER = struct.Struct("<III")  # ids, 16-bit words and checksum of a block
 
 # A group's value v moves the limits above v up and the others down.
 TARGETS = np.where(np.arange(16)[None, :] > np.arange(16)[:, None], TOTAL - 16, 0).astype(np.int16)
-SPREAD = np.arange(17, dtype=np.int32)  # every value keeps a share of at least 1
 
 
 class CorruptBlock(ValueError):
@@ -38,51 +40,67 @@ class _Model:
     """Tables of lower limits of the sixteen values, by order, block and context.
 
     The lowest limit is always 0; its place counts how often the row was used. How
-    far an order is trusted is learned apart for each such count.
+    far an order is trusted is learned apart for each such count. Arrays hold all
+    blocks of the first order, then those of the second and third.
     """
 
     def __init__(self, blocks: int):
         even = ((TOTAL - 16) * np.arange(16) // 16).astype(np.int16)  # and never used: 0
-        self.tables = [np.tile(even, (blocks * TABLE_ROWS, 1)) for _ in range(3)]
-        self.offset = np.arange(blocks) * TABLE_ROWS
-        self.lanes, self.blocks = np.arange(blocks) * 16, np.arange(blocks)
-        self.before = np.zeros(blocks, dtype=np.int64)
-        self.before_that = np.zeros(blocks, dtype=np.int64)
-        self.trust = [np.full(blocks * 16, 1 << 8, dtype=np.int64) for _ in range(3)]
-
-    def limits(self, node: np.ndarray) -> np.ndarray:
-        """Mixed lower limits for the next group, 17 per block; ``node`` tells the id's earlier groups."""
-        last = node * 40_503 + self.before * 2_654_435_761
-        contexts = (node, last + 1, last + self.before_that * 2_246_822_519 + 2)
-        self.rows = [self.offset + ((c ^ (c >> 13)) & (TABLE_ROWS - 1)) for c in contexts]
-        self.seen = [table.take(row, axis=0) for table, row in zip(self.tables, self.rows)]
-        self.used = [seen[:, 0].astype(np.int64) for seen in self.seen]
-        trust = [t.take(self.lanes + used) for t, used in zip(self.trust, self.used)]
-        total = trust[0] + trust[1] + trust[2]
-        out = np.empty((len(node), 17), dtype=np.int32)
-        mixed = out[:, :16]
-        np.multiply(self.seen[0], ((trust[0] << 12) // total).astype(np.int32)[:, None], out=mixed)
-        for seen, t in zip(self.seen[1:], trust[1:]):
-            mixed += seen * ((t << 12) // total).astype(np.int32)[:, None]
-        mixed >>= 12
-        out[:, 0], out[:, 16] = 0, TOTAL - 16
-        out += SPREAD
-        return out
+        self.table = np.tile(even.view(ROW), ORDERS * blocks * TABLE_ROWS)
+        self.offset = (np.arange(ORDERS * blocks) * TABLE_ROWS).reshape(ORDERS, blocks)
+        self.lanes = (np.arange(ORDERS * blocks) * 16).reshape(ORDERS, blocks)
+        self.trust = np.full(ORDERS * blocks * 16, 1 << 8, dtype=np.int32)
+        self.before = np.zeros(blocks, dtype=np.uint32)
+        self.context = np.zeros((ORDERS, blocks), dtype=np.uint32)
+        self.next_id(self.before)
+
+    def look_up(self, node: np.ndarray) -> None:
+        """Turn to the next group; ``node`` tells the id's earlier groups."""
+        context = self.context + node * NODE_FACTORS
+        self.rows = self.offset + ((context ^ (context >> 13)) & (TABLE_ROWS - 1))
+        self.seen = self.table.take(self.rows).view(np.int16).reshape(*self.rows.shape, 16)
+        self.used = self.seen[:, :, 0].astype(np.int64)
+        self.seen[:, :, 0] = 0
+        self.trusted = self.lanes + self.used
+        self.trusts = self.trust.take(self.trusted)
+        self.weights = (self.trusts << 12) // self.trusts.sum(axis=0, dtype=np.int32)
+
+    def _mixed(self, limits: np.ndarray) -> np.ndarray:
+        return (limits * self.weights).sum(axis=0, dtype=np.int32) >> 12
+
+    def find(self, place: np.ndarray) -> np.ndarray:
+        """The value between whose limits each block's ``place`` lies."""
+        value = np.zeros(len(place), dtype=np.int64)
+        for step in (8, 4, 2, 1):
+            above = value + step
+            value += step * (self._mixed(self.seen.take(self.lanes + above)) + above <= place)
+        return value
+
+    def limits(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Mixed lower and upper limit of each block's value, which keeps a share of at least 1."""
+        at = self.lanes + value
+        lower, upper = self.seen.take(at), self.seen.take(at + 1, mode="clip")
+        last = value == 15
+        upper[:, last] = TOTAL - 16
+        self.share = upper.astype(np.int32) - lower
+        end = self._mixed(upper) + value + 1
+        end[last] = TOTAL
+        return self._mixed(lower) + value, end
 
     def learn(self, value: np.ndarray) -> None:
-        target, inner = TARGETS.take(value, axis=0), np.minimum(value + 1, 15)
-        for table, row, seen, used, trust in zip(self.tables, self.rows, self.seen, self.used, self.trust):
-            share = (np.where(value < 15, seen[self.blocks, inner], TOTAL - 16).astype(np.int64)
-                     - np.where(value > 0, seen[self.blocks, value], 0))
-            at = self.lanes + used
-            old = trust.take(at)
-            trust[at] = old + ((share * share >> 16) + 1 - old >> 4) + 1
-            seen += (target - seen) >> PACE.take(used)[:, None]
-            seen[:, 0] = np.minimum(used + 1, 15)
-            table[row] = seen
+        """Follow the value whose limits were asked for last."""
+        self.trust[self.trusted] = self.trusts + ((self.share * self.share >> 16) + 1 - self.trusts >> 4) + 1
+        change = TARGETS.take(value, axis=0) - self.seen
+        change >>= PACE.take(self.used, axis=0)
+        self.seen += change
+        self.seen[:, :, 0] = np.minimum(self.used + 1, 15)
+        self.table[self.rows] = self.seen.view(ROW)[:, :, 0]
 
     def next_id(self, ids: np.ndarray) -> None:
-        self.before_that, self.before = self.before, ids
+        ids = ids.astype(np.uint32)
+        self.context[1] = ids * np.uint32(2_654_435_761) + np.uint32(1)
+        self.context[2] = self.context[1] + self.before * np.uint32(2_246_822_519) + np.uint32(1)
+        self.before = ids
 
 
 def compress(ids: np.ndarray) -> bytes:
@@ -101,21 +119,21 @@ def compress(ids: np.ndarray) -> bytes:
     words = np.zeros((blocks, length * GROUPS + 4), dtype=np.int32)
     count, lane = np.zeros(blocks, dtype=np.int64), np.arange(blocks)
     for at in range(length):
-        node = np.zeros(blocks, dtype=np.int64)
+        node = np.zeros(blocks, dtype=np.uint32)
         for group in range(GROUPS):
             value = lanes[:, at] >> 4 * (GROUPS - 1 - group) & 15
-            limits = model.limits(node)
-            start = limits[lane, value]
+            model.look_up(node)
+            start, end = model.limits(value)
             unit = width >> 15
             low += unit * start
-            width = unit * (limits[lane, value + 1] - start)
+            width = unit * (end - start)
             full = np.flatnonzero(width < 1 << 31)
             words[full, count[full]] = low[full] >> 32  # may exceed 16 bits: a carry, settled below
             count[full] += 1
             low[full] = (low[full] & 0xFFFFFFFF) << 16
             width[full] <<= 16
             model.learn(value)
-            node = node * 16 + value + 1
+            node = node * 16 + (value + 1).astype(np.uint32)
         model.next_id(lanes[:, at])
     for _ in range(3):
         words[lane, count] = low >> 32
@@ -151,21 +169,21 @@ def decompress(data: bytes) -> np.ndarray:
     ahead = words[:, 0] << 32 | words[:, 1] << 16 | words[:, 2]
     width, count = np.full(blocks, (1 << 47) - 1, dtype=np.int64), np.full(blocks, 3, dtype=np.int64)
     for at in range(length):
-        node = np.zeros(blocks, dtype=np.int64)
+        node = np.zeros(blocks, dtype=np.uint32)
         number = np.zeros(blocks, dtype=np.int64)
         for _ in range(GROUPS):
-            limits = model.limits(node)
+            model.look_up(node)
             unit = width >> 15
-            value = np.clip((limits[:, :16] <= (ahead // unit)[:, None]).sum(axis=1) - 1, 0, 15)
-            start = limits[lane, value]
+            value = model.find(ahead // unit)
+            start, end = model.limits(value)
             ahead -= unit * start
-            width = unit * (limits[lane, value + 1] - start)
+            width = unit * (end - start)
             full = np.flatnonzero(width < 1 << 31)
             ahead[full] = ahead[full] << 16 | words[full, np.minimum(count[full], words.shape[1] - 1)]
             count[full] += 1
             width[full] <<= 16
             model.learn(value)
-            node = node * 16 + value + 1
+            node = node * 16 + (value + 1).astype(np.uint32)
             number = number * 16 + value
         model.next_id(number)
         lanes[:, at] = number

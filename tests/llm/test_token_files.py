@@ -1,3 +1,5 @@
+import zlib
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -12,6 +14,11 @@ def test_round_trip(ids):
     assert decompress(compress(np.array(ids, dtype=int))).tolist() == list(ids)
 
 
+def test_stored_blocks_stay_readable():
+    ids = [(i * i * 7 + i // 5) % 61 * 1_031 for i in range(9_000)]
+    assert zlib.crc32(compress(np.array(ids))) == 4_151_304_275
+
+
 def test_damage_is_noticed():
     data = bytearray(compress(np.arange(5_000)))
     data[2_000] ^= 1
